@@ -17,6 +17,7 @@ plain Parquet that any reader can open.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +38,17 @@ LOG_TRACE_COLUMNS = [T.StructField("batch_id", T.LongType(), True),
                      T.StructField("row_index", T.IntegerType(), True)]
 
 
+# Per-batch outcome of an ingest, kept so that a restarted stream skips batches
+# it already applied.
+BATCH_STATUS_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.LongType()), T.StructField("table_name", T.StringType()),
+    T.StructField("status", T.StringType()), T.StructField("received", T.IntegerType()),
+    T.StructField("inserted", T.IntegerType()), T.StructField("rejected", T.IntegerType())])
+
+
 def table_schema(name: str) -> T.StructType:
+    if name == "batch_status":
+        return BATCH_STATUS_SCHEMA
     if name == ERROR_LOGS.name:
         return T.StructType(ERROR_LOGS.stored_schema().fields + LOG_TRACE_COLUMNS)
     if name in DATA_TABLES:
@@ -70,9 +81,9 @@ class TableStore:
         paths = self._paths.get(name)
         if not paths:
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.option("mergeSchema", "true").parquet(*paths)
-        return df.select([(F.col(f.name) if f.name in df.columns else F.lit(None))
-                          .cast(f.dataType).alias(f.name) for f in schema.fields])
+        # The declared schema reads every folder alike; columns an older folder
+        # lacks (such as the log's trace columns) read as NULL.
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def _conform(self, name: str, df: DataFrame) -> DataFrame:
         schema = table_schema(name)
@@ -80,7 +91,8 @@ class TableStore:
                           .cast(f.dataType).alias(f.name) for f in schema.fields])
 
     def _write(self, name: str, df: DataFrame, kind: str) -> str:
-        path = f"{self.root}/{name}/{kind}-{uuid.uuid4().hex[:12]}"
+        # Folder names sort in creation order, which ``recover`` relies on.
+        path = f"{self.root}/{name}/{kind}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         self._conform(name, df).write.mode("errorifexists").parquet(path)
         return path
 
@@ -96,6 +108,30 @@ class TableStore:
         self._paths[name] = [path]
         return path
 
+    def recover(self, names: tuple[str, ...]) -> "TableStore":
+        """Rebuild the folder lists of ``names`` from what is committed under the root.
+
+        Used when a job restarts over an existing store (for example a stream
+        after a stop): every folder whose write committed (it holds
+        ``_SUCCESS``) is part of its table; the latest replace, if any, drops
+        the base and every earlier folder.
+        """
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for name in names:
+            folder = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+            fs = folder.getFileSystem(conf)
+            if not fs.exists(folder):
+                continue
+            done = sorted(st.getPath().getName() for st in fs.listStatus(folder)
+                          if st.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")))
+            paths = [p for p in self._paths.get(name, []) if not p.startswith(self.root + "/")]
+            for sub in done:
+                full = f"{self.root}/{name}/{sub}"
+                paths = [full] if sub.startswith("replace-") else paths + [full]
+            self._paths[name] = paths
+        return self
+
     def create_empty(self, name: str) -> None:
         """Start ``name`` as an empty table (a fresh load target)."""
         self._paths[name] = []
