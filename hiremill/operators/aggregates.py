@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from hiremill.functions.datetime import hire_quarter
 
@@ -46,33 +48,34 @@ def bootstrap_interval(values: DataFrame, groups: list[str], value: str, order:
                        high: float = 0.975) -> DataFrame:
     """Percentile bootstrap interval of each group's mean.
 
-    Spark shuffles the value rows by group; each group (its size is bounded by
-    the jobs dimension, not by the data) is resampled in one vectorised numpy
-    step: ``resamples`` draws of ``n`` values with replacement, the mean of
-    each draw, and the ``low`` and ``high`` percentiles of those means (linear
-    interpolation). The random stream of a group is seeded from a hash of
-    (seed, group), so reruns and recomputed tasks give the same numbers.
+    Spark gathers each group's values in a fixed order (by ``order``); a
+    group's size is bounded by the jobs dimension, not by the data. A
+    vectorised pandas UDF then resamples many groups per Arrow batch:
+    ``resamples`` draws of ``n`` values with replacement, the mean of each
+    draw, and the ``low`` and ``high`` percentiles of those means (linear
+    interpolation). Each group's random stream is seeded from a hash of (seed,
+    group), so reruns and recomputed tasks give the same numbers.
 
     Output: groups..., mean_<value> (exact mean), lower, upper.
     """
-    import numpy as np
-    import pandas as pd
-
-    keyed = values.select(*groups, *order, F.col(value).cast("double").alias("__v"),
-                          F.xxhash64(F.lit(seed), *[F.col(g) for g in groups]).alias("__seed"))
-    out_fields = [values.schema[g] for g in groups]
-    schema = T.StructType(out_fields + [T.StructField("mean_" + value, T.DoubleType()),
-                                        T.StructField("lower", T.DoubleType()),
-                                        T.StructField("upper", T.DoubleType())])
-
-    def resample(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="stable")
-        vals = pdf["__v"].to_numpy(dtype="float64")
-        rng = np.random.default_rng(int(pdf["__seed"].iloc[0]) & 0xFFFFFFFFFFFFFFFF)
-        means = vals[rng.integers(0, len(vals), size=(resamples, len(vals)))].mean(axis=1)
-        lo, hi = np.percentile(means, [low * 100, high * 100])
-        row = {g: [pdf[g].iloc[0]] for g in groups}
-        row.update({"mean_" + value: [float(vals.mean())], "lower": [float(lo)], "upper": [float(hi)]})
-        return pd.DataFrame(row)
-
-    return keyed.groupBy(*groups).applyInPandas(resample, schema)
+    @F.pandas_udf("struct<lower: double, upper: double>")
+    def interval(vals: pd.Series, seeds: pd.Series) -> pd.DataFrame:
+        lows, highs = [], []
+        for v, s in zip(vals, seeds):
+            v = np.asarray(v, dtype="float64")
+            rng = np.random.default_rng(int(s) & 0xFFFFFFFFFFFFFFFF)
+            means = v[rng.integers(0, len(v), size=(resamples, len(v)))].mean(axis=1)
+            lo, hi = np.percentile(means, [low * 100, high * 100])
+            lows.append(float(lo))
+            highs.append(float(hi))
+        return pd.DataFrame({"lower": lows, "upper": highs})
+
+    gathered = (values.groupBy(*groups)
+                .agg(F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in order],
+                                                          F.col(value).cast("double").alias("__v"))))
+                     .alias("__rows"),
+                     F.avg(value).cast("double").alias("mean_" + value)))
+    seeds = F.xxhash64(F.lit(seed), *[F.col(g) for g in groups])
+    with_interval = gathered.select(*groups, "mean_" + value,
+                                    interval(F.transform("__rows", lambda r: r["__v"]), seeds).alias("__iv"))
+    return with_interval.select(*groups, "mean_" + value, "__iv.lower", "__iv.upper")

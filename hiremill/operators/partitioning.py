@@ -1,0 +1,21 @@
+"""Spreading per-row work over every core.
+
+Parsing CSV lines and JSON payloads is CPU-heavy per row. When a table is
+stored as a few large row groups, the scan yields fewer partitions than the
+cluster has cores and that work would run on a handful of tasks. ``spread``
+redistributes such inputs round-robin (no key, so no hot key can form) before
+the per-row work; inputs that already have enough partitions are left alone,
+so at large scale it adds no shuffle.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` with at least ``min_partitions`` (default: the cluster's cores) partitions."""
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)

@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 from hiremill.contracts import DATA_TABLES, HIRED_EMPLOYEES, TableContract, contract
 from hiremill.functions.datetime import backup_datetime_ok, format_hire_datetime, parse_backup_datetime
 from hiremill.functions.text import in_int32, over_length
-from hiremill.session import fresh_folder
+from hiremill.session import fresh_folder, materialize
 from hiremill.sources.avro import read_avro, write_avro_replacing
 from hiremill.sources.store import TableStore, read_table
 
@@ -180,7 +180,7 @@ def restore_missing(store: TableStore, table_name: str, backup: DataFrame) -> Da
     live_ids = store.read(table_name).select("id")
     missing = (backup.join(live_ids, "id", "left_anti")
                .where(~_row_problems(backup, c)))
-    rows = backup_rows(missing, table_name).checkpoint()
+    rows = materialize(backup_rows(missing, table_name), "restore-missing")
     store.append(table_name, rows)
     return rows
 

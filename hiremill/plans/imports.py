@@ -30,7 +30,8 @@ from pyspark.sql import types as T
 from hiremill.contracts import CSV_FILES, HIRED_EMPLOYEES, TableContract
 from hiremill.functions.text import missing_message, over_length
 from hiremill.operators.aggregates import first_per_key
-from hiremill.session import fresh_folder
+from hiremill.operators.partitioning import spread
+from hiremill.session import fresh_folder, materialize
 from hiremill.sources.csv_lines import scan_dimension_lines, scan_hire_lines
 from hiremill.sources.store import TableStore, read_table
 
@@ -53,7 +54,7 @@ def hire_line_reasons(lines: DataFrame) -> DataFrame:
     bad_datetime, then repeated_id (an id already on an earlier line that
     passed the other rules).
     """
-    parsed = scan_hire_lines(lines_of(lines, HIRES_FILE), keep_text=True)
+    parsed = scan_hire_lines(spread(lines_of(lines, HIRES_FILE)), keep_text=True)
     bad_fk = ((F.col("department_id_text").isNotNull() & F.col("department_id").isNull())
               | (F.col("job_id_text").isNotNull() & F.col("job_id").isNull()))
     reason = (F.when(F.col("too_many_fields"), F.lit("too_many_fields"))
@@ -61,7 +62,9 @@ def hire_line_reasons(lines: DataFrame) -> DataFrame:
               .when(bad_fk, F.lit("bad_integer"))
               .when(over_length("name"), F.lit("too_long"))
               .when(F.col("datetime_text").isNotNull() & F.col("datetime").isNull(), F.lit("bad_datetime")))
-    checked = parsed.withColumn("reason", reason)
+    # Parsed once into a written table: both the repeated-id check and the
+    # output read it, instead of splitting every line twice.
+    checked = materialize(parsed.withColumn("reason", reason), "import-checked-lines")
     passing = checked.where(F.col("reason").isNull())
     flagged = first_per_key(passing.select("line_no", "id"), ["id"], "line_no")
     return (checked.join(flagged.select("line_no", "is_first"), "line_no", "left")
@@ -101,15 +104,15 @@ def _file_rows(lines: DataFrame, file_name: str) -> tuple[DataFrame, DataFrame]:
     """(checked lines with a ``bad`` flag, rows to write in the table's layout)."""
     contract = CSV_FILES[file_name]
     if file_name == HIRES_FILE:
-        parsed = scan_hire_lines(lines_of(lines, file_name), keep_text=True)
+        parsed = scan_hire_lines(spread(lines_of(lines, file_name)), keep_text=True)
         bad = (F.col("too_many_fields") | F.col("id").isNull() | ~F.col("int_ok") | over_length("name")
                | (F.col("datetime_text").isNotNull() & F.col("datetime").isNull()))
-        checked = parsed.withColumn("bad", bad)
-        rows = parsed.select("id", "name", "datetime", "department_id", "job_id")
+        checked = materialize(parsed.withColumn("bad", bad), "import-file")
+        rows = checked.select("id", "name", "datetime", "department_id", "job_id")
     else:
-        parsed = scan_dimension_lines(lines_of(lines, file_name))
-        checked = _dimension_violations(parsed, contract)
-        rows = parsed.select("id", F.col("name").alias(contract.text_column))
+        parsed = scan_dimension_lines(spread(lines_of(lines, file_name)))
+        checked = materialize(_dimension_violations(parsed, contract), "import-file")
+        rows = checked.select("id", F.col("name").alias(contract.text_column))
     flagged = first_per_key(checked.select("line_no", "id", "bad"), ["id"], "line_no")
     checked = flagged.withColumn("bad", F.col("bad") | ~F.col("is_first"))
     return checked, rows
@@ -145,7 +148,7 @@ def import_files(spark: SparkSession, lines: DataFrame, store: TableStore, appen
 
 def _accepted_checkpoint(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Accepted and quarantined lines from one evaluation, cut from their lineage."""
-    reasons = hire_line_reasons(lines).checkpoint()
+    reasons = materialize(hire_line_reasons(lines), "import-lines")
     accepted = reasons.where(F.col("reason").isNull()).select(
         "line_no", "id", "name", "datetime", "department_id", "job_id")
     quarantined = reasons.where(F.col("reason").isNotNull()).select("line_no", "line", "reason")
@@ -187,17 +190,18 @@ def load_validated(spark: SparkSession, lines: DataFrame, store: TableStore) ->
 # --- jobs over a folder of tables -----------------------------------------
 
 def run_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
-    return scan_hire_lines(lines_of(read_table(spark, folder, "import_lines"), HIRES_FILE))
+    return scan_hire_lines(spread(lines_of(read_table(spark, folder, "import_lines"), HIRES_FILE)))
 
 
 def run_csv_dimension_scan(spark: SparkSession, folder: str) -> DataFrame:
     lines = read_table(spark, folder, "import_lines")
     dims = lines.where(F.col("file_name").isin("departments.csv", "jobs.csv"))
-    return scan_dimension_lines(dims).drop("id_text")
+    return scan_dimension_lines(spread(dims)).drop("id_text")
 
 
 def run_parse_hire_datetime(spark: SparkSession, folder: str) -> DataFrame:
-    parsed = scan_hire_lines(lines_of(read_table(spark, folder, "import_lines"), HIRES_FILE), keep_text=True)
+    parsed = scan_hire_lines(spread(lines_of(read_table(spark, folder, "import_lines"), HIRES_FILE)),
+                             keep_text=True)
     return (parsed.where(F.col("datetime_text").isNotNull())
             .select("line_no", F.col("datetime_text").alias("text"), F.col("datetime").alias("parsed"),
                     F.col("datetime").isNotNull().alias("ok")))

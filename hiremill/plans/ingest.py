@@ -22,7 +22,7 @@ whole batch: each valid record is inserted unless it breaks a column rule or
 its id is already stored, inserted by an earlier batch or by an earlier record
 of its own batch.
 
-Writes follow the verdicts, which are checkpointed first so that nothing is
+Writes follow the verdicts, which are first written to the shared folder so that nothing is
 re-decided after the tables change: the reject log is appended first, then the
 data. Log ids continue after the stored maximum and are derived from
 (batch_id, row_index), so a recomputed task writes the same ids.
@@ -38,9 +38,11 @@ from pyspark.sql import types as T
 
 from hiremill.contracts import DATA_TABLES, MAX_BATCH
 from hiremill.operators.aggregates import first_per_key
+from hiremill.operators.joins import bounded_broadcast
 from hiremill.operators.keys import resolve_batch_order
+from hiremill.operators.partitioning import spread
 from hiremill.operators.validation import judge_records
-from hiremill.session import fresh_folder
+from hiremill.session import fresh_folder, materialize
 from hiremill.sources.json_batches import describe_records, distinct_batches, explode_records, gate_batches
 from hiremill.sources.store import TableStore, read_table
 
@@ -77,21 +79,36 @@ def gate_check(batches: DataFrame) -> DataFrame:
 
 def scan_records(batches: DataFrame) -> DataFrame:
     """One row per record of every well-formed batch: position, JSON kind, sorted keys, integer id."""
-    gated = gate_batches(distinct_batches(batches)).where(F.col("gate") != "bad_envelope")
+    gated = gate_batches(distinct_batches(spread(batches))).where(F.col("gate") != "bad_envelope")
     return describe_records(explode_records(gated))
 
 
-def judged_records(batches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(gated batches without payload, judged records of batches past the gates)."""
-    gated = gate_batches(distinct_batches(batches))
+def judged_records(batches: DataFrame, stage: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(gated batches without payload, judged records of batches past the gates).
+
+    With ``stage`` the gated batches, parsed payload included, and the judged
+    records are written to the shared folder, so each payload is parsed once
+    and later steps read the verdicts instead of recomputing them.
+    """
+    gated = gate_batches(distinct_batches(spread(batches)))
+    if stage:
+        gated = materialize(gated, "ingest-gates")
     records = judge_records(explode_records(gated.where(F.col("gate") == "passed")))
+    if stage:
+        records = materialize(records, "ingest-records")
     return gated.drop("data"), records
 
 
 def _mark_stored(clean: DataFrame, stored: DataFrame) -> DataFrame:
-    hits = (clean.select("table_name", "id").distinct()
-            .join(stored.distinct(), ["table_name", "id"], "left_semi")
-            .withColumn("stored", F.lit(True)))
+    """Add ``stored``: whether the record's (table, id) is already in the data tables.
+
+    Only the distinct ids being inserted are looked up. When they provably fit
+    a broadcast, the stored tables stream past them with no shuffle of the
+    stored ids; otherwise both sides shuffle on (table, id).
+    """
+    wanted = clean.select("table_name", "id").distinct()
+    hits = (stored.join(bounded_broadcast(wanted), ["table_name", "id"], "left_semi")
+            .distinct().withColumn("stored", F.lit(True)))
     return clean.join(hits, ["table_name", "id"], "left").withColumn("stored", F.coalesce("stored", F.lit(False)))
 
 
@@ -99,15 +116,13 @@ def plan_ingest(batches: DataFrame, tables: dict[str, DataFrame], on_violation:
     """Decide every batch and record; see the module docstring for the rules."""
     if on_violation not in ("refuse_batch", "quarantine"):
         raise ValueError("on_violation must be 'refuse_batch' or 'quarantine'")
-    gated, records = judged_records(batches)
-    records = records.checkpoint()
-    gated = gated.checkpoint()
+    gated, records = judged_records(batches, stage=True)
     stored = stored_keys(tables)
 
     clean = records.where(F.col("valid") & F.col("constraint").isNull()).select(
         "batch_id", "table_name", "row_index", "id")
     clean = _mark_stored(clean, stored)
-    clean = first_per_key(clean, ["batch_id", "id"], "row_index", "first_in_batch")
+    clean = materialize(first_per_key(clean, ["batch_id", "id"], "row_index", "first_in_batch"), "ingest-clean")
 
     if on_violation == "quarantine":
         # The first clean occurrence of an id is inserted unless the id is
@@ -137,7 +152,7 @@ def plan_ingest(batches: DataFrame, tables: dict[str, DataFrame], on_violation:
         reason = (F.when(F.col("stored") | (F.col("__first_ok") < F.col("batch_id")), F.lit("already_stored"))
                   .when(~F.col("first_in_batch"), F.lit("repeated_in_batch")))
         key_violations = flagged.select("batch_id", "row_index", "id", reason.alias("reason"))
-    key_violations = key_violations.where(F.col("reason").isNotNull()).checkpoint()
+    key_violations = materialize(key_violations.where(F.col("reason").isNotNull()), "ingest-keys")
 
     judged = (records.join(key_violations.select("batch_id", "row_index", F.col("reason").alias("key_reason")),
                            ["batch_id", "row_index"], "left")
@@ -165,7 +180,8 @@ def plan_ingest(batches: DataFrame, tables: dict[str, DataFrame], on_violation:
                           .when(F.col("status") == "constraint_failed", F.col("invalid") + F.col("offending"))
                           .otherwise(F.col("invalid"))))
     statuses = st.select("batch_id", "table_name", "status", F.col("received").cast("int"),
-                         F.col("inserted").cast("int"), F.col("rejected").cast("int")).checkpoint()
+                         F.col("inserted").cast("int"), F.col("rejected").cast("int"))
+    statuses = materialize(statuses, "ingest-statuses")
 
     verdict = judged.join(statuses.select("batch_id", "status"), "batch_id")
     if on_violation == "quarantine":
@@ -206,9 +222,9 @@ def apply_ingest(store: TableStore, batches: DataFrame, on_violation: str = "ref
     """
     tables = {name: store.read(name) for name in DATA_TABLES}
     plan = plan_ingest(batches, tables, on_violation)
-    entries = log_entries(plan.log, store.read("error_logs"), batches).checkpoint()
+    entries = materialize(log_entries(plan.log, store.read("error_logs"), batches), "ingest-log")
     store.append("error_logs", entries)
-    rows = plan.rows.checkpoint()
+    rows = materialize(plan.rows, "ingest-rows")
     for name, contract in DATA_TABLES.items():
         part = rows.where(F.col("table_name") == name)
         store.append(name, part.select(F.col("id"), F.col("name").alias(contract.text_column),

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "hiremill",
@@ -63,3 +63,15 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/hiremill/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Compute ``df`` once into a Parquet table in the shared folder and read it back.
+
+    Cuts the lineage like a reliable checkpoint, but computes the plan once and
+    stores it columnar and compressed; a lost executor re-reads the table
+    instead of recomputing the stages before it.
+    """
+    path = fresh_folder(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
