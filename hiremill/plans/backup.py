@@ -26,7 +26,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,11 +61,13 @@ def _compatible_blockers(table: DataFrame, c: TableContract) -> int:
     return table.agg(F.count_if(bad)).first()[0]
 
 
-def backup_table(table: DataFrame, table_name: str, root: str, layout: str = "native") -> str:
+def backup_table(table: DataFrame, table_name: str, root: str, layout: str = "native",
+                 observation: Observation | None = None) -> str:
     """Write ``table`` as the backup of ``table_name``; returns the backup path.
 
     Raises ``Refused`` for an unknown table, an empty table, or (compatible
-    layout) a table with a NULL or an id outside 32 bits.
+    layout) a table with a NULL or an id outside 32 bits. An ``observation``
+    receives ``rows``, the number of rows written, counted during the write.
     """
     if table_name not in DATA_TABLES:
         raise Refused(f"no backup layout for table {table_name!r}")
@@ -75,11 +77,15 @@ def backup_table(table: DataFrame, table_name: str, root: str, layout: str = "na
         raise Refused(f"table {table_name} is empty")
     path = backup_path(root, table_name)
     if layout == "native":
+        if observation is not None:
+            table = table.observe(observation, F.count(F.lit(1)).alias("rows"))
         return write_avro_replacing(table, path, record_name=c.avro_record)
     if layout != "compatible":
         raise ValueError("layout must be 'native' or 'compatible'")
     if _compatible_blockers(table, c) > 0:
         raise Refused(f"table {table_name} holds values the original layout cannot store")
+    if observation is not None:
+        table = table.observe(observation, F.count(F.lit(1)).alias("rows"))
     rows = table.select(*[
         format_hire_datetime(col.name).alias(col.name) if col.kind == "datetime"
         else F.col(col.name).cast("int").alias(col.name) if col.kind == "int"
@@ -92,12 +98,13 @@ def backup_tables(store: TableStore, root: str, layout: str = "native",
     """Back up each table; one row per table: table_name, status ('written'/'refused'), rows."""
     out = []
     for name in tables:
+        written = Observation(f"backup-{name}")
         try:
-            path = backup_table(store.read(name), name, root, layout)
+            backup_table(store.read(name), name, root, layout, observation=written)
         except Refused:
             out.append((name, "refused", 0))
             continue
-        out.append((name, "written", read_avro(store.spark, path).count()))
+        out.append((name, "written", written.get["rows"]))
     return store.spark.createDataFrame(out, STATUS_SCHEMA)
 
 

@@ -32,7 +32,10 @@ def build_session(master: str | None = None, app_name: str = "hiremill",
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-               .config("spark.sql.adaptive.skewJoin.enabled", "true"))
+               .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               # MIN/MAX/COUNT without filters (such as the reject log's largest
+               # id) are answered from Parquet footers instead of a full scan.
+               .config("spark.sql.parquet.aggregatePushdown", "true"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
