@@ -181,3 +181,35 @@ SELECT id, strftime(datetime, '%Y-%m-%d %H:%M:%S')
                    THEN '.' || lpad(CAST(microsecond(datetime) % 1000000 AS VARCHAR), 6, '0') ELSE '' END AS text
 FROM hired_employees WHERE datetime IS NOT NULL
 """
+
+DEPARTMENT_NAME_VARIANTS_SQL = """
+WITH n AS (
+  SELECT id, department, lower(regexp_replace(trim(department, ' '), ' +', ' ', 'g')) AS normal_form
+  FROM departments)
+SELECT normal_form, list_sort(list(DISTINCT department)) AS spellings, list_sort(list(id)) AS ids
+FROM n GROUP BY normal_form HAVING count(DISTINCT department) >= 2
+"""
+
+REJECT_LOG_BY_COLUMN_SQL = """
+WITH parts AS (
+  SELECT id, endpoint, unnest(string_split(error_message, '; ')) AS part
+  FROM error_logs WHERE error_message IS NOT NULL
+), kinds AS (
+  SELECT id, endpoint, part,
+         regexp_full_match(part, 'Missing value in column: (.*)', 's') AS is_missing,
+         regexp_full_match(part, 'Invalid type for column (.*): Expected (.*), got (.*)', 's') AS is_type
+  FROM parts
+), classified AS (
+  SELECT id, endpoint,
+         CASE WHEN is_missing THEN regexp_extract(part, '^Missing value in column: (.*)$', 1, 's')
+              WHEN is_type THEN regexp_extract(part, '^Invalid type for column (.*): Expected (.*), got (.*)$', 1, 's')
+         END AS column_name,
+         CASE WHEN is_missing THEN 'missing'
+              WHEN is_type THEN 'expected ' || regexp_extract(part, '^Invalid type for column (.*): Expected (.*), got (.*)$', 2, 's')
+                                || ', got ' || regexp_extract(part, '^Invalid type for column (.*): Expected (.*), got (.*)$', 3, 's')
+              ELSE 'other' END AS problem
+  FROM kinds)
+SELECT endpoint, column_name, problem, CAST(count(*) AS BIGINT) AS occurrences,
+       CAST(count(DISTINCT id) AS BIGINT) AS log_rows
+FROM classified GROUP BY endpoint, column_name, problem
+"""

@@ -74,6 +74,8 @@ SQL_CHECKS = [
     (audits.run_reject_log_daily, audits.REJECT_LOG_DAILY_SQL), (audits.run_redelivered_batches, audits.REDELIVERED_BATCHES_SQL),
     (audits.run_stored_hire_violations, audits.STORED_HIRE_VIOLATIONS_SQL),
     (audits.run_format_hire_datetime, audits.FORMAT_HIRE_DATETIME_SQL),
+    (audits.run_department_name_variants, audits.DEPARTMENT_NAME_VARIANTS_SQL),
+    (audits.run_reject_log_by_column, audits.REJECT_LOG_BY_COLUMN_SQL),
     (backup.run_restore_key_conflicts, backup.RESTORE_KEY_CONFLICTS_SQL),
     (backup.run_restore_missing_rows, backup.RESTORE_MISSING_ROWS_SQL),
 ]
