@@ -1,7 +1,8 @@
 """Data-quality audits over the stored tables and the reject log.
 
 They explain what the reports silently drop or merge (orphan hires, shared
-and near-duplicate department names), what the historic load let through
+and near-duplicate department names), which dimension rows carry no hire
+(dimension usage), what the historic load let through
 (hires missing a required field), what the insert service rejected (the reject
 log per day, and per column and problem), and which insert requests were
 delivered twice. Each is a scan plus at most one or two partial aggregations.
@@ -85,6 +86,28 @@ def reject_log_by_column(logs: DataFrame) -> DataFrame:
     return per_log.groupBy(*keys).agg(F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("log_rows"))
 
 
+def dimension_usage(hires: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
+    """table_name, id, name, hires, share: how many hires each department and job carries.
+
+    Every dimension row appears, with 0 hires when unused; share is its hires
+    over all hires whose id for that dimension is not NULL (NULL when there
+    are none). Hires are counted per id with a partial aggregation, so the hot
+    department costs one row per task; the counts (one row per used id) are
+    then joined to the dimension.
+    """
+    parts = []
+    for table, dim, key, name in (("departments", departments, "department_id", "department"),
+                                  ("jobs", jobs, "job_id", "job")):
+        counts = (hires.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("hires")))
+        total = counts.agg(F.sum("hires").cast("double")).scalar()
+        used = dim.select("id", F.col(name).alias("name")).join(
+            counts.withColumnRenamed(key, "id"), "id", "left")
+        parts.append(used.select(F.lit(table).alias("table_name"), "id", "name",
+                                 F.coalesce("hires", F.lit(0)).cast("long").alias("hires"))
+                     .withColumn("share", F.col("hires") / total))
+    return parts[0].unionByName(parts[1])
+
+
 def redelivered_batches(batches: DataFrame) -> DataFrame:
     """batch_id, copies, first_received for insert requests delivered more than once."""
     return (batches.groupBy("batch_id")
@@ -125,6 +148,10 @@ def run_reject_log_by_column(spark: SparkSession, folder: str) -> DataFrame:
     return reject_log_by_column(read_table(spark, folder, "error_logs"))
 
 
+def run_dimension_usage(spark: SparkSession, folder: str) -> DataFrame:
+    return dimension_usage(*[read_table(spark, folder, t) for t in ("hired_employees", "departments", "jobs")])
+
+
 def run_redelivered_batches(spark: SparkSession, folder: str) -> DataFrame:
     return redelivered_batches(read_table(spark, folder, "insert_batches"))
 
@@ -213,3 +240,17 @@ SELECT endpoint, column_name, problem, CAST(count(*) AS BIGINT) AS occurrences,
        CAST(count(DISTINCT id) AS BIGINT) AS log_rows
 FROM classified GROUP BY endpoint, column_name, problem
 """
+
+DIMENSION_USAGE_SQL = """
+WITH d AS (
+  SELECT department_id AS id, count(*) AS hires FROM hired_employees WHERE department_id IS NOT NULL GROUP BY 1),
+j AS (
+  SELECT job_id AS id, count(*) AS hires FROM hired_employees WHERE job_id IS NOT NULL GROUP BY 1)
+SELECT 'departments' AS table_name, x.id, x.department AS name, CAST(coalesce(d.hires, 0) AS BIGINT) AS hires,
+       coalesce(d.hires, 0) / (SELECT CAST(sum(hires) AS DOUBLE) FROM d) AS share
+FROM departments x LEFT JOIN d ON x.id = d.id
+UNION ALL
+SELECT 'jobs', x.id, x.job, CAST(coalesce(j.hires, 0) AS BIGINT),
+       coalesce(j.hires, 0) / (SELECT CAST(sum(hires) AS DOUBLE) FROM j)
+FROM jobs x LEFT JOIN j ON x.id = j.id
+"""

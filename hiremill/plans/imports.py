@@ -15,6 +15,8 @@ load them:
   go to a quarantine with the first rule they break.
 * ``validate_hires``: the quarantine import plus the data rule that every
   field is required; rejected rows go to the reject log.
+* ``dimension_line_reasons``: the quarantine verdict for every line of the
+  dimension files, so a refused dimension file can be repaired line by line.
 
 Every check finishes before anything is written, so a refused file changes no
 table. Repeated ids are found by a partial aggregation joined back to the
@@ -86,6 +88,29 @@ def quarantine_hires(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, quarantined
 
 
+def dimension_line_reasons(lines: DataFrame) -> DataFrame:
+    """Each non-blank line of the dimension files with ``reason``, the first rule it breaks.
+
+    file_name, line_no, id, name, reason. Rules in order: too_many_fields,
+    bad_id (null, non-integral or outside 32 bits), missing_name, too_long
+    (over 100 characters, trailing blanks ignored), then repeated_id (an id
+    already on an earlier line of the same file that passed the other rules).
+    NULL reason: the line is accepted.
+    """
+    dims = lines.where(F.col("file_name").isin(*[f for f in CSV_FILES if f != HIRES_FILE]))
+    parsed = scan_dimension_lines(spread(dims))
+    reason = (F.when(F.col("field_count") > 2, F.lit("too_many_fields"))
+              .when(F.col("id").isNull(), F.lit("bad_id"))
+              .when(F.col("name").isNull(), F.lit("missing_name"))
+              .when(over_length("name"), F.lit("too_long")))
+    checked = materialize(parsed.withColumn("reason", reason), "import-dimension-lines")
+    passing = checked.where(F.col("reason").isNull()).select("file_name", "line_no", "id")
+    flagged = first_per_key(passing, ["file_name", "id"], "line_no")
+    return (checked.join(flagged.select("file_name", "line_no", "is_first"), ["file_name", "line_no"], "left")
+            .select("file_name", "line_no", "id", "name",
+                    F.coalesce(F.col("reason"), F.when(~F.col("is_first"), F.lit("repeated_id"))).alias("reason")))
+
+
 def validate_hires(accepted: DataFrame) -> DataFrame:
     """line_no, id, valid, error_message: the rule that every hire field is required."""
     fields = [c.name for c in HIRED_EMPLOYEES.columns if c.name != "id"]
@@ -211,6 +236,10 @@ def run_import_quarantine_lines(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine_hires(read_table(spark, folder, "import_lines"))[1]
 
 
+def run_import_dimension_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return dimension_line_reasons(read_table(spark, folder, "import_lines"))
+
+
 def run_import_csv(spark: SparkSession, folder: str) -> DataFrame:
     store = TableStore(spark, fresh_folder(spark, "import"))
     for t in CSV_FILES.values():

@@ -143,6 +143,33 @@ def quarantine_hires(lines):
     return accepted, quarantined
 
 
+def quarantine_dimension_lines(lines):
+    """{(file_name, line_no): (id, name, reason)} for (file_name, line_no, line) of the dimension files."""
+    out, seen = {}, set()
+    for file_name, line_no, line in sorted(lines):
+        if line.strip(" ") == "":
+            continue
+        raw = split_line(line)
+        f = [null_token(x) for x in raw] + [None]
+        ident, _ = parse_int(f[0])
+        name = f[1]
+        if len(raw) > 2:
+            reason = "too_many_fields"
+        elif ident is None:
+            reason = "bad_id"
+        elif name is None:
+            reason = "missing_name"
+        elif too_long(name):
+            reason = "too_long"
+        elif (file_name, ident) in seen:
+            reason = "repeated_id"
+        else:
+            reason = None
+            seen.add((file_name, ident))
+        out[(file_name, line_no)] = (ident, name, reason)
+    return out
+
+
 # --- JSON batches ------------------------------------------------------------
 
 class _Repeated(Exception):

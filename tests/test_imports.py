@@ -106,3 +106,13 @@ def test_validated_import_logs_missing_fields(spark, tmp_path):
                    18: "Missing value in column: datetime", 19: "Missing value in column: department_id"}
     assert store.read("hired_employees").count() == 16
     assert store.read("error_logs").count() == 4
+
+
+@pytest.mark.parametrize("folder_fixture", ["small", "odd"])
+def test_dimension_quarantine_matches_line_model(spark, request, folder_fixture):
+    folder = request.getfixturevalue(folder_fixture)
+    df = pd.read_parquet(f"{folder}/import_lines.parquet")
+    df = df[df.file_name != "hired_employees.csv"]
+    want = bf.quarantine_dimension_lines(list(zip(df.file_name, df.line_no.astype(int), df.line)))
+    got = I.dimension_line_reasons(spark.read.parquet(f"{folder}/import_lines.parquet")).collect()
+    assert {(r.file_name, r.line_no): (r.id, r.name, r.reason) for r in got} == want

@@ -76,6 +76,7 @@ SQL_CHECKS = [
     (audits.run_format_hire_datetime, audits.FORMAT_HIRE_DATETIME_SQL),
     (audits.run_department_name_variants, audits.DEPARTMENT_NAME_VARIANTS_SQL),
     (audits.run_reject_log_by_column, audits.REJECT_LOG_BY_COLUMN_SQL),
+    (audits.run_dimension_usage, audits.DIMENSION_USAGE_SQL),
     (backup.run_restore_key_conflicts, backup.RESTORE_KEY_CONFLICTS_SQL),
     (backup.run_restore_missing_rows, backup.RESTORE_MISSING_ROWS_SQL),
 ]
