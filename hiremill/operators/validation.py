@@ -61,7 +61,11 @@ def _constraint(contract: TableContract) -> Column:
     for c in contract.int_columns:
         bad = ~F.coalesce(in_int32(F.col(f"{c}__long")), F.lit(False))
         overflow = bad if overflow is None else overflow | bad
-    text = over_length(F.col(f"{contract.text_column}__text"))
+    text = None
+    for c in contract.columns:
+        if c.json_kind == "string":
+            long_text = F.coalesce(over_length(F.col(f"{c.name}__text")), F.lit(False))
+            text = long_text if text is None else text | long_text
     rule = (F.when(extra, F.lit("extra_key"))
             .when(overflow, F.lit("int_overflow"))
             .when(text, F.lit("too_long")))

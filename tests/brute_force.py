@@ -240,7 +240,7 @@ def constraint(table, rec):
         return "extra_key"
     if any(not INT32[0] <= rec[c] <= INT32[1] for c, t in TABLE_COLUMNS[table] if t == "int"):
         return "int_overflow"
-    if too_long(rec[TEXT_COLUMN[table]]):
+    if any(too_long(rec[c]) for c, t in TABLE_COLUMNS[table] if t == "string"):
         return "too_long"
     if table == "hired_employees" and parse_iso(rec["datetime"]) is None:
         return "bad_datetime"

@@ -149,6 +149,15 @@ def test_repeated_delivery_counts_once(spark, tmp_path):
     assert store.read("jobs").count() == 2
 
 
+def test_long_time_text_is_too_long_before_bad_datetime(spark, tmp_path):
+    store = _jobs_store(spark, tmp_path)
+    rec = {"id": 9, "name": "A", "datetime": "2021-01-01T00:00:00Z" + " " * 10 + "x" * 90,
+           "department_id": 1, "job_id": 1}
+    plan = G.apply_ingest(store, _batch_df(spark, [("hired_employees", json.dumps({"data": [rec]}))]))
+    assert plan.log.first().error_message == "Constraint violation: too_long"
+    assert bf.constraint("hired_employees", rec) == "too_long"
+
+
 def test_unicode_escapes_decoded(spark, tmp_path):
     store = _jobs_store(spark, tmp_path)
     plan = G.apply_ingest(store, _batch_df(spark, [("jobs", '{"data": [{"id": 7, "job": "\\u00d3lafur"}]}')]))
