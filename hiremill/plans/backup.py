@@ -33,6 +33,7 @@ from pyspark.sql import types as T
 from hiremill.contracts import DATA_TABLES, HIRED_EMPLOYEES, TableContract, contract
 from hiremill.functions.datetime import backup_datetime_ok, format_hire_datetime, parse_backup_datetime
 from hiremill.functions.text import in_int32, over_length
+from hiremill.operators.joins import bounded_broadcast
 from hiremill.session import fresh_folder, materialize
 from hiremill.sources.avro import read_avro, write_avro_replacing
 from hiremill.sources.store import TableStore, read_table
@@ -135,8 +136,8 @@ def _row_problems(backup: DataFrame, c: TableContract) -> "F.Column":
 class RestoreCheck:
     rows: int
     bad_rows: int
-    repeated_ids: int
-    stored_ids: int
+    repeated_ids: int  # 0 or 1: whether any id repeats
+    stored_ids: int    # 0 or 1: whether any id is already stored
 
     @property
     def ok(self) -> bool:
@@ -144,14 +145,21 @@ class RestoreCheck:
 
 
 def check_restore(backup: DataFrame, table_name: str, live: DataFrame | None) -> RestoreCheck:
-    """Counts that decide a restore, computed before anything is written."""
+    """Counts that decide a restore, computed before anything is written.
+
+    Row problems are counted in one pass. Repeated and already stored ids only
+    need to exist, so those checks stop at the first hit; the stored-id probe
+    streams the live table past a broadcast of the backup's ids when they are
+    provably small, and shuffles both sides otherwise.
+    """
     c = contract(table_name)
     totals = backup.agg(F.count(F.lit(1)), F.count_if(_row_problems(backup, c))).first()
     repeated = (backup.groupBy("id").agg(F.count(F.lit(1)).alias("n"))
-                .where((F.col("n") > 1) | F.col("id").isNull()).count())
+                .where((F.col("n") > 1) | F.col("id").isNull()).limit(1).count())
     stored = 0
     if live is not None:
-        stored = backup.select("id").join(live.select("id"), "id", "left_semi").count()
+        ids = bounded_broadcast(backup.select(F.col("id").cast("long").alias("id")).distinct())
+        stored = live.select(F.col("id").cast("long").alias("id")).join(ids, "id", "left_semi").limit(1).count()
     return RestoreCheck(totals[0], totals[1], repeated, stored)
 
 
