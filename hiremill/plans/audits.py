@@ -129,38 +129,47 @@ def formatted_hire_times(hires: DataFrame) -> DataFrame:
 # --- jobs over a folder of tables -----------------------------------------
 
 def run_orphan_hires(spark: SparkSession, folder: str) -> DataFrame:
+    """Hires whose department or job is NULL or unknown, with the issue of each."""
     return orphan_hires(*[read_table(spark, folder, t) for t in ("hired_employees", "departments", "jobs")])
 
 
 def run_shared_department_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Department names held by two or more ids."""
     return shared_department_names(read_table(spark, folder, "departments"))
 
 
 def run_department_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Department names that differ only by case or blanks."""
     return department_name_variants(read_table(spark, folder, "departments"))
 
 
 def run_reject_log_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Reject-log rows per calendar day and endpoint."""
     return reject_log_daily(read_table(spark, folder, "error_logs"))
 
 
 def run_reject_log_by_column(spark: SparkSession, folder: str) -> DataFrame:
+    """Reject-log messages split into single problems, counted per endpoint, column and problem."""
     return reject_log_by_column(read_table(spark, folder, "error_logs"))
 
 
 def run_dimension_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Every department and job with its number and share of hires."""
     return dimension_usage(*[read_table(spark, folder, t) for t in ("hired_employees", "departments", "jobs")])
 
 
 def run_redelivered_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Insert requests delivered more than once."""
     return redelivered_batches(read_table(spark, folder, "insert_batches"))
 
 
 def run_stored_hire_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored hires missing a required field, with the message the validator would log."""
     return stored_hire_violations(read_table(spark, folder, "hired_employees"))
 
 
 def run_format_hire_datetime(spark: SparkSession, folder: str) -> DataFrame:
+    """Each hire time as the text the original backup layout stores."""
     return formatted_hire_times(read_table(spark, folder, "hired_employees"))
 
 

@@ -224,22 +224,26 @@ def _store(spark: SparkSession, folder: str, label: str) -> TableStore:
 
 
 def run_backup_table(spark: SparkSession, folder: str, table_name: str = HIRED_EMPLOYEES.name) -> DataFrame:
+    """Back up hired_employees as Avro and read the backup back."""
     store = _store(spark, folder, "backup")
     path = backup_table(store.read(table_name), table_name, f"{store.root}/backups")
     return backup_rows(read_avro(spark, path), table_name)
 
 
 def run_backup_all_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Back up the three data tables as Avro; status per table."""
     store = _store(spark, folder, "backup-all")
     return backup_tables(store, f"{store.root}/backups")
 
 
 def run_backup_table_compatible(spark: SparkSession, folder: str) -> DataFrame:
+    """Back up the three data tables in the original record layout; status per table."""
     store = _store(spark, folder, "backup-compatible")
     return backup_tables(store, f"{store.root}/backups", layout="compatible")
 
 
 def run_backup_restore_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Back up hired_employees and restore it into an empty table; the restored rows."""
     store = _store(spark, folder, "roundtrip")
     path = backup_table(store.read("hired_employees"), "hired_employees", f"{store.root}/backups")
     target = TableStore(spark, f"{store.root}/restored")
@@ -249,22 +253,26 @@ def run_backup_restore_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_restore_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the backup to the live hires table, refused as a whole on any conflict."""
     store = _store(spark, folder, "restore")
     return restore_table(store, "hired_employees", read_table(spark, folder, "hire_backup"))
 
 
 def run_restore_table_replace(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the hires table with the backup; the new content."""
     store = _store(spark, folder, "restore-replace")
     restore_table(store, "hired_employees", read_table(spark, folder, "hire_backup"), mode="replace")
     return store.read("hired_employees")
 
 
 def run_restore_missing_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Append only the backup rows whose id is no longer stored; the appended rows."""
     store = _store(spark, folder, "restore-missing")
     return restore_missing(store, "hired_employees", read_table(spark, folder, "hire_backup"))
 
 
 def run_restore_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Backup ids that are also live, and whether their values changed."""
     return key_conflicts(read_table(spark, folder, "hire_backup"), read_table(spark, folder, "hired_employees"))
 
 

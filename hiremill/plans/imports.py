@@ -215,16 +215,19 @@ def load_validated(spark: SparkSession, lines: DataFrame, store: TableStore) ->
 # --- jobs over a folder of tables -----------------------------------------
 
 def run_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The historic hires lines parsed into positional columns, without validation."""
     return scan_hire_lines(spread(lines_of(read_table(spark, folder, "import_lines"), HIRES_FILE)))
 
 
 def run_csv_dimension_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The historic department and job lines parsed into (id, name)."""
     lines = read_table(spark, folder, "import_lines")
     dims = lines.where(F.col("file_name").isin("departments.csv", "jobs.csv"))
     return scan_dimension_lines(spread(dims)).drop("id_text")
 
 
 def run_parse_hire_datetime(spark: SparkSession, folder: str) -> DataFrame:
+    """The hire time text of each historic line, parsed, with an ok flag."""
     parsed = scan_hire_lines(spread(lines_of(read_table(spark, folder, "import_lines"), HIRES_FILE)),
                              keep_text=True)
     return (parsed.where(F.col("datetime_text").isNotNull())
@@ -233,14 +236,17 @@ def run_parse_hire_datetime(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_import_quarantine_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Historic hires lines the line-by-line import refuses, with the first rule broken."""
     return quarantine_hires(read_table(spark, folder, "import_lines"))[1]
 
 
 def run_import_dimension_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdict for every line of the dimension files: accepted or the first rule broken."""
     return dimension_line_reasons(read_table(spark, folder, "import_lines"))
 
 
 def run_import_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the historic files into empty tables in order, each all or nothing; status per file."""
     store = TableStore(spark, fresh_folder(spark, "import"))
     for t in CSV_FILES.values():
         store.create_empty(t.name)
@@ -248,11 +254,13 @@ def run_import_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_import_csv_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the historic files onto the stored tables, refusing files with stored ids."""
     store = TableStore.over_folder(spark, folder, fresh_folder(spark, "import-append"))
     return import_files(spark, read_table(spark, folder, "import_lines"), store, append=True)
 
 
 def run_import_csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the historic hires line by line, keeping acceptable lines; the loaded rows."""
     store = TableStore(spark, fresh_folder(spark, "import-quarantine"))
     store.create_empty("hired_employees")
     load_quarantine(spark, read_table(spark, folder, "import_lines"), store)
@@ -262,6 +270,7 @@ def run_import_csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_import_csv_validated(spark: SparkSession, folder: str) -> DataFrame:
+    """Line-by-line hires import plus the required-field rule; the verdict per row."""
     store = TableStore.over_folder(spark, folder, fresh_folder(spark, "import-validated"),
                                    tables=("error_logs",))
     store.create_empty("hired_employees")

@@ -248,25 +248,30 @@ def _stored(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def run_batch_gate_check(spark: SparkSession, folder: str) -> DataFrame:
+    """The first gate each insert batch fails: envelope, size or table name."""
     return gate_check(read_table(spark, folder, "insert_batches"))
 
 
 def run_json_batch_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per record of every well-formed batch: position, JSON kind, keys and id."""
     return scan_records(read_table(spark, folder, "insert_batches"))
 
 
 def run_record_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each record of the batches past the gates, judged against its table's contract."""
     _, records = judged_records(read_table(spark, folder, "insert_batches"))
     return records.select("batch_id", "row_index", "valid", "error_message")
 
 
 def run_column_constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid records the stored table would still refuse, with the rule broken."""
     _, records = judged_records(read_table(spark, folder, "insert_batches"))
     return records.where(F.col("constraint").isNotNull()).select(
         "batch_id", "row_index", F.col("constraint").alias("reason"))
 
 
 def run_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid records whose id is stored, inserted by an earlier batch or repeated in its batch."""
     plan = plan_ingest(read_table(spark, folder, "insert_batches"), _stored(spark, folder))
     return plan.key_violations
 
@@ -277,22 +282,27 @@ def _applied(spark: SparkSession, folder: str, on_violation: str = "refuse_batch
 
 
 def run_ingest_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply every insert batch in order; one status row per batch."""
     return _applied(spark, folder).statuses
 
 
 def run_ingest_batches_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply every insert batch, refusing only offending records; status per batch."""
     return _applied(spark, folder, "quarantine").statuses
 
 
 def run_ingest_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The records the ingest appends, with their batch and position."""
     return _applied(spark, folder).rows
 
 
 def run_ingest_reject_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The reject-log entries the ingest appends."""
     return _applied(spark, folder).log
 
 
 def run_batch_load_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest totals per table name and status."""
     return load_summary(_applied(spark, folder).statuses)
 
 

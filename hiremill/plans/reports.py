@@ -146,64 +146,79 @@ def _tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
 
 
 def run_hires_by_quarter(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Hires per department and job name in each quarter of ``year``, ordered by department, job."""
     return quarterly_report(*_tables(spark, folder, "hired_employees", "departments", "jobs"), year=year)
 
 
 def run_hires_by_quarter_all_years(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarterly report for every year present, one row per year, department and job."""
     return quarterly_report_all_years(*_tables(spark, folder, "hired_employees", "departments", "jobs"))
 
 
 def run_departments_above_mean(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Departments whose hires in ``year`` exceed the mean over departments that hired."""
     return departments_above_mean(*_tables(spark, folder, "hired_employees", "departments"), year=year)
 
 
 def run_departments_above_mean_all(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Above-mean departments where every stored department, hiring or not, enters the mean."""
     return departments_above_mean(*_tables(spark, folder, "hired_employees", "departments"), year=year,
                                   include_empty=True)
 
 
 def run_departments_above_mean_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Above-mean departments for every year, each year against its own mean."""
     return departments_above_mean_by_year(*_tables(spark, folder, "hired_employees", "departments"))
 
 
 def run_hires_in_year(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Stored hires whose wall-clock time lies in ``year``."""
     return hires_in_year(read_table(spark, folder, "hired_employees"), year)
 
 
 def run_hire_year_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar year and quarter of every hire with a time."""
     return hire_year_quarter(read_table(spark, folder, "hired_employees"))
 
 
 def run_hires_with_department(spark: SparkSession, folder: str) -> DataFrame:
+    """Hires joined to their department name; NULL or unknown departments drop out."""
     return hires_with_department(*_tables(spark, folder, "hired_employees", "departments"))
 
 
 def run_hires_with_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Hires joined to department and job names; a hire missing either drops out."""
     return hires_with_names(*_tables(spark, folder, "hired_employees", "departments", "jobs"))
 
 
 def run_hires_per_department(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Hires per department id in ``year``, for departments with a hire."""
     return hires_per_department(*_tables(spark, folder, "hired_employees", "departments"), year=year)
 
 
 def run_mean_department_hires(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Number of hiring departments in ``year`` and their mean hires."""
     return mean_department_hires(*_tables(spark, folder, "hired_employees", "departments"), year=year)
 
 
 def run_quarter_report_long(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """The quarterly report as one row per department, job and quarter, zeros kept."""
     return quarter_report_long(run_hires_by_quarter(spark, folder, year))
 
 
 def run_quarter_chart_series(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Per quarter and department name: mean hires over its jobs, their sum and count."""
     return quarter_chart_series(run_quarter_report_long(spark, folder, year))
 
 
 def run_department_chart_series(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Per department name of the above-mean report: mean hires and rows."""
     return department_chart_series(run_departments_above_mean(spark, folder, year))
 
 
 def run_bootstrap_interval(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR,
                            resamples: int = 1000, seed: int = 0) -> DataFrame:
+    """95% bootstrap interval of each quarter chart bar's mean (1000 seeded resamples)."""
     return quarter_bootstrap_interval(run_quarter_report_long(spark, folder, year), resamples, seed)
 
 
