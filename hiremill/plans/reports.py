@@ -56,11 +56,16 @@ def hires_with_names(hires: DataFrame, departments: DataFrame, jobs: DataFrame)
 
 
 def quarterly_report(hires: DataFrame, departments: DataFrame, jobs: DataFrame,
-                     year: int = DEFAULT_YEAR) -> DataFrame:
-    """department, job, q1..q4 for ``year``, ordered by department then job (code point order)."""
+                     year: int = DEFAULT_YEAR, ordered: bool = True) -> DataFrame:
+    """department, job, q1..q4 for ``year``, ordered by department then job (code point order).
+
+    ``ordered=False`` skips the final sort (and its range-partitioning pass)
+    for consumers that reshape or aggregate the report further.
+    """
     in_year = hires.where(year_window("datetime", year)).select("datetime", "department_id", "job_id")
     named = star_join(in_year, departments, jobs)
-    return quarter_counts(named, ["department", "job"]).orderBy("department", "job")
+    report = quarter_counts(named, ["department", "job"])
+    return report.orderBy("department", "job") if ordered else report
 
 
 def quarterly_report_all_years(hires: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
@@ -203,7 +208,8 @@ def run_mean_department_hires(spark: SparkSession, folder: str, year: int = DEFA
 
 def run_quarter_report_long(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """The quarterly report as one row per department, job and quarter, zeros kept."""
-    return quarter_report_long(run_hires_by_quarter(spark, folder, year))
+    tables = _tables(spark, folder, "hired_employees", "departments", "jobs")
+    return quarter_report_long(quarterly_report(*tables, year=year, ordered=False))
 
 
 def run_quarter_chart_series(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
