@@ -91,11 +91,15 @@ class TableStore:
                           .cast(f.dataType).alias(f.name) for f in schema.fields])
 
     def _write(self, name: str, df: DataFrame, kind: str) -> str:
-        # Folder names sort in creation order, which ``recover`` relies on.
-        path = f"{self.root}/{name}/{kind}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        # Folder names start with the creation time, so sorting them gives the
+        # order of writes, which ``recover`` relies on.
+        path = f"{self.root}/{name}/{time.time_ns():020d}-{kind}-{uuid.uuid4().hex[:8]}"
         self._conform(name, df).write.mode("errorifexists").parquet(path)
         return path
 
+    def _own(self, name: str, path: str, kind: str) -> bool:
+        return path.startswith(f"{self.root}/{name}/") and f"-{kind}-" in path.rsplit("/", 1)[-1]
+
     def append(self, name: str, df: DataFrame) -> str:
         """Append rows (by column name) as one committed folder; returns its path."""
         path = self._write(name, df, "append")
@@ -108,13 +112,32 @@ class TableStore:
         self._paths[name] = [path]
         return path
 
+    def compact(self, name: str, min_folders: int = 2) -> str | None:
+        """Rewrite the table's appended folders as one folder; the base is untouched.
+
+        Long-running ingests append one folder per run or micro-batch; reading
+        thousands of small folders slows every later read. The old folders
+        are left in place (readers may still hold them) and simply stop being
+        part of the table. Returns the new folder, or None when there was
+        nothing to merge.
+        """
+        paths = self._paths.get(name, [])
+        appended = [p for p in paths if self._own(name, p, "append") or self._own(name, p, "compact")]
+        if len(appended) < min_folders:
+            return None
+        kept = [p for p in paths if p not in appended]
+        path = self._write(name, self.spark.read.schema(table_schema(name)).parquet(*appended), "compact")
+        self._paths[name] = kept + [path]
+        return path
+
     def recover(self, names: tuple[str, ...]) -> "TableStore":
         """Rebuild the folder lists of ``names`` from what is committed under the root.
 
         Used when a job restarts over an existing store (for example a stream
         after a stop): every folder whose write committed (it holds
-        ``_SUCCESS``) is part of its table; the latest replace, if any, drops
-        the base and every earlier folder.
+        ``_SUCCESS``) is part of its table, in the order written; a replace
+        drops the base and every earlier folder, and a compaction drops the
+        earlier appended folders it merged.
         """
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
@@ -128,7 +151,14 @@ class TableStore:
             paths = [p for p in self._paths.get(name, []) if not p.startswith(self.root + "/")]
             for sub in done:
                 full = f"{self.root}/{name}/{sub}"
-                paths = [full] if sub.startswith("replace-") else paths + [full]
+                kind = sub.split("-")[1] if sub.count("-") >= 2 else ""
+                if kind == "replace":
+                    paths = [full]
+                elif kind == "compact":
+                    paths = [p for p in paths if not (self._own(name, p, "append") or self._own(name, p, "compact"))]
+                    paths.append(full)
+                elif kind == "append":
+                    paths.append(full)
             self._paths[name] = paths
         return self
 
