@@ -52,3 +52,26 @@ def test_reports_ignore_partition_count(spark, small):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1] == results[2]
+
+
+NUMBER_TEXT = st.one_of(
+    st.integers(min_value=-10 ** 30, max_value=10 ** 30).map(str),
+    st.integers(min_value=-10 ** 15, max_value=10 ** 15).map(lambda i: f"{i}.0"),
+    st.decimals(min_value=-10 ** 12, max_value=10 ** 12, places=4, allow_nan=False).map(str),
+    st.floats(min_value=-1e300, max_value=1e300, allow_nan=False, allow_infinity=False).map(repr),
+    st.sampled_from(["1e5", "1E5", "-2.5e-3", "0.0", "-0", "-0.0", "1.0", "100.000"]),
+)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(NUMBER_TEXT, min_size=50, max_size=150))
+def test_number_kinds_match_python_json(spark, texts):
+    import json as pyjson
+
+    from pyspark.sql import functions as F
+
+    from hiremill.functions.json import json_kind
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = {r.t: r.k for r in df.select("t", json_kind(F.parse_json("t")).alias("k")).collect()}
+    for t in texts:
+        assert got[t] == bf.kind(pyjson.loads(t)), t
