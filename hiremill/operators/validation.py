@@ -1,6 +1,6 @@
 """Record validation for insert batches.
 
-Each record is judged alone against its table's contract:
+Each record is checked alone against its table's contract:
 
 * a column is *missing* when its key is absent or JSON null (an empty string
   is present);
@@ -74,7 +74,7 @@ def _constraint(contract: TableContract) -> Column:
     return rule
 
 
-def judge_records(records: DataFrame) -> DataFrame:
+def validate_records(records: DataFrame) -> DataFrame:
     """Validate exploded records (batch_id, table_name, row_index, record).
 
     Output per record: batch_id, table_name, row_index, valid, error_message,

@@ -173,7 +173,7 @@ def run_format_hire_datetime(spark: SparkSession, folder: str) -> DataFrame:
     return formatted_hire_times(read_table(spark, folder, "hired_employees"))
 
 
-# --- reference SQL ---------------------------------------------------------
+# --- the same results stated in SQL ---------------------------------------
 
 ORPHAN_HIRES_SQL = """
 SELECT h.id,

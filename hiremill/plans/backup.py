@@ -276,7 +276,7 @@ def run_restore_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return key_conflicts(read_table(spark, folder, "hire_backup"), read_table(spark, folder, "hired_employees"))
 
 
-# --- reference SQL ---------------------------------------------------------
+# --- the same results stated in SQL ---------------------------------------
 
 RESTORE_KEY_CONFLICTS_SQL = """
 SELECT b.id,

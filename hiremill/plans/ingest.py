@@ -40,7 +40,7 @@ from hiremill.contracts import DATA_TABLES, MAX_BATCH
 from hiremill.operators.aggregates import first_per_key
 from hiremill.operators.joins import bounded_broadcast
 from hiremill.operators.keys import resolve_batch_order
-from hiremill.operators.validation import judge_records
+from hiremill.operators.validation import validate_records
 from hiremill.session import fresh_folder, materialize
 from hiremill.sources.json_batches import describe_records, distinct_batches, explode_records, gate_batches
 from hiremill.sources.store import TableStore, read_table
@@ -54,7 +54,7 @@ LOG_COLUMNS = ["id", "timestamp", "endpoint", "error_message", "batch_id", "row_
 class IngestPlan:
     """The DataFrames of one ingest run (all lazy until written or collected)."""
     gated: DataFrame           # batch_id, table_name, received_at, received, gate
-    records: DataFrame         # judged records of batches past the gates
+    records: DataFrame         # validated records of batches past the gates
     key_violations: DataFrame  # batch_id, row_index, id, reason
     statuses: DataFrame        # STATUS_COLUMNS
     rows: DataFrame            # ROW_COLUMNS: records to append
@@ -82,17 +82,17 @@ def scan_records(batches: DataFrame) -> DataFrame:
     return describe_records(explode_records(gated))
 
 
-def judged_records(batches: DataFrame, stage: bool = False) -> tuple[DataFrame, DataFrame]:
-    """(gated batches without payload, judged records of batches past the gates).
+def validated_records(batches: DataFrame, stage: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(gated batches without payload, validated records of batches past the gates).
 
-    With ``stage`` the gated batches, parsed payload included, and the judged
+    With ``stage`` the gated batches, parsed payload included, and the validated
     records are written to the shared folder, so each payload is parsed once
     and later steps read the verdicts instead of recomputing them.
     """
     gated = gate_batches(distinct_batches(batches))
     if stage:
         gated = materialize(gated, "ingest-gates")
-    records = judge_records(explode_records(gated.where(F.col("gate") == "passed")))
+    records = validate_records(explode_records(gated.where(F.col("gate") == "passed")))
     if stage:
         records = materialize(records, "ingest-records")
     return gated.drop("data"), records
@@ -115,7 +115,7 @@ def plan_ingest(batches: DataFrame, tables: dict[str, DataFrame], on_violation:
     """Decide every batch and record; see the module docstring for the rules."""
     if on_violation not in ("refuse_batch", "quarantine"):
         raise ValueError("on_violation must be 'refuse_batch' or 'quarantine'")
-    gated, records = judged_records(batches, stage=True)
+    gated, records = validated_records(batches, stage=True)
     stored = stored_keys(tables)
 
     clean = records.where(F.col("valid") & F.col("constraint").isNull()).select(
@@ -153,11 +153,11 @@ def plan_ingest(batches: DataFrame, tables: dict[str, DataFrame], on_violation:
         key_violations = flagged.select("batch_id", "row_index", "id", reason.alias("reason"))
     key_violations = materialize(key_violations.where(F.col("reason").isNotNull()), "ingest-keys")
 
-    judged = (records.join(key_violations.select("batch_id", "row_index", F.col("reason").alias("key_reason")),
+    checked = (records.join(key_violations.select("batch_id", "row_index", F.col("reason").alias("key_reason")),
                            ["batch_id", "row_index"], "left")
               .withColumn("offending", F.col("valid") & (F.col("constraint").isNotNull()
                                                          | F.col("key_reason").isNotNull())))
-    counts = judged.groupBy("batch_id").agg(
+    counts = checked.groupBy("batch_id").agg(
         F.count_if("valid").alias("valid"),
         F.count_if(~F.col("valid")).alias("invalid"),
         F.count_if("offending").alias("offending"))
@@ -182,7 +182,7 @@ def plan_ingest(batches: DataFrame, tables: dict[str, DataFrame], on_violation:
                          F.col("inserted").cast("int"), F.col("rejected").cast("int"))
     statuses = materialize(statuses, "ingest-statuses")
 
-    verdict = judged.join(statuses.select("batch_id", "status"), "batch_id")
+    verdict = checked.join(statuses.select("batch_id", "status"), "batch_id")
     if on_violation == "quarantine":
         insert = F.col("valid") & ~F.col("offending")
         log_offending = F.col("offending")
@@ -258,14 +258,14 @@ def run_json_batch_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_record_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Each record of the batches past the gates, judged against its table's contract."""
-    _, records = judged_records(read_table(spark, folder, "insert_batches"))
+    """Each record of the batches past the gates, checked against its table's contract."""
+    _, records = validated_records(read_table(spark, folder, "insert_batches"))
     return records.select("batch_id", "row_index", "valid", "error_message")
 
 
 def run_column_constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Valid records the stored table would still refuse, with the rule broken."""
-    _, records = judged_records(read_table(spark, folder, "insert_batches"))
+    _, records = validated_records(read_table(spark, folder, "insert_batches"))
     return records.where(F.col("constraint").isNotNull()).select(
         "batch_id", "row_index", F.col("constraint").alias("reason"))
 

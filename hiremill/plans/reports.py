@@ -228,7 +228,7 @@ def run_bootstrap_interval(spark: SparkSession, folder: str, year: int = DEFAULT
     return quarter_bootstrap_interval(run_quarter_report_long(spark, folder, year), resamples, seed)
 
 
-# --- reference SQL ---------------------------------------------------------
+# --- the same results stated in SQL ---------------------------------------
 # The same reports stated in plain SQL over tables named as stored, with the
 # year as ``{year}``. Tests run them on a second engine and compare rows.
 
@@ -341,5 +341,5 @@ FROM above GROUP BY department
 
 
 def report_sql(template: str, year: int = DEFAULT_YEAR) -> str:
-    """A reference SQL text with its year filled in."""
+    """An SQL statement of a report with its year filled in."""
     return template.replace("{year}", f"{year:04d}").replace("{next_year}", f"{year + 1:04d}")

@@ -224,7 +224,7 @@ def gate(table_name, payload):
     return "passed", n
 
 
-def judge(table, rec):
+def check_record(table, rec):
     cols = TABLE_COLUMNS[table]
     obj = rec if isinstance(rec, dict) else {}
     missing = [f"Missing value in column: {c}" for c, _ in cols if obj.get(c) is None]
@@ -265,9 +265,9 @@ def ingest(batches, stored, quarantine=False):
             statuses[batch_id] = (table, g, n, 0, 0)
             continue
         data = parse_payload(payload)["data"]
-        judged = [judge(table, r) for r in data]
-        invalid = {i: m for i, (ok, m) in enumerate(judged) if not ok}
-        valid = [i for i, (ok, _) in enumerate(judged) if ok]
+        verdicts = [check_record(table, r) for r in data]
+        invalid = {i: m for i, (ok, m) in enumerate(verdicts) if not ok}
+        valid = [i for i, (ok, _) in enumerate(verdicts) if ok]
         offending, inserted = {}, []
         in_batch = set()
         for i in valid:

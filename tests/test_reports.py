@@ -102,7 +102,7 @@ def _rows(pdf):
 
 @pytest.mark.parametrize("folder_fixture", ["small", "odd"])
 @pytest.mark.parametrize("run, sql", SQL_CHECKS, ids=[f[0].__name__ for f in SQL_CHECKS])
-def test_queries_match_reference_sql(spark, request, folder_fixture, run, sql):
+def test_queries_match_sql_statements(spark, request, folder_fixture, run, sql):
     folder = request.getfixturevalue(folder_fixture)
     con = duckdb.connect()
     for t in ("departments", "jobs", "hired_employees", "error_logs", "insert_batches", "hire_backup"):
