@@ -56,16 +56,22 @@ def hires_with_names(hires: DataFrame, departments: DataFrame, jobs: DataFrame)
 
 
 def quarterly_report(hires: DataFrame, departments: DataFrame, jobs: DataFrame,
-                     year: int = DEFAULT_YEAR, ordered: bool = True) -> DataFrame:
-    """department, job, q1..q4 for ``year``, ordered by department then job (code point order).
+                     year: int = DEFAULT_YEAR, ordered: bool = True, collation: str | None = None) -> DataFrame:
+    """department, job, q1..q4 for ``year``, ordered by department then job.
 
+    The order is by code point unless ``collation`` names a Spark collation
+    (for example ``"UNICODE_CI"`` or ``"en_USA"``), which then decides it.
     ``ordered=False`` skips the final sort (and its range-partitioning pass)
     for consumers that reshape or aggregate the report further.
     """
     in_year = hires.where(year_window("datetime", year)).select("datetime", "department_id", "job_id")
     named = star_join(in_year, departments, jobs)
     report = quarter_counts(named, ["department", "job"])
-    return report.orderBy("department", "job") if ordered else report
+    if not ordered:
+        return report
+    if collation:
+        return report.orderBy(F.collate("department", collation), F.collate("job", collation))
+    return report.orderBy("department", "job")
 
 
 def quarterly_report_all_years(hires: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:

@@ -166,6 +166,22 @@ class TableStore:
         """Start ``name`` as an empty table (a fresh load target)."""
         self._paths[name] = []
 
+    def create_catalog_tables(self, database: str | None = None) -> list[str]:
+        """Declare the store's data tables and reject log in Spark's catalog.
+
+        Each table is created (if absent) from its contract's DDL with its
+        location under the store root, so SQL users can ``INSERT`` into and
+        query them by name. Returns the qualified table names.
+        """
+        names = []
+        for name in (*DATA_TABLES, ERROR_LOGS.name):
+            qualified = f"{database}.{name}" if database else name
+            cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in table_schema(name).fields)
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({cols}) USING parquet "
+                           f"LOCATION '{self.root}/catalog/{name}'")
+            names.append(qualified)
+        return names
+
     def register_views(self) -> None:
         """Expose every table as a temporary view for SQL users."""
         for name in self._paths:

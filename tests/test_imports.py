@@ -116,3 +116,25 @@ def test_dimension_quarantine_matches_line_model(spark, request, folder_fixture)
     want = bf.quarantine_dimension_lines(list(zip(df.file_name, df.line_no.astype(int), df.line)))
     got = I.dimension_line_reasons(spark.read.parquet(f"{folder}/import_lines.parquet")).collect()
     assert {(r.file_name, r.line_no): (r.id, r.name, r.reason) for r in got} == want
+
+
+def test_csv_file_read_from_storage(spark, tmp_path):
+    from hiremill.sources.csv_lines import read_csv_lines, scan_dimension_lines
+    path = tmp_path / "departments.csv"
+    # Made-up department names with quoting, padding and a blank line.
+    path.write_text('1, Sales\n2,"Legal, North"\n\n3,"say ""hi"""\n', encoding="utf-8")
+    lines = read_csv_lines(spark, str(path))
+    rows = sorted((r.line_no, r.id, r.name) for r in scan_dimension_lines(lines).collect())
+    assert [(i, n) for _, i, n in rows] == [(1, " Sales"), (2, "Legal, North"), (3, 'say "hi"')]
+    assert [r[0] for r in rows] == sorted(r[0] for r in rows)
+    assert {r.file_name for r in lines.collect()} == {"departments.csv"}
+
+
+def test_catalog_tables_from_contracts(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    names = store.create_catalog_tables()
+    assert names == ["departments", "jobs", "hired_employees", "error_logs"]
+    spark.sql("INSERT INTO jobs VALUES (1, 'Analyst')")
+    assert [tuple(r) for r in spark.table("jobs").collect()] == [(1, "Analyst")]
+    for n in names:
+        spark.sql(f"DROP TABLE {n}")

@@ -131,3 +131,11 @@ def test_bootstrap_bounds(spark, small):
     again = R.run_bootstrap_interval(spark, small).toPandas()
     pd.testing.assert_frame_equal(got.sort_values(["quarter", "department"]).reset_index(drop=True),
                                   again.sort_values(["quarter", "department"]).reset_index(drop=True))
+
+
+def test_collation_changes_only_the_order(fixture_tables):
+    hires, depts, jobs = fixture_tables
+    binary = [tuple(r) for r in R.quarterly_report(hires, depts, jobs, 2021).collect()]
+    folded = [tuple(r) for r in R.quarterly_report(hires, depts, jobs, 2021, collation="UNICODE_CI").collect()]
+    assert sorted(binary) == sorted(folded)
+    assert folded[0][0] == "admin" and binary[-1][0] == "admin"
