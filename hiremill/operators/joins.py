@@ -38,3 +38,19 @@ def star_join(fact: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataF
     """Hires with both dimension names; a hire needs a matching department and job."""
     with_dept = join_dimension(fact, departments.select("id", "department"), "department_id")
     return join_dimension(with_dept, jobs.select("id", "job"), "job_id")
+
+
+def within_key_range(big: DataFrame, probe: DataFrame, key: str = "id", probe_key: str | None = None) -> DataFrame:
+    """``big`` restricted to rows whose ``key`` lies in the range of ``probe``'s keys.
+
+    Looking up a set of keys in a large stored table only needs the stored
+    rows between the smallest and largest probe key. The bounds are computed
+    first (one small aggregation) and applied as literals, so they reach the
+    Parquet reader as pushed filters and row groups outside the range are
+    skipped by their statistics -- for new ids above every stored one, almost
+    the whole table. No row of ``big`` outside the range can match a probe key.
+    """
+    lo, hi = probe.agg(F.min(probe_key or key), F.max(probe_key or key)).first()
+    if lo is None:
+        return big.where(F.lit(False))
+    return big.where(F.col(key).between(F.lit(lo), F.lit(hi)))

@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 from hiremill.contracts import DATA_TABLES, HIRED_EMPLOYEES, TableContract, contract
 from hiremill.functions.datetime import backup_datetime_ok, format_hire_datetime, parse_backup_datetime
 from hiremill.functions.text import in_int32, over_length
-from hiremill.operators.joins import bounded_broadcast
+from hiremill.operators.joins import bounded_broadcast, within_key_range
 from hiremill.session import fresh_folder, materialize
 from hiremill.sources.avro import read_avro, write_avro_replacing
 from hiremill.sources.store import TableStore, read_table
@@ -158,8 +158,9 @@ def check_restore(backup: DataFrame, table_name: str, live: DataFrame | None) ->
                 .where((F.col("n") > 1) | F.col("id").isNull()).limit(1).count())
     stored = 0
     if live is not None:
-        ids = bounded_broadcast(backup.select(F.col("id").cast("long").alias("id")).distinct())
-        stored = live.select(F.col("id").cast("long").alias("id")).join(ids, "id", "left_semi").limit(1).count()
+        backup_ids = backup.select(F.col("id").cast("long").alias("id"))
+        live_ids = within_key_range(live.select(F.col("id").cast("long").alias("id")), backup_ids)
+        stored = live_ids.join(bounded_broadcast(backup_ids.distinct()), "id", "left_semi").limit(1).count()
     return RestoreCheck(totals[0], totals[1], repeated, stored)
 
 
@@ -192,7 +193,7 @@ def restore_missing(store: TableStore, table_name: str, backup: DataFrame) -> Da
     Rows of the live table are never changed. Returns the appended rows.
     """
     c = contract(table_name)
-    live_ids = store.read(table_name).select("id")
+    live_ids = within_key_range(store.read(table_name).select("id"), backup)
     missing = (backup.join(live_ids, "id", "left_anti")
                .where(~_row_problems(backup, c)))
     rows = materialize(backup_rows(missing, table_name), "restore-missing")
@@ -207,7 +208,7 @@ def key_conflicts(backup: DataFrame, live: DataFrame, table_name: str = HIRED_EM
     """
     c = contract(table_name)
     b = backup_rows(backup, table_name).alias("b")
-    lv = live.select(*c.names).alias("l")
+    lv = within_key_range(live.select(*c.names), backup).alias("l")
     same = None
     for name in c.names:
         if name == "id":

@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 from hiremill.contracts import CSV_FILES, HIRED_EMPLOYEES, TableContract
 from hiremill.functions.text import missing_message, over_length
 from hiremill.operators.aggregates import first_per_key
+from hiremill.operators.joins import within_key_range
 from hiremill.operators.partitioning import spread
 from hiremill.session import fresh_folder, materialize
 from hiremill.sources.csv_lines import scan_dimension_lines, scan_hire_lines
@@ -157,7 +158,8 @@ def import_files(spark: SparkSession, lines: DataFrame, store: TableStore, appen
             continue
         checked, rows = _file_rows(lines, file_name)
         if append:
-            stored = store.read(contract.name).select(F.col("id").alias("__stored"))
+            stored = within_key_range(store.read(contract.name).select("id"), checked).select(
+                F.col("id").alias("__stored"))
             hits = checked.join(stored, checked["id"] == stored["__stored"], "left_semi").select("line_no")
             checked = (checked.join(hits.withColumn("__hit", F.lit(True)), "line_no", "left")
                        .withColumn("bad", F.col("bad") | F.col("__hit").isNotNull()))

@@ -31,6 +31,7 @@ data. Log ids continue after the stored maximum and are derived from
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +39,7 @@ from pyspark.sql import types as T
 
 from hiremill.contracts import DATA_TABLES, MAX_BATCH
 from hiremill.operators.aggregates import first_per_key
-from hiremill.operators.joins import bounded_broadcast
+from hiremill.operators.joins import bounded_broadcast, within_key_range
 from hiremill.operators.keys import resolve_batch_order
 from hiremill.operators.validation import validate_records
 from hiremill.session import fresh_folder, materialize
@@ -61,16 +62,6 @@ class IngestPlan:
     log: DataFrame             # batch_id, row_index, endpoint, error_message: records to log
 
 
-def stored_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """(table_name, id) of every row stored in the data tables."""
-    parts = [tables[name].select(F.lit(name).alias("table_name"), F.col("id").cast("long").alias("id"))
-             for name in DATA_TABLES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def gate_check(batches: DataFrame) -> DataFrame:
     """batch_id, gate, received: the first gate each distinct batch fails, else 'passed'."""
     return gate_batches(distinct_batches(batches)).select("batch_id", "gate", "received")
@@ -98,14 +89,21 @@ def validated_records(batches: DataFrame, stage: bool = False) -> tuple[DataFram
     return gated.drop("data"), records
 
 
-def _mark_stored(clean: DataFrame, stored: DataFrame) -> DataFrame:
+def _mark_stored(clean: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """Add ``stored``: whether the record's (table, id) is already in the data tables.
 
-    Only the distinct ids being inserted are looked up. When they provably fit
-    a broadcast, the stored tables stream past them with no shuffle of the
-    stored ids; otherwise both sides shuffle on (table, id).
+    Only the distinct ids being inserted are looked up, and each stored table
+    is read only within the range of ids sent to it (pushed to the Parquet
+    reader). When the ids provably fit a broadcast, the stored rows stream past
+    them with no shuffle; otherwise both sides shuffle on (table, id).
     """
-    wanted = clean.select("table_name", "id").distinct()
+    wanted = materialize(clean.select("table_name", "id").distinct(), "ingest-wanted-ids")
+    parts = []
+    for name in DATA_TABLES:
+        sent = wanted.where(F.col("table_name") == name)
+        ids = within_key_range(tables[name].select(F.col("id").cast("long").alias("id")), sent)
+        parts.append(ids.select(F.lit(name).alias("table_name"), "id"))
+    stored = reduce(DataFrame.unionByName, parts)
     hits = (stored.join(bounded_broadcast(wanted), ["table_name", "id"], "left_semi")
             .distinct().withColumn("stored", F.lit(True)))
     return clean.join(hits, ["table_name", "id"], "left").withColumn("stored", F.coalesce("stored", F.lit(False)))
@@ -116,11 +114,10 @@ def plan_ingest(batches: DataFrame, tables: dict[str, DataFrame], on_violation:
     if on_violation not in ("refuse_batch", "quarantine"):
         raise ValueError("on_violation must be 'refuse_batch' or 'quarantine'")
     gated, records = validated_records(batches, stage=True)
-    stored = stored_keys(tables)
 
     clean = records.where(F.col("valid") & F.col("constraint").isNull()).select(
         "batch_id", "table_name", "row_index", "id")
-    clean = _mark_stored(clean, stored)
+    clean = _mark_stored(clean, tables)
     clean = materialize(first_per_key(clean, ["batch_id", "id"], "row_index", "first_in_batch"), "ingest-clean")
 
     if on_violation == "quarantine":

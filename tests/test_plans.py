@@ -51,3 +51,13 @@ def test_no_window_over_one_partition(spark, small, run):
     for line in text.splitlines():
         if line.strip().startswith("Arguments:") and "specifiedwindowframe" in line.lower():
             assert "partitionBy" not in line or "[]" not in line.split("partitionBy")[0]
+
+
+def test_key_probe_range_reaches_the_scan(spark, small):
+    from hiremill.operators.joins import within_key_range
+    hires = spark.read.parquet(f"{small}/hired_employees.parquet").select("id")
+    probe = spark.createDataFrame([(500,), (900,)], "id long")
+    text = plan_text(within_key_range(hires, probe))
+    assert "GreaterThanOrEqual(id,500)" in text and "LessThanOrEqual(id,900)" in text
+    empty = spark.createDataFrame([], "id long")
+    assert within_key_range(hires, empty).count() == 0
