@@ -51,6 +51,11 @@ def within_key_range(big: DataFrame, probe: DataFrame, key: str = "id", probe_ke
     the whole table. No row of ``big`` outside the range can match a probe key.
     """
     lo, hi = probe.agg(F.min(probe_key or key), F.max(probe_key or key)).first()
+    return in_key_range(big, lo, hi, key)
+
+
+def in_key_range(big: DataFrame, lo, hi, key: str = "id") -> DataFrame:
+    """``big`` restricted to ``lo <= key <= hi`` (no rows when the range is empty)."""
     if lo is None:
         return big.where(F.lit(False))
     return big.where(F.col(key).between(F.lit(lo), F.lit(hi)))

@@ -39,7 +39,7 @@ from pyspark.sql import types as T
 
 from hiremill.contracts import DATA_TABLES, MAX_BATCH
 from hiremill.operators.aggregates import first_per_key
-from hiremill.operators.joins import bounded_broadcast, within_key_range
+from hiremill.operators.joins import bounded_broadcast, in_key_range
 from hiremill.operators.keys import resolve_batch_order
 from hiremill.operators.validation import validate_records
 from hiremill.session import fresh_folder, materialize
@@ -98,10 +98,13 @@ def _mark_stored(clean: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     them with no shuffle; otherwise both sides shuffle on (table, id).
     """
     wanted = materialize(clean.select("table_name", "id").distinct(), "ingest-wanted-ids")
+    # One small aggregation gives every table's id range (at most one row per table).
+    ranges = {r.table_name: (r.lo, r.hi) for r in
+              wanted.groupBy("table_name").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).collect()}
     parts = []
     for name in DATA_TABLES:
-        sent = wanted.where(F.col("table_name") == name)
-        ids = within_key_range(tables[name].select(F.col("id").cast("long").alias("id")), sent)
+        lo, hi = ranges.get(name, (None, None))
+        ids = in_key_range(tables[name].select(F.col("id").cast("long").alias("id")), lo, hi)
         parts.append(ids.select(F.lit(name).alias("table_name"), "id"))
     stored = reduce(DataFrame.unionByName, parts)
     hits = (stored.join(bounded_broadcast(wanted), ["table_name", "id"], "left_semi")
