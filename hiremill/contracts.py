@@ -6,7 +6,7 @@ carry (``required``, the ingest rule) and which ones storage allows to be null
 historic import stored hires with missing fields, while every new record must
 carry all of them.
 
-Spark schemas, DDL and the two Avro record layouts are derived from here.
+Spark schemas, catalog tables and the two Avro record layouts are derived from here.
 """
 
 from __future__ import annotations
@@ -67,12 +67,6 @@ class TableContract:
         kinds = {"int": T.LongType(), "string": T.StringType(), "datetime": T.TimestampNTZType()}
         return T.StructType([T.StructField(c.name, kinds[c.kind], True) for c in self.columns])
 
-    def ddl(self, using: str = "parquet") -> str:
-        cols = ", ".join(
-            f"{c.name} {dict(int='BIGINT', string='STRING', datetime='TIMESTAMP_NTZ')[c.kind]}"
-            + ("" if c.nullable else " NOT NULL") for c in self.columns)
-        return f"CREATE TABLE IF NOT EXISTS {self.name} ({cols}) USING {using}"
-
     def compatible_avro_schema(self) -> str:
         """The original backup record: no field nullable, the hire time as text."""
         kinds = {"int": "int", "string": "string", "datetime": "string"}

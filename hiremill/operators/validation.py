@@ -45,7 +45,7 @@ def _per_table(build) -> Column:
 
 def _messages(contract: TableContract) -> Column:
     missing = [F.when(F.col(f"{c.name}__kind").isNull() | (F.col(f"{c.name}__kind") == "null"),
-                      F.lit(missing_message(c.name))) for c in contract.columns]
+                      F.lit(missing_message(c.name))) for c in contract.columns if c.required]
     wrong = [F.when(F.col(f"{c.name}__kind").isNotNull() & (F.col(f"{c.name}__kind") != "null")
                     & (F.col(f"{c.name}__kind") != F.lit(c.json_kind)),
                     F.concat(F.lit(f"Invalid type for column {c.name}: Expected {c.json_kind}, got "),

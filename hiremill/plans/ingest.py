@@ -35,7 +35,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from hiremill.contracts import DATA_TABLES, MAX_BATCH
 from hiremill.operators.aggregates import first_per_key
@@ -48,7 +47,6 @@ from hiremill.sources.store import TableStore, read_table
 
 STATUS_COLUMNS = ["batch_id", "table_name", "status", "received", "inserted", "rejected"]
 ROW_COLUMNS = ["table_name", "batch_id", "row_index", "id", "name", "datetime", "department_id", "job_id"]
-LOG_COLUMNS = ["id", "timestamp", "endpoint", "error_message", "batch_id", "row_index"]
 
 
 @dataclass
@@ -304,9 +302,3 @@ def run_ingest_reject_log(spark: SparkSession, folder: str) -> DataFrame:
 def run_batch_load_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest totals per table name and status."""
     return load_summary(_applied(spark, folder).statuses)
-
-
-STATUS_SCHEMA = T.StructType([
-    T.StructField("batch_id", T.LongType()), T.StructField("table_name", T.StringType()),
-    T.StructField("status", T.StringType()), T.StructField("received", T.IntegerType()),
-    T.StructField("inserted", T.IntegerType()), T.StructField("rejected", T.IntegerType())])

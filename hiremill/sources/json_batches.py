@@ -24,8 +24,6 @@ from pyspark.sql import functions as F
 from hiremill.contracts import DATA_TABLES, MAX_BATCH, MIN_BATCH
 from hiremill.functions.json import as_object, int_value, json_kind
 
-GATES = ["bad_envelope", "bad_size", "unknown_table"]
-
 
 def distinct_batches(batches: DataFrame) -> DataFrame:
     """One row per batch_id; repeated deliveries are identical copies."""

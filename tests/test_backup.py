@@ -2,7 +2,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from hiremill.plans import backup as B
 from hiremill.sources.avro import read_avro

@@ -31,3 +31,11 @@ def test_empty_table_reads_with_its_schema(spark, tmp_path):
     df = store.read("error_logs")
     assert df.count() == 0
     assert df.columns == ["id", "timestamp", "endpoint", "error_message", "batch_id", "row_index"]
+
+
+def test_tables_as_sql_views(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "v"))
+    store.create_empty("jobs")
+    store.append("jobs", spark.createDataFrame([(5, "Welder")], JOBS))
+    store.register_views()
+    assert spark.sql("SELECT job FROM jobs WHERE id = 5").first().job == "Welder"
