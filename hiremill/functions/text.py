@@ -54,3 +54,13 @@ def name_normal_form(name: Column | str) -> Column:
 
 def missing_message(column_name: str) -> str:
     return f"Missing value in column: {column_name}"
+
+
+def missing_fields_message(columns: list[str]) -> Column:
+    """'Missing value in column: c' for each NULL column, in order, joined by '; '; NULL when none.
+
+    An empty or blank text is a value, not a missing one.
+    """
+    parts = F.array(*[F.when(F.col(c).isNull(), F.lit(missing_message(c))) for c in columns])
+    msg = F.array_join(parts, "; ")
+    return F.when(msg != "", msg)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hiremill.contracts import HIRED_EMPLOYEES
 from hiremill.functions.datetime import format_hire_datetime
-from hiremill.functions.text import missing_message, name_normal_form
+from hiremill.functions.text import missing_fields_message, name_normal_form
 from hiremill.operators.joins import bounded_broadcast
 from hiremill.sources.store import read_table
 
@@ -26,13 +26,6 @@ MISSING_PART = r"(?s)^Missing value in column: (.*)$"
 TYPE_PART = r"(?s)^Invalid type for column (.*): Expected (.*), got (.*)$"
 
 
-def missing_fields_message(columns: list[str]) -> "F.Column":
-    """'Missing value in column: c' for each NULL column, joined by '; '; NULL when none."""
-    parts = F.array(*[F.when(F.col(c).isNull(), F.lit(missing_message(c))) for c in columns])
-    msg = F.array_join(parts, "; ")
-    return F.when(msg != "", msg)
-
-
 def orphan_hires(hires: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
     """id, department_issue, job_issue for hires whose department or job is NULL or unknown."""
     d = bounded_broadcast(departments.select(F.col("id").alias("__d"), F.lit(True).alias("__dm")))

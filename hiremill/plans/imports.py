@@ -29,8 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hiremill.contracts import CSV_FILES, HIRED_EMPLOYEES, TableContract
-from hiremill.functions.text import missing_message, over_length
+from hiremill.contracts import CSV_FILES, HIRED_EMPLOYEES
+from hiremill.functions.text import missing_fields_message, over_length
 from hiremill.operators.aggregates import first_per_key
 from hiremill.operators.joins import within_key_range
 from hiremill.operators.partitioning import spread
@@ -114,14 +114,11 @@ def dimension_line_reasons(lines: DataFrame) -> DataFrame:
 
 def validate_hires(accepted: DataFrame) -> DataFrame:
     """line_no, id, valid, error_message: the rule that every hire field is required."""
-    fields = [c.name for c in HIRED_EMPLOYEES.columns if c.name != "id"]
-    parts = F.array(*[F.when(F.col(c).isNull(), F.lit(missing_message(c))) for c in fields])
-    msg = F.array_join(parts, "; ")
-    return accepted.select("line_no", "id", (msg == "").alias("valid"),
-                           F.when(msg != "", msg).alias("error_message"))
+    msg = missing_fields_message([c.name for c in HIRED_EMPLOYEES.columns if c.name != "id"])
+    return accepted.select("line_no", "id", msg.isNull().alias("valid"), msg.alias("error_message"))
 
 
-def _dimension_violations(parsed: DataFrame, contract: TableContract) -> DataFrame:
+def _dimension_violations(parsed: DataFrame) -> DataFrame:
     bad = ((F.col("field_count") > 2) | F.col("id").isNull() | F.col("name").isNull() | over_length("name"))
     return parsed.withColumn("bad", bad)
 
@@ -137,7 +134,7 @@ def _file_rows(lines: DataFrame, file_name: str) -> tuple[DataFrame, DataFrame]:
         rows = checked.select("id", "name", "datetime", "department_id", "job_id")
     else:
         parsed = scan_dimension_lines(spread(lines_of(lines, file_name)))
-        checked = materialize(_dimension_violations(parsed, contract), "import-file")
+        checked = materialize(_dimension_violations(parsed), "import-file")
         rows = checked.select("id", F.col("name").alias(contract.text_column))
     flagged = first_per_key(checked.select("line_no", "id", "bad"), ["id"], "line_no")
     checked = flagged.withColumn("bad", F.col("bad") | ~F.col("is_first"))
@@ -173,7 +170,7 @@ def import_files(spark: SparkSession, lines: DataFrame, store: TableStore, appen
     return spark.createDataFrame(statuses, IMPORT_STATUS_SCHEMA)
 
 
-def _accepted_checkpoint(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _accepted_and_quarantined(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Accepted and quarantined lines from one evaluation, cut from their lineage."""
     reasons = materialize(hire_line_reasons(lines), "import-lines")
     accepted = reasons.where(F.col("reason").isNull()).select(
@@ -187,7 +184,7 @@ def load_quarantine(spark: SparkSession, lines: DataFrame, store: TableStore) ->
 
     Returns the accepted rows (as written) and the quarantine path.
     """
-    accepted, quarantined = _accepted_checkpoint(lines)
+    accepted, quarantined = _accepted_and_quarantined(lines)
     quarantine_path = f"{store.root}/quarantine/{HIRES_FILE}"
     quarantined.write.mode("errorifexists").parquet(quarantine_path)
     store.append("hired_employees", accepted.drop("line_no"))
@@ -200,7 +197,7 @@ def load_validated(spark: SparkSession, lines: DataFrame, store: TableStore) ->
     The log is written before the data. Log ids continue after the stored
     maximum: stored maximum + line number, unique because line numbers are.
     """
-    accepted, _ = _accepted_checkpoint(lines)
+    accepted, _ = _accepted_and_quarantined(lines)
     verdicts = validate_hires(accepted)
     stored_max = store.read("error_logs").agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
     rejects = verdicts.where(~F.col("valid")).select(
