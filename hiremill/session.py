@@ -41,20 +41,17 @@ def build_session(master: str | None = None, app_name: str = "hiremill",
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Uses ``spark.checkpoint.dir`` from the session. Only a local-mode session
-    without that setting gets a fresh local folder (tests, notebooks); a
-    cluster session without it is an error, because a machine-local folder is
-    invisible to other executors.
+    Uses ``spark.checkpoint.dir`` from the session, or a checkpoint folder the
+    application already set. Only a local-mode session with neither gets a
+    fresh local folder (tests, notebooks); a cluster session without one is an
+    error, because a machine-local folder is invisible to other executors.
     """
     sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir")
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    root = sc.getConf().get("spark.checkpoint.dir") or sc.getCheckpointDir()
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="hiremill-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
