@@ -59,10 +59,14 @@ def format_hire_datetime(ts: Column | str) -> Column:
     'YYYY-MM-DD HH:MM:SS', plus a dot and exactly six digits when the fraction
     of a second is not zero. No zone is applied or shown.
     """
-    ts = _col(ts)
-    micros = F.date_format(ts, "SSSSSS")
-    return F.concat(F.date_format(ts, "yyyy-MM-dd HH:mm:ss"),
-                    F.when(micros != F.lit("000000"), F.concat(F.lit("."), micros)).otherwise(F.lit("")))
+    # Built from the plain string form of the wall-clock value: ``date_format``
+    # would pass through the session time zone and move times that fall in a
+    # daylight-saving gap of that zone.
+    text = _col(ts).cast("timestamp_ntz").cast("string")
+    fraction = F.rpad(F.substring_index(text, ".", -1), 6, "0")
+    return F.when(text.isNotNull(),
+                  F.concat(F.substring_index(text, ".", 1),
+                           F.when(F.instr(text, ".") > 0, F.concat(F.lit("."), fraction)).otherwise(F.lit(""))))
 
 
 def ntz_literal(text: str) -> Column:

@@ -82,3 +82,16 @@ def test_split_fields_on_whole_files(spark, request, folder_fixture):
     got = lines.select("line", split_fields("line").alias("f")).collect()
     bad = [r.line for r in got if r.f != bf.split_line(r.line)]
     assert not bad, bad[:5]
+
+
+def test_formatting_ignores_the_session_time_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        # 02:35 on this day does not exist in New York (clocks skip an hour).
+        df = spark.createDataFrame([(dt.datetime(2022, 3, 13, 2, 35, 17),), (dt.datetime(2021, 1, 1, 0, 0, 0, 120),)],
+                                   "v timestamp_ntz")
+        got = sorted(r[0] for r in df.select(format_hire_datetime("v")).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == ["2021-01-01 00:00:00.000120", "2022-03-13 02:35:17"]
