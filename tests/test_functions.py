@@ -92,6 +92,9 @@ def test_formatting_ignores_the_session_time_zone(spark):
         df = spark.createDataFrame([(dt.datetime(2022, 3, 13, 2, 35, 17),), (dt.datetime(2021, 1, 1, 0, 0, 0, 120),)],
                                    "v timestamp_ntz")
         got = sorted(r[0] for r in df.select(format_hire_datetime("v")).collect())
+        parsed = spark.createDataFrame([("2022-03-13T02:35:17Z",), ("2022-03-13 02:35:17",)], "t string").select(
+            parse_hire_datetime("t").alias("p"), parse_backup_datetime(F.lit("2022-03-13 02:35:17")).alias("b"))
+        assert {(r.p, r.b) for r in parsed.collect()} == {(dt.datetime(2022, 3, 13, 2, 35, 17),) * 2}
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == ["2021-01-01 00:00:00.000120", "2022-03-13 02:35:17"]
