@@ -39,9 +39,12 @@ def read_csv_lines(spark: SparkSession, path: str, file_name: str | None = None)
     """
     df = spark.read.option("lineSep", "\n").text(path)
     name = F.lit(file_name) if file_name else F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1)
+    # A carriage return right before the line feed belongs to a CRLF line
+    # break; any other carriage return is an ordinary character of the line.
+    line = F.regexp_replace("value", r"\r\z", "")
     return df.select(name.alias("file_name"),
                      (F.monotonically_increasing_id() + 1).alias("line_no"),
-                     F.col("value").alias("line"))
+                     line.alias("line"))
 
 
 def is_blank(line: Column | str) -> Column:

@@ -138,3 +138,12 @@ def test_catalog_tables_from_contracts(spark, tmp_path):
     assert [tuple(r) for r in spark.table("jobs").collect()] == [(1, "Analyst")]
     for n in names:
         spark.sql(f"DROP TABLE {n}")
+
+
+def test_crlf_files_keep_inner_carriage_returns(spark, tmp_path):
+    from hiremill.sources.csv_lines import read_csv_lines, scan_hire_lines
+    path = tmp_path / "hired_employees.csv"
+    # Made-up hires: CRLF line breaks, and one name holding a stray carriage return.
+    path.write_bytes(b"1,Ana\r B,2021-01-01T00:00:00Z,1,2\r\n2,Bo,2021-02-01,3,4\r\n")
+    rows = sorted((r.id, r.name, r.job_id, r.int_ok) for r in scan_hire_lines(read_csv_lines(spark, str(path))).collect())
+    assert rows == [(1, "Ana\r B", 2, True), (2, "Bo", 4, True)]
