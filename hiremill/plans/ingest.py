@@ -232,6 +232,19 @@ def apply_ingest(store: TableStore, batches: DataFrame, on_violation: str = "ref
     return plan
 
 
+def ingest_timeline(plan: IngestPlan) -> DataFrame:
+    """Per target table name and day of arrival: batches, records received, inserted and rejected.
+
+    A monitoring view of the insert service: how much arrived each day and how
+    much of it the rules kept out.
+    """
+    arrived = plan.gated.select("batch_id", F.to_date("received_at").alias("day"))
+    return (plan.statuses.join(arrived, "batch_id")
+            .groupBy("table_name", "day")
+            .agg(F.count(F.lit(1)).alias("batches"), F.sum("received").cast("long").alias("received"),
+                 F.sum("inserted").cast("long").alias("inserted"), F.sum("rejected").cast("long").alias("rejected")))
+
+
 def load_summary(statuses: DataFrame) -> DataFrame:
     """Per table name and status: batches, records received, inserted and rejected."""
     return (statuses.groupBy("table_name", "status")
@@ -302,3 +315,8 @@ def run_ingest_reject_log(spark: SparkSession, folder: str) -> DataFrame:
 def run_batch_load_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest totals per table name and status."""
     return load_summary(_applied(spark, folder).statuses)
+
+
+def run_ingest_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest totals per table name and day of arrival."""
+    return ingest_timeline(_applied(spark, folder))

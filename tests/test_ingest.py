@@ -169,3 +169,17 @@ def test_load_summary_totals(spark, small):
     summary = G.load_summary(statuses)
     total = summary.agg(F.sum("batches")).first()[0]
     assert total == statuses.count()
+
+
+def test_timeline_matches_sequential_model(spark, small):
+    statuses, _, _, _ = _expected(small)
+    batches = pd.read_parquet(f"{small}/insert_batches.parquet").drop_duplicates("batch_id")
+    day = dict(zip(batches.batch_id.astype(int), batches.received_at.dt.date))
+    want = {}
+    for b, (table, _, received, inserted, rejected) in statuses.items():
+        k = (table, day[b])
+        n, r, i, j = want.get(k, (0, None, 0, 0))
+        want[k] = (n + 1, r if received is None else (r or 0) + received, i + inserted, j + rejected)
+    got = {(r.table_name, r.day): (r.batches, r.received, r.inserted, r.rejected)
+           for r in G.run_ingest_timeline(spark, small).collect()}
+    assert got == want
