@@ -40,6 +40,7 @@ from hiremill.contracts import DATA_TABLES, MAX_BATCH
 from hiremill.operators.aggregates import first_per_key
 from hiremill.operators.joins import bounded_broadcast, in_key_range
 from hiremill.operators.keys import resolve_batch_order
+from hiremill.operators.partitioning import spread
 from hiremill.operators.validation import validate_records
 from hiremill.session import fresh_folder, materialize
 from hiremill.sources.json_batches import describe_records, distinct_batches, explode_records, gate_batches
@@ -81,7 +82,9 @@ def validated_records(batches: DataFrame, stage: bool = False) -> tuple[DataFram
     gated = gate_batches(distinct_batches(batches))
     if stage:
         gated = materialize(gated, "ingest-gates")
-    records = validate_records(explode_records(gated.where(F.col("gate") == "passed")))
+    # Each batch explodes into up to 1000 records; spread the batches first so
+    # that few, large batches still validate on every core.
+    records = validate_records(explode_records(spread(gated.where(F.col("gate") == "passed"))))
     if stage:
         records = materialize(records, "ingest-records")
     return gated.drop("data"), records
