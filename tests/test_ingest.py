@@ -183,3 +183,11 @@ def test_timeline_matches_sequential_model(spark, small):
     got = {(r.table_name, r.day): (r.batches, r.received, r.inserted, r.rejected)
            for r in G.run_ingest_timeline(spark, small).collect()}
     assert got == want
+
+
+def test_no_batches_changes_nothing(spark, tmp_path):
+    store = _jobs_store(spark, tmp_path)
+    empty = spark.createDataFrame([], "batch_id long, table_name string, received_at timestamp_ntz, payload string")
+    plan = G.apply_ingest(store, empty)
+    assert plan.statuses.count() == 0 and plan.rows.count() == 0 and plan.log.count() == 0
+    assert store.read("jobs").count() == 1 and store.read("error_logs").count() == 0
