@@ -222,8 +222,9 @@ def apply_ingest(store: TableStore, batches: DataFrame, on_violation: str = "ref
     """
     tables = {name: store.read(name) for name in DATA_TABLES}
     plan = plan_ingest(batches, tables, on_violation)
-    entries = materialize(log_entries(plan.log, store.read("error_logs"), batches), "ingest-log")
-    store.append("error_logs", entries)
+    # The appended log folder is itself the written record of the entries.
+    logged = store.append("error_logs", log_entries(plan.log, store.read("error_logs"), batches))
+    entries = store.spark.read.parquet(logged)
     rows = materialize(plan.rows, "ingest-rows")
     for name, contract in DATA_TABLES.items():
         part = rows.where(F.col("table_name") == name)
