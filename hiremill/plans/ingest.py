@@ -236,6 +236,20 @@ def apply_ingest(store: TableStore, batches: DataFrame, on_violation: str = "ref
     return plan
 
 
+def ingest_request(store: TableStore, table_name: str, payload: str, batch_id: int) -> dict:
+    """Apply one insert request, as an insert service receives it; returns its status row.
+
+    The request is a one-row batch table run through ``apply_ingest``, so it
+    follows exactly the same rules as a bulk run. ``batch_id`` orders it after
+    earlier requests.
+    """
+    spark = store.spark
+    batch = spark.createDataFrame(
+        [(batch_id, table_name, payload)], "batch_id long, table_name string, payload string"
+    ).withColumn("received_at", F.localtimestamp())
+    return apply_ingest(store, batch).statuses.first().asDict()
+
+
 def ingest_timeline(plan: IngestPlan) -> DataFrame:
     """Per target table name and day of arrival: batches, records received, inserted and rejected.
 

@@ -191,3 +191,12 @@ def test_no_batches_changes_nothing(spark, tmp_path):
     plan = G.apply_ingest(store, empty)
     assert plan.statuses.count() == 0 and plan.rows.count() == 0 and plan.log.count() == 0
     assert store.read("jobs").count() == 1 and store.read("error_logs").count() == 0
+
+
+def test_single_request(spark, tmp_path):
+    store = _jobs_store(spark, tmp_path)
+    status = G.ingest_request(store, "jobs", json.dumps({"data": [{"id": 2, "job": "A"}, {"id": 3}]}), batch_id=1)
+    assert (status["status"], status["inserted"], status["rejected"]) == ("ok", 1, 1)
+    again = G.ingest_request(store, "jobs", json.dumps({"data": [{"id": 2, "job": "B"}]}), batch_id=2)
+    assert again["status"] == "constraint_failed"
+    assert store.read("jobs").count() == 2 and store.read("error_logs").count() == 2
