@@ -98,17 +98,35 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("data, status, inserted, logged", CASES)
-def test_single_batch_cases(spark, tmp_path, data, status, inserted, logged):
-    store = _jobs_store(spark, tmp_path)
-    plan = G.apply_ingest(store, _batch_df(spark, [("jobs", json.dumps({"data": data}))]))
-    row = plan.statuses.first()
-    assert (row.status, row.inserted, row.rejected) == (status, inserted, logged)
-    assert store.read("jobs").count() == 1 + inserted
-    assert store.read("error_logs").count() == logged
+def _shift(data, offset):
+    """The same records with every integer id moved by ``offset`` (other values kept)."""
+    out = []
+    for rec in data:
+        rec = dict(rec)
+        if isinstance(rec.get("id"), int) and not isinstance(rec["id"], bool) and rec["id"] < 2 ** 31:
+            rec["id"] += offset
+        out.append(rec)
+    return out
+
+
+def test_single_batch_cases_in_one_run(spark, tmp_path):
+    """Each case is its own batch with ids of its own, so the batches do not interact."""
+    step = 100_000
+    store = TableStore(spark, str(tmp_path / "store"))
+    for t in ("departments", "hired_employees", "error_logs"):
+        store.create_empty(t)
+    # Every case starts from a jobs table holding its own id 1.
+    store.append("jobs", spark.createDataFrame([(1 + k * step, "Analyst") for k in range(len(CASES))], "id long, job string"))
+    items = [("jobs", json.dumps({"data": _shift(data, k * step)})) for k, (data, *_) in enumerate(CASES)]
+    plan = G.apply_ingest(store, _batch_df(spark, items))
+    got = {r.batch_id: (r.status, r.inserted, r.rejected) for r in plan.statuses.collect()}
+    for k, (_, status, inserted, logged) in enumerate(CASES):
+        assert got[k + 1] == (status, inserted, logged), CASES[k][1:]
+    assert store.read("jobs").count() == len(CASES) + sum(c[2] for c in CASES)
+    assert store.read("error_logs").count() == sum(c[3] for c in CASES)
 
 
-@pytest.mark.parametrize("table, payload, status", [
+GATE_CASES = [
     ("jobs", '{"rows": []}', "bad_envelope"),
     ("jobs", '{"data": {"id": 2}}', "bad_envelope"),
     ("jobs", '[{"id": 2, "job": "A"}]', "bad_envelope"),
@@ -119,11 +137,14 @@ def test_single_batch_cases(spark, tmp_path, data, status, inserted, logged):
     ("nope", '{"data": [{"id": 2, "job": "A"}]}', "unknown_table"),
     ("Jobs", '{"data": [{"id": 2, "job": "A"}]}', "unknown_table"),
     ("jobs ", '{"data": [{"id": 2, "job": "A"}]}', "unknown_table"),
-])
-def test_gates(spark, tmp_path, table, payload, status):
+]
+
+
+def test_gates(spark, tmp_path):
     store = _jobs_store(spark, tmp_path)
-    plan = G.apply_ingest(store, _batch_df(spark, [(table, payload)]))
-    assert plan.statuses.first().status == status
+    plan = G.apply_ingest(store, _batch_df(spark, [(t, p) for t, p, _ in GATE_CASES]))
+    got = {r.batch_id: r.status for r in plan.statuses.collect()}
+    assert [got[k + 1] for k in range(len(GATE_CASES))] == [g for *_, g in GATE_CASES]
     assert store.read("jobs").count() == 1 and store.read("error_logs").count() == 0
 
 
