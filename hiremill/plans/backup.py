@@ -35,7 +35,7 @@ from hiremill.functions.datetime import backup_datetime_ok, format_hire_datetime
 from hiremill.functions.text import in_int32, over_length
 from hiremill.operators.joins import bounded_broadcast, within_key_range
 from hiremill.session import fresh_folder, materialize
-from hiremill.sources.avro import read_avro, write_avro_replacing
+from hiremill.sources.avro import path_exists, read_avro, write_avro_replacing
 from hiremill.sources.store import TableStore, read_table
 
 STATUS_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),
@@ -187,6 +187,24 @@ def restore_table(store: TableStore, table_name: str, backup: DataFrame, mode: s
     return store.spark.createDataFrame([(table_name, "restored", check.rows)], STATUS_SCHEMA)
 
 
+def restore_tables(store: TableStore, backup_root: str, mode: str = "append",
+                   tables: tuple[str, ...] = tuple(DATA_TABLES)) -> DataFrame:
+    """Restore each table from ``<backup_root>/<table>.avro``; one status row per table.
+
+    Each table is restored all or nothing under ``restore_table``'s checks; a
+    table without a backup gets the status 'missing'.
+    """
+    out = []
+    for name in tables:
+        path = backup_path(backup_root, name)
+        if not path_exists(store.spark, path):
+            out.append((name, "missing", 0))
+            continue
+        status = restore_table(store, name, read_avro(store.spark, path), mode).first()
+        out.append((name, status.status, status.rows))
+    return store.spark.createDataFrame(out, STATUS_SCHEMA)
+
+
 def restore_missing(store: TableStore, table_name: str, backup: DataFrame) -> DataFrame:
     """Append backup rows whose id is no longer stored and whose values are readable.
 
@@ -253,6 +271,16 @@ def run_backup_restore_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return target.read("hired_employees")
 
 
+def run_restore_all_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Back up the three data tables, then restore all of them into empty tables; status per table."""
+    store = _store(spark, folder, "restore-all")
+    backup_tables(store, f"{store.root}/backups")
+    target = TableStore(spark, f"{store.root}/restored")
+    for name in DATA_TABLES:
+        target.create_empty(name)
+    return restore_tables(target, f"{store.root}/backups")
+
+
 def run_restore_table(spark: SparkSession, folder: str) -> DataFrame:
     """Append the backup to the live hires table, refused as a whole on any conflict."""
     store = _store(spark, folder, "restore")

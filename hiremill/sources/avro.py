@@ -29,6 +29,11 @@ def _filesystem(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, target, _ = _filesystem(spark, path)
+    return bool(fs.exists(target))
+
+
 def write_avro_replacing(df: DataFrame, path: str, avro_schema: str | None = None,
                          record_name: str | None = None) -> str:
     """Write ``df`` as Avro at ``path``, replacing an earlier backup only once complete.

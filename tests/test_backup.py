@@ -103,3 +103,19 @@ def test_backup_all_tables(spark, small):
     assert got["hired_employees"][0] == "written"
     compat = {r.table_name: r.status for r in B.run_backup_table_compatible(spark, small).collect()}
     assert compat == {"departments": "written", "jobs": "written", "hired_employees": "refused"}
+
+
+def test_restore_all_tables(spark, small, tmp_path):
+    source = TableStore.over_folder(spark, small, str(tmp_path / "source"))
+    root = str(tmp_path / "backups")
+    B.backup_tables(source, root)
+    target = TableStore(spark, str(tmp_path / "target"))
+    for t in ("departments", "jobs", "hired_employees"):
+        target.create_empty(t)
+    got = {r.table_name: (r.status, r.rows) for r in B.restore_tables(target, root).collect()}
+    for t in ("departments", "jobs", "hired_employees"):
+        assert got[t] == ("restored", source.read(t).count())
+        assert sorted(target.read(t).collect()) == sorted(source.read(t).collect())
+    again = {r.table_name: r.status for r in B.restore_tables(target, root).collect()}
+    assert set(again.values()) == {"refused"}
+    assert {r.status for r in B.restore_tables(target, str(tmp_path / "none")).collect()} == {"missing"}
