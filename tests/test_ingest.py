@@ -221,3 +221,21 @@ def test_single_request(spark, tmp_path):
     again = G.ingest_request(store, "jobs", json.dumps({"data": [{"id": 2, "job": "B"}]}), batch_id=2)
     assert again["status"] == "constraint_failed"
     assert store.read("jobs").count() == 2 and store.read("error_logs").count() == 2
+
+
+@pytest.mark.parametrize("folder_fixture", ["small", "odd"])
+def test_record_scan_matches_python_json(spark, request, folder_fixture):
+    folder = request.getfixturevalue(folder_fixture)
+    want = {}
+    for batch_id, table, payload in {b[0]: b for b in _batches(folder)}.values():
+        gate, _ = bf.gate(table, payload)
+        if gate == "bad_envelope":
+            continue
+        for i, rec in enumerate(bf.parse_payload(payload)["data"]):
+            ident = rec.get("id") if isinstance(rec, dict) else None
+            if bf.kind(ident) != "int" or not -(2 ** 63) <= ident < 2 ** 63:
+                ident = None
+            want[(batch_id, i)] = (table, bf.kind(rec), sorted(rec) if isinstance(rec, dict) else None, ident)
+    got = {(r.batch_id, r.row_index): (r.table_name, r.kind, r.keys, r.id)
+           for r in G.scan_records(spark.read.parquet(f"{folder}/insert_batches.parquet")).collect()}
+    assert got == want
