@@ -41,6 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job")
     run.add_argument("--tables", required=True, help="folder holding <table>.parquet files")
     run.add_argument("--year", type=int, help="report year, for jobs that take one")
+    run.add_argument("--collation", help="sort collation, for jobs that take one (for example UNICODE_CI)")
     run.add_argument("--out", help="write the result here as Parquet instead of showing it")
     run.add_argument("--rows", type=int, default=20)
     run.add_argument("--master", help="Spark master, when not set by spark-submit")
@@ -56,8 +57,11 @@ def main(argv: list[str] | None = None) -> int:
     fn = registry[args.job]
     spark = build_session(args.master)
     kwargs = {}
-    if args.year is not None and "year" in inspect.signature(fn).parameters:
+    params = inspect.signature(fn).parameters
+    if args.year is not None and "year" in params:
         kwargs["year"] = args.year
+    if args.collation and "collation" in params:
+        kwargs["collation"] = args.collation
     result = fn(spark, args.tables, **kwargs)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

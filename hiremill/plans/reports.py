@@ -156,9 +156,11 @@ def _tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, folder, n) for n in names]
 
 
-def run_hires_by_quarter(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
+def run_hires_by_quarter(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR,
+                         collation: str | None = None) -> DataFrame:
     """Hires per department and job name in each quarter of ``year``, ordered by department, job."""
-    return quarterly_report(*_tables(spark, folder, "hired_employees", "departments", "jobs"), year=year)
+    return quarterly_report(*_tables(spark, folder, "hired_employees", "departments", "jobs"), year=year,
+                            collation=collation)
 
 
 def run_hires_by_quarter_all_years(spark: SparkSession, folder: str) -> DataFrame:

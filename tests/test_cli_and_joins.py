@@ -28,3 +28,9 @@ def test_dimension_join_without_broadcast_gives_the_same_rows(spark, small):
     small_side = join_dimension(hires, depts, "department_id", max_rows=10)
     broadcast = join_dimension(hires, depts, "department_id")
     assert sorted(small_side.collect()) == sorted(broadcast.collect())
+
+
+def test_cli_passes_the_collation(spark, small, tmp_path):
+    out = str(tmp_path / "collated")
+    assert main(["run", "hires_by_quarter", "--tables", small, "--collation", "UNICODE_CI", "--out", out]) == 0
+    assert spark.read.parquet(out).count() == R.run_hires_by_quarter(spark, small).count()
