@@ -56,6 +56,22 @@ def table_schema(name: str) -> T.StructType:
     raise ValueError(f"unknown table: {name!r}")
 
 
+def committed_folder(fs, path, jvm) -> bool:
+    """Whether a folder holds a committed Spark write.
+
+    Spark marks a committed job with ``_SUCCESS``; where that marker is turned
+    off, a folder counts as committed when no ``_temporary`` folder of an
+    unfinished job is left and it holds at least one data file.
+    """
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    if fs.exists(jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS")):
+        return True
+    if not fs.exists(hpath) or fs.exists(jvm.org.apache.hadoop.fs.Path(hpath, "_temporary")):
+        return False
+    return any(st.isFile() and not st.getPath().getName().startswith(("_", "."))
+               for st in fs.listStatus(hpath))
+
+
 class TableStore:
     """Named Parquet tables under ``root``; see the module docstring."""
 
@@ -134,8 +150,8 @@ class TableStore:
         """Rebuild the folder lists of ``names`` from what is committed under the root.
 
         Used when a job restarts over an existing store (for example a stream
-        after a stop): every folder whose write committed (it holds
-        ``_SUCCESS``) is part of its table, in the order written; a replace
+        after a stop): every folder whose write committed
+        (``committed_folder``) is part of its table, in the order written; a replace
         drops the base and every earlier folder, and a compaction drops the
         earlier appended folders it merged.
         """
@@ -147,7 +163,7 @@ class TableStore:
             if not fs.exists(folder):
                 continue
             done = sorted(st.getPath().getName() for st in fs.listStatus(folder)
-                          if st.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")))
+                          if st.isDirectory() and committed_folder(fs, st.getPath().toString(), jvm))
             paths = [p for p in self._paths.get(name, []) if not p.startswith(self.root + "/")]
             for sub in done:
                 full = f"{self.root}/{name}/{sub}"

@@ -39,3 +39,21 @@ def test_tables_as_sql_views(spark, tmp_path):
     store.append("jobs", spark.createDataFrame([(5, "Welder")], JOBS))
     store.register_views()
     assert spark.sql("SELECT job FROM jobs WHERE id = 5").first().job == "Welder"
+
+
+def test_committed_folders_without_success_marker(spark, tmp_path):
+    import os
+
+    from hiremill.sources.store import committed_folder
+    path = str(tmp_path / "no-marker")
+    (spark.createDataFrame([(1, "Analyst")], JOBS).write
+     .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path))
+    assert not os.path.exists(f"{path}/_SUCCESS")
+    jvm = spark.sparkContext._jvm
+    fs = jvm.org.apache.hadoop.fs.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    assert committed_folder(fs, path, jvm)
+    unfinished = tmp_path / "unfinished"
+    (unfinished / "_temporary").mkdir(parents=True)
+    (unfinished / "part-0.parquet").write_bytes(b"")
+    assert not committed_folder(fs, str(unfinished), jvm)
+    assert not committed_folder(fs, str(tmp_path / "absent"), jvm)
