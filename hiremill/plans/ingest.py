@@ -17,6 +17,9 @@ One entry point serves all three tables. For a DataFrame of insert batches
    a key), else ``ok``. Only ok batches change a data table; a
    constraint_failed batch logs its invalid and offending records.
 
+``apply_ingest`` takes any number of batches; ``ingest_request`` applies a
+single request the way an insert service receives it, under the same rules.
+
 ``on_violation="quarantine"`` refuses only the offending records instead of the
 whole batch: each valid record is inserted unless it breaks a column rule or
 its id is already stored, inserted by an earlier batch or by an earlier record
