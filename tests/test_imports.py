@@ -147,3 +147,14 @@ def test_crlf_files_keep_inner_carriage_returns(spark, tmp_path):
     path.write_bytes(b"1,Ana\r B,2021-01-01T00:00:00Z,1,2\r\n2,Bo,2021-02-01,3,4\r\n")
     rows = sorted((r.id, r.name, r.job_id, r.int_ok) for r in scan_hire_lines(read_csv_lines(spark, str(path))).collect())
     assert rows == [(1, "Ana\r B", 2, True), (2, "Bo", 4, True)]
+
+
+def test_validated_import_log_ids_follow_the_stored_ones(spark, small, tmp_path):
+    store = TableStore.over_folder(spark, small, str(tmp_path / "store"), tables=("error_logs",))
+    store.create_empty("hired_employees")
+    stored_max = pd.read_parquet(f"{small}/error_logs.parquet", columns=["id"])["id"].max()
+    verdicts = I.load_validated(spark, spark.read.parquet(f"{small}/import_lines.parquet"), store)
+    new = [r.id for r in store.read("error_logs").where("endpoint = '/import/hired_employees'").collect()]
+    assert len(new) == verdicts.where("not valid").count() > 0
+    assert len(set(new)) == len(new) and min(new) > stored_max
+    assert store.read("hired_employees").count() == verdicts.where("valid").count()
