@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremill.llm.batches import expand, flat_text, slices
+from hiremill.session import materialize
 
 GRAM, PLACE_BITS = 32, 28
 NO_KEY = -(1 << 63)
@@ -89,7 +90,7 @@ def stretches(texts: DataFrame, length: int) -> DataFrame:
                  *(pa.array((x - begin).astype(np.int32)) for x in (first, last, place))],
                 ["gram", "digest", "key", "version", "first", "last", "place"])
 
-    return texts.mapInArrow(find, "gram long, digest long, key long, version long, first int, last int, place int")
+    return texts.mapInArrow(find, "gram long, digest long, key long, version int, first int, last int, place int")
 
 
 def agreement(grams: np.ndarray, sides: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -155,12 +156,14 @@ def shared_parts(surroundings: DataFrame, length: int) -> DataFrame:
             yield flush(pa.Table.from_batches(held))
 
     return surroundings.repartition("gram").sortWithinPartitions("gram").mapInArrow(
-        compare, "key long, version long, start long, stop long")
+        compare, "key long, version int, start long, stop long")
 
 
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     """(key, version, spans) of all texts (key, version, text) with repeated strings; spans may overlap."""
     found = stretches(texts, length)
+    again = found.groupBy("gram").count().where("count > 1").select("gram")
+    found = materialize(found.join(again, "gram"), "repeated-grams")  # most grams are unique and end here
     place = F.struct("key", "version", "first", "last", "place")
     kinds = found.groupBy("gram", "digest").agg(F.count("*").alias("n"), F.min(place).alias("one"))
     copies = found.join(kinds.where("n > 1").select("gram", "digest"), ["gram", "digest"]).select(
@@ -184,7 +187,7 @@ def remove_repeated_strings(texts: DataFrame, length: int = 200, key: str = "doc
     columns are left out.
     """
     given = texts.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
-    given = given.select("key", F.xxhash64("text").alias("version"), "text")
+    given = given.select("key", F.hash("text").alias("version"), "text")
     joined = given.join(repeated_spans(given, length), ["key", "version"], "left").select("key", "text", "spans")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
