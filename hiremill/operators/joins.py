@@ -1,10 +1,8 @@
 """Joins of the fact table to its dimensions.
 
-Dimensions (departments, jobs) are small and do not grow with the data, so the
-fact table should join them without a shuffle. A broadcast is only requested
-after a check that the dimension really is small: ``bounded_broadcast`` counts
-at most ``max_rows + 1`` rows and falls back to a plain join, which adaptive
-execution plans as a shuffle join with skew splitting, when the side is larger.
+The dimensions are Parquet tables whose size Spark knows, so it broadcasts them
+while they are small and otherwise plans a shuffle join, whose hot keys adaptive
+execution splits.
 """
 
 from __future__ import annotations
@@ -12,24 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension that is broadcast: 200,000 rows of an id and a name of at
-# most 100 characters stay well under the default 64 MiB broadcast ceiling.
-DIMENSION_BROADCAST_ROWS = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged."""
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
-
 
 def join_dimension(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str = "id",
-                   how: str = "inner", max_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
+                   how: str = "inner") -> DataFrame:
     """Equi-join ``fact.fact_key = dim.dim_key``; the dimension's key column is dropped.
 
     Inner joins drop facts whose key is NULL or unknown, as the reports require.
     """
-    d = bounded_broadcast(dim.withColumnRenamed(dim_key, f"__{fact_key}"), max_rows)
+    d = dim.withColumnRenamed(dim_key, f"__{fact_key}")
     joined = fact.join(d, fact[fact_key] == d[f"__{fact_key}"], how)
     return joined.drop(f"__{fact_key}")
 

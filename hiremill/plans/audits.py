@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from hiremill.contracts import HIRED_EMPLOYEES
 from hiremill.functions.datetime import format_hire_datetime
 from hiremill.functions.text import missing_fields_message, name_normal_form
-from hiremill.operators.joins import bounded_broadcast
 from hiremill.sources.store import read_table
 
 # The fields every hire must carry, in message order.
@@ -28,8 +27,8 @@ TYPE_PART = r"(?s)^Invalid type for column (.*): Expected (.*), got (.*)$"
 
 def orphan_hires(hires: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
     """id, department_issue, job_issue for hires whose department or job is NULL or unknown."""
-    d = bounded_broadcast(departments.select(F.col("id").alias("__d"), F.lit(True).alias("__dm")))
-    j = bounded_broadcast(jobs.select(F.col("id").alias("__j"), F.lit(True).alias("__jm")))
+    d = departments.select(F.col("id").alias("__d"), F.lit(True).alias("__dm"))
+    j = jobs.select(F.col("id").alias("__j"), F.lit(True).alias("__jm"))
     h = hires.select("id", "department_id", "job_id")
     x = (h.join(d, h["department_id"] == d["__d"], "left")
          .join(j, h["job_id"] == j["__j"], "left"))

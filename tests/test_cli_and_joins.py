@@ -2,7 +2,7 @@ import contextlib
 import io
 
 from hiremill.__main__ import jobs, main
-from hiremill.operators.joins import bounded_broadcast, join_dimension
+from hiremill.operators.joins import join_dimension
 from hiremill.plans import reports as R
 
 
@@ -24,10 +24,8 @@ def test_cli_runs_a_job_and_writes_its_result(spark, small, tmp_path):
 def test_dimension_join_without_broadcast_gives_the_same_rows(spark, small):
     hires = spark.read.parquet(f"{small}/hired_employees.parquet").select("id", "department_id")
     depts = spark.read.parquet(f"{small}/departments.parquet").select("id", "department")
-    assert bounded_broadcast(depts, max_rows=10) is depts
-    small_side = join_dimension(hires, depts, "department_id", max_rows=10)
-    broadcast = join_dimension(hires, depts, "department_id")
-    assert sorted(small_side.collect()) == sorted(broadcast.collect())
+    shuffled = join_dimension(hires, depts.hint("merge"), "department_id")
+    assert sorted(shuffled.collect()) == sorted(join_dimension(hires, depts, "department_id").collect())
 
 
 def test_cli_passes_the_collation(spark, small, tmp_path):
