@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 # blank, then HH:MM:SS with up to six fractional digits and an optional 'Z' or
 # signed HH:MM offset (which is dropped).
 HIRE_TIME_PATTERN = (r"^(\d{4}-\d{2}-\d{2})"
-                     r"(?:[T ](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(?:Z|[+-]\d{2}:\d{2})?)?$")
+                     r"(?:[T ](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(?:Z|[+-]\d{2}:\d{2})?)?\z")
 
 # Hire time text in the backup record layout: 'YYYY-MM-DD HH:MM:SS', optionally
 # with exactly six fractional digits; 'NaT' stands for a missing time.
-BACKUP_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{6})?$"
+BACKUP_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{6})?\z"
 BACKUP_NO_TIME = "NaT"
 
 

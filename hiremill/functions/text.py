@@ -12,7 +12,8 @@ NULL_TOKENS = ["", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None"]
 
 # An integer field: optional blanks around an optional sign, digits, and an
 # optional all-zero fraction ('12', ' 12', '12.0'). Group 1 is the integral part.
-INTEGRAL_PATTERN = r"^[ \t]*([+-]?[0-9]+)(?:\.0*)?[ \t]*$"
+# ``\z`` is the end of the text; ``$`` would also match before a last line end.
+INTEGRAL_PATTERN = r"^[ \t]*([+-]?[0-9]+)(?:\.0*)?[ \t]*\z"
 
 
 def _col(c: Column | str) -> Column:
