@@ -4,8 +4,8 @@ A batch is one row ``(batch_id, table_name, received_at, payload)`` whose
 payload is JSON text ``{"data": [record, ...]}``. Repeated deliveries of a
 batch are identical rows, so batches are made distinct on ``batch_id`` first.
 
-The payload is parsed once into a ``VARIANT`` column. Invalid JSON and objects
-with a repeated key parse to NULL. The gates, in order:
+The payload is parsed into a ``VARIANT`` column. Invalid JSON, text after the document and
+objects with a repeated key parse to NULL. The gates, in order:
 
 * ``bad_envelope``: no payload, unparsable JSON, a repeated key, or no
   top-level ``data`` list;
@@ -18,7 +18,7 @@ All of this is per-row work; only the distinct step shuffles (on batch_id).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hiremill.contracts import DATA_TABLES, MAX_BATCH, MIN_BATCH
@@ -26,13 +26,31 @@ from hiremill.functions.json import as_object, int_value, json_kind
 
 
 def distinct_batches(batches: DataFrame) -> DataFrame:
-    """One row per batch_id; repeated deliveries are identical copies."""
-    return batches.dropDuplicates(["batch_id"])
+    """One row per batch_id; repeated deliveries are identical copies.
+
+    The batches are dealt out by id before copies are dropped, so one shuffle also spreads
+    the parsing that follows over all cores.
+    """
+    return batches.repartition("batch_id").dropDuplicates(["batch_id"])
+
+
+def whole_document(payload: Column) -> Column:
+    """``payload`` as a variant; NULL unless it is one JSON document and nothing else.
+
+    The parser stops after the first value it reads. So the text is read as an element
+    of a list and as a member of an object, with a value after it: only a single document
+    leaves both intact.
+    """
+    in_list = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(",0]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"p":'), payload, F.lit(',"q":0}')))
+    alone = ((F.size(F.try_variant_get(in_list, "$", "array<variant>")) == 2)
+             & F.try_variant_get(in_object, "$.q", "int").isNotNull())
+    return F.when(alone, F.try_variant_get(in_list, "$[0]", "variant"))
 
 
 def gate_batches(batches: DataFrame) -> DataFrame:
     """Add ``data`` (array<variant>), ``received`` and ``gate`` to distinct batches."""
-    doc = F.try_parse_json("payload")
+    doc = whole_document(F.col("payload"))
     data = F.try_variant_get(doc, "$.data", "array<variant>")
     df = batches.select("batch_id", "table_name", "received_at", data.alias("data"))
     received = F.size("data")
