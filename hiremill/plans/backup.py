@@ -33,9 +33,9 @@ from pyspark.sql import types as T
 from hiremill.contracts import DATA_TABLES, HIRED_EMPLOYEES, TableContract, contract
 from hiremill.functions.datetime import backup_datetime_ok, format_hire_datetime, parse_backup_datetime
 from hiremill.functions.text import in_int32, over_length
-from hiremill.operators.joins import bounded_broadcast, within_key_range
+from hiremill.operators.joins import within_key_range
 from hiremill.session import fresh_folder, materialize
-from hiremill.sources.avro import path_exists, read_avro, write_avro_replacing
+from hiremill.sources.avro import current_backup, read_avro, write_avro_replacing
 from hiremill.sources.store import TableStore, read_table
 
 STATUS_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),
@@ -149,8 +149,7 @@ def check_restore(backup: DataFrame, table_name: str, live: DataFrame | None) ->
 
     Row problems are counted in one pass. Repeated and already stored ids only
     need to exist, so those checks stop at the first hit; the stored-id probe
-    streams the live table past a broadcast of the backup's ids when they are
-    provably small, and shuffles both sides otherwise.
+    reads the live table only in the range of the backup's ids.
     """
     c = contract(table_name)
     totals = backup.agg(F.count(F.lit(1)), F.count_if(_row_problems(backup, c))).first()
@@ -160,7 +159,7 @@ def check_restore(backup: DataFrame, table_name: str, live: DataFrame | None) ->
     if live is not None:
         backup_ids = backup.select(F.col("id").cast("long").alias("id"))
         live_ids = within_key_range(live.select(F.col("id").cast("long").alias("id")), backup_ids)
-        stored = live_ids.join(bounded_broadcast(backup_ids.distinct()), "id", "left_semi").limit(1).count()
+        stored = live_ids.join(backup_ids.distinct(), "id", "left_semi").limit(1).count()
     return RestoreCheck(totals[0], totals[1], repeated, stored)
 
 
@@ -196,8 +195,8 @@ def restore_tables(store: TableStore, backup_root: str, mode: str = "append",
     """
     out = []
     for name in tables:
-        path = backup_path(backup_root, name)
-        if not path_exists(store.spark, path):
+        path = current_backup(store.spark, backup_path(backup_root, name))
+        if path is None:
             out.append((name, "missing", 0))
             continue
         status = restore_table(store, name, read_avro(store.spark, path), mode).first()

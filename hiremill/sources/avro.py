@@ -5,12 +5,14 @@ not the short name ``avro`` is registered on the cluster.
 
 A backup replaces the previous one only when complete: the new backup is
 written to a staging folder beside the target, and only after that write has
-committed is the old backup moved aside (to ``<table>.avro.previous-<id>``, it
-is kept, not deleted) and the staged one renamed into place.
+committed is the old backup moved aside (to ``<table>.avro.previous-<time>-<id>``, it
+is kept, not deleted) and the staged one renamed into place. If that fails, the old one
+moves back; if the job died in between, ``current_backup`` still finds it.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,9 +31,18 @@ def _filesystem(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, target, _ = _filesystem(spark, path)
-    return bool(fs.exists(target))
+def current_backup(spark: SparkSession, path: str) -> str | None:
+    """Where the backup of ``path`` lies: there, or the last one moved aside; None if there is none."""
+    fs, target, jvm = _filesystem(spark, path)
+    if fs.exists(target):
+        return path
+    aside = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path}.previous-*")) or []
+    return max((status.getPath().toString() for status in aside), default=None)
+
+
+def move(fs, source, target) -> bool:
+    """Rename a folder; False if the file system refuses."""
+    return bool(fs.rename(source, target))
 
 
 def write_avro_replacing(df: DataFrame, path: str, avro_schema: str | None = None,
@@ -51,10 +62,12 @@ def write_avro_replacing(df: DataFrame, path: str, avro_schema: str | None = Non
         writer = writer.option("recordName", record_name)
     writer.save(staged)
     fs, target, jvm = _filesystem(spark, path)
-    if fs.exists(target):
-        retired = jvm.org.apache.hadoop.fs.Path(f"{path}.previous-{uuid.uuid4().hex[:12]}")
-        if not fs.rename(target, retired):
-            raise OSError(f"could not move the previous backup {path} aside")
-    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staged), target):
+    retired = jvm.org.apache.hadoop.fs.Path(f"{path}.previous-{time.time_ns():020d}-{uuid.uuid4().hex[:12]}")
+    had_backup = fs.exists(target)
+    if had_backup and not move(fs, target, retired):
+        raise OSError(f"could not move the previous backup {path} aside")
+    if not move(fs, jvm.org.apache.hadoop.fs.Path(staged), target):
+        if had_backup:
+            fs.rename(retired, target)
         raise OSError(f"could not move the new backup into {path}")
     return path

@@ -58,6 +58,31 @@ def test_backup_replaces_previous_only_when_complete(spark, tmp_path):
     assert any(n.startswith("hired_employees.avro.previous-") for n in os.listdir(root))
 
 
+def test_a_failed_swap_keeps_the_previous_backup(spark, tmp_path, monkeypatch):
+    from hiremill.sources import avro
+    store, root = _store(spark, tmp_path), str(tmp_path / "bk")
+    path = B.backup_table(store.read("hired_employees"), "hired_employees", root)
+    move, moves = avro.move, []
+
+    def second_fails(fs, source, target):
+        moves.append(target)
+        return len(moves) != 2 and move(fs, source, target)
+    monkeypatch.setattr(avro, "move", second_fails)
+    store.append("hired_employees", spark.createDataFrame([(9, "New", None, 1, 1)], HIRE_SCHEMA))
+    with pytest.raises(OSError):
+        B.backup_table(store.read("hired_employees"), "hired_employees", root)
+    assert len(moves) == 2 and read_avro(spark, path).count() == 4
+
+
+def test_restore_finds_a_backup_that_a_crash_left_aside(spark, tmp_path):
+    store, root = _store(spark, tmp_path), str(tmp_path / "bk")
+    path = B.backup_table(store.read("hired_employees"), "hired_employees", root)
+    os.rename(path, f"{path}.previous-00000000000000000001-a")
+    target = TableStore(spark, str(tmp_path / "target"))
+    got = B.restore_tables(target, root, tables=("hired_employees", "jobs")).collect()
+    assert [(r.status, r.rows) for r in got] == [("restored", 4), ("missing", 0)]
+
+
 def test_refusals(spark, tmp_path):
     store = _store(spark, tmp_path)
     with pytest.raises(B.Refused):
