@@ -25,7 +25,7 @@ lines, never by sorting a key's lines in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,7 +33,6 @@ from hiremill.contracts import CSV_FILES, HIRED_EMPLOYEES
 from hiremill.functions.text import missing_fields_message, over_length
 from hiremill.operators.aggregates import first_per_key
 from hiremill.operators.joins import within_key_range
-from hiremill.operators.partitioning import spread
 from hiremill.session import fresh_folder, materialize
 from hiremill.sources.csv_lines import scan_dimension_lines, scan_hire_lines
 from hiremill.sources.store import TableStore, read_table
@@ -57,7 +56,7 @@ def hire_line_reasons(lines: DataFrame) -> DataFrame:
     bad_datetime, then repeated_id (an id already on an earlier line that
     passed the other rules).
     """
-    parsed = scan_hire_lines(spread(lines_of(lines, HIRES_FILE)), keep_text=True)
+    parsed = scan_hire_lines(lines_of(lines, HIRES_FILE), keep_text=True)
     bad_fk = ((F.col("department_id_text").isNotNull() & F.col("department_id").isNull())
               | (F.col("job_id_text").isNotNull() & F.col("job_id").isNull()))
     reason = (F.when(F.col("too_many_fields"), F.lit("too_many_fields"))
@@ -99,7 +98,7 @@ def dimension_line_reasons(lines: DataFrame) -> DataFrame:
     NULL reason: the line is accepted.
     """
     dims = lines.where(F.col("file_name").isin(*[f for f in CSV_FILES if f != HIRES_FILE]))
-    parsed = scan_dimension_lines(spread(dims))
+    parsed = scan_dimension_lines(dims)
     reason = (F.when(F.col("field_count") > 2, F.lit("too_many_fields"))
               .when(F.col("id").isNull(), F.lit("bad_id"))
               .when(F.col("name").isNull(), F.lit("missing_name"))
@@ -118,34 +117,26 @@ def validate_hires(accepted: DataFrame) -> DataFrame:
     return accepted.select("line_no", "id", msg.isNull().alias("valid"), msg.alias("error_message"))
 
 
-def _dimension_violations(parsed: DataFrame) -> DataFrame:
-    bad = ((F.col("field_count") > 2) | F.col("id").isNull() | F.col("name").isNull() | over_length("name"))
-    return parsed.withColumn("bad", bad)
-
-
-def _file_rows(lines: DataFrame, file_name: str) -> tuple[DataFrame, DataFrame]:
-    """(checked lines with a ``bad`` flag, rows to write in the table's layout)."""
+def _file_rows(lines: DataFrame, file_name: str) -> DataFrame:
+    """The non-blank lines of a file in its table's layout, with a ``bad`` flag for lines that break a rule alone."""
     contract = CSV_FILES[file_name]
     if file_name == HIRES_FILE:
-        parsed = scan_hire_lines(spread(lines_of(lines, file_name)), keep_text=True)
+        parsed = scan_hire_lines(lines_of(lines, file_name), keep_text=True)
         bad = (F.col("too_many_fields") | F.col("id").isNull() | ~F.col("int_ok") | over_length("name")
                | (F.col("datetime_text").isNotNull() & F.col("datetime").isNull()))
-        checked = materialize(parsed.withColumn("bad", bad), "import-file")
-        rows = checked.select("id", "name", "datetime", "department_id", "job_id")
-    else:
-        parsed = scan_dimension_lines(spread(lines_of(lines, file_name)))
-        checked = materialize(_dimension_violations(parsed), "import-file")
-        rows = checked.select("id", F.col("name").alias(contract.text_column))
-    flagged = first_per_key(checked.select("line_no", "id", "bad"), ["id"], "line_no")
-    checked = flagged.withColumn("bad", F.col("bad") | ~F.col("is_first"))
-    return checked, rows
+        return parsed.select("id", "name", "datetime", "department_id", "job_id", bad.alias("bad"))
+    parsed = scan_dimension_lines(lines_of(lines, file_name))
+    bad = (F.col("field_count") > 2) | F.col("id").isNull() | F.col("name").isNull() | over_length("name")
+    return parsed.select("id", F.col("name").alias(contract.text_column), bad.alias("bad"))
 
 
 def import_files(spark: SparkSession, lines: DataFrame, store: TableStore, append: bool = False) -> DataFrame:
     """Load the historic files in order; one status row per file.
 
     status is 'loaded', 'refused' or 'skipped'; lines counts non-blank lines
-    (0 when skipped); rows_loaded counts rows written.
+    (0 when skipped); rows_loaded counts rows written. A file's rows are staged while
+    its lines are counted and checked, and the table takes over the staged folder once
+    the file is accepted. With ``append``, ids that are already stored refuse it too.
     """
     statuses = []
     stopped = False
@@ -153,20 +144,23 @@ def import_files(spark: SparkSession, lines: DataFrame, store: TableStore, appen
         if stopped:
             statuses.append((file_name, "skipped", 0, 0))
             continue
-        checked, rows = _file_rows(lines, file_name)
-        if append:
-            stored = within_key_range(store.read(contract.name).select("id"), checked).select(
-                F.col("id").alias("__stored"))
-            hits = checked.join(stored, checked["id"] == stored["__stored"], "left_semi").select("line_no")
-            checked = (checked.join(hits.withColumn("__hit", F.lit(True)), "line_no", "left")
-                       .withColumn("bad", F.col("bad") | F.col("__hit").isNotNull()))
-        totals = checked.agg(F.count(F.lit(1)).alias("lines"), F.count_if("bad").alias("bad")).first()
-        if totals["bad"] > 0:
-            statuses.append((file_name, "refused", totals["lines"], 0))
-            stopped = True
+        seen = Observation()
+        rows = _file_rows(lines, file_name).observe(
+            seen, F.count(F.lit(1)).alias("lines"), F.count_if(F.coalesce("bad", F.lit(False))).alias("bad"))
+        staged = store.stage(contract.name, rows)
+        n_lines, refused = seen.get["lines"], seen.get["bad"] > 0
+        ids = spark.read.parquet(staged).select("id")
+        if not refused:
+            refused = bool(ids.groupBy("id").count().where("count > 1").limit(1).count())
+        if append and not refused:
+            stored = within_key_range(store.read(contract.name).select("id"), ids)
+            refused = bool(stored.join(ids, "id", "left_semi").limit(1).count())
+        stopped = refused
+        if refused:
+            statuses.append((file_name, "refused", n_lines, 0))
             continue
-        store.append(contract.name, rows)
-        statuses.append((file_name, "loaded", totals["lines"], totals["lines"]))
+        store.adopt(contract.name, staged)
+        statuses.append((file_name, "loaded", n_lines, n_lines))
     return spark.createDataFrame(statuses, IMPORT_STATUS_SCHEMA)
 
 
@@ -215,19 +209,19 @@ def load_validated(spark: SparkSession, lines: DataFrame, store: TableStore) ->
 
 def run_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The historic hires lines parsed into positional columns, without validation."""
-    return scan_hire_lines(spread(lines_of(read_table(spark, folder, "import_lines"), HIRES_FILE)))
+    return scan_hire_lines(lines_of(read_table(spark, folder, "import_lines"), HIRES_FILE))
 
 
 def run_csv_dimension_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The historic department and job lines parsed into (id, name)."""
     lines = read_table(spark, folder, "import_lines")
     dims = lines.where(F.col("file_name").isin("departments.csv", "jobs.csv"))
-    return scan_dimension_lines(spread(dims)).drop("id_text")
+    return scan_dimension_lines(dims).drop("id_text")
 
 
 def run_parse_hire_datetime(spark: SparkSession, folder: str) -> DataFrame:
     """The hire time text of each historic line, parsed, with an ok flag."""
-    parsed = scan_hire_lines(spread(lines_of(read_table(spark, folder, "import_lines"), HIRES_FILE)),
+    parsed = scan_hire_lines(lines_of(read_table(spark, folder, "import_lines"), HIRES_FILE),
                              keep_text=True)
     return (parsed.where(F.col("datetime_text").isNotNull())
             .select("line_no", F.col("datetime_text").alias("text"), F.col("datetime").alias("parsed"),

@@ -122,6 +122,21 @@ class TableStore:
         self._paths.setdefault(name, []).append(path)
         return path
 
+    def stage(self, name: str, df: DataFrame) -> str:
+        """Write rows that are not part of the table yet; returns their folder for ``adopt``."""
+        return self._write(name, df, "staged")
+
+    def adopt(self, name: str, staged: str) -> str:
+        """Make a staged folder part of the table, as if its rows had just been appended."""
+        jvm = self.spark.sparkContext._jvm
+        source = jvm.org.apache.hadoop.fs.Path(staged)
+        path = f"{self.root}/{name}/{time.time_ns():020d}-append-{uuid.uuid4().hex[:8]}"
+        fs = source.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.rename(source, jvm.org.apache.hadoop.fs.Path(path)):
+            raise OSError(f"could not move {staged} into table {name}")
+        self._paths.setdefault(name, []).append(path)
+        return path
+
     def replace(self, name: str, df: DataFrame) -> str:
         """Stage ``df`` as the table's new content, then swap it in."""
         path = self._write(name, df, "replace")
@@ -182,22 +197,6 @@ class TableStore:
         """Start ``name`` as an empty table (a fresh load target)."""
         self._paths[name] = []
 
-    def create_catalog_tables(self, database: str | None = None) -> list[str]:
-        """Declare the store's data tables and reject log in Spark's catalog.
-
-        Each table is created (if absent) from its contract's DDL with its
-        location under the store root, so SQL users can ``INSERT`` into and
-        query them by name. Returns the qualified table names.
-        """
-        names = []
-        for name in (*DATA_TABLES, ERROR_LOGS.name):
-            qualified = f"{database}.{name}" if database else name
-            cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in table_schema(name).fields)
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({cols}) USING parquet "
-                           f"LOCATION '{self.root}/catalog/{name}'")
-            names.append(qualified)
-        return names
-
     def register_views(self) -> None:
         """Expose every table as a temporary view for SQL users."""
         for name in self._paths:

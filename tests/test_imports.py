@@ -130,14 +130,26 @@ def test_csv_file_read_from_storage(spark, tmp_path):
     assert {r.file_name for r in lines.collect()} == {"departments.csv"}
 
 
-def test_catalog_tables_from_contracts(spark, tmp_path):
+def test_a_line_end_is_not_part_of_a_number_or_time(spark):
+    # Made-up fields that end in a stray line end.
+    from hiremill.functions.datetime import backup_datetime_ok, parse_hire_datetime
+    from hiremill.functions.text import parse_int_field
+    texts = [f"{value}{end}" for value in ("12", "12.0", "2021-07-27", "2021-07-27T10:00:00Z", "2021-07-27 10:00:00")
+             for end in ("", "\r", "\n", "\r\n")]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(
+        "t", parse_int_field("t").alias("n"), parse_hire_datetime("t").alias("time"), backup_datetime_ok("t").alias("ok"))
+    for r in rows.collect():
+        assert (r.n, r.time) == (bf.parse_int(r.t)[0], bf.parse_iso(r.t)), r.t
+        assert r.ok == (r.t == "2021-07-27 10:00:00")
+
+
+def test_refused_file_leaves_nothing_in_the_table(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "store"))
-    names = store.create_catalog_tables()
-    assert names == ["departments", "jobs", "hired_employees", "error_logs"]
-    spark.sql("INSERT INTO jobs VALUES (1, 'Analyst')")
-    assert [tuple(r) for r in spark.table("jobs").collect()] == [(1, "Analyst")]
-    for n in names:
-        spark.sql(f"DROP TABLE {n}")
+    lines = [("departments.csv", 1, "1,Sales"), ("departments.csv", 2, "1,Legal")]
+    got = I.import_files(spark, spark.createDataFrame(lines, "file_name string, line_no long, line string"), store)
+    assert [r.status for r in got.collect()] == ["refused", "skipped", "skipped"]
+    assert store.read("departments").count() == 0
+    assert TableStore(spark, store.root).recover(("departments",)).read("departments").count() == 0
 
 
 def test_crlf_files_keep_inner_carriage_returns(spark, tmp_path):
