@@ -41,9 +41,8 @@ from pyspark.sql import functions as F
 
 from hiremill.contracts import DATA_TABLES, MAX_BATCH
 from hiremill.operators.aggregates import first_per_key
-from hiremill.operators.joins import bounded_broadcast, in_key_range
+from hiremill.operators.joins import in_key_range
 from hiremill.operators.keys import resolve_batch_order
-from hiremill.operators.partitioning import spread
 from hiremill.operators.validation import validate_records
 from hiremill.session import fresh_folder, materialize
 from hiremill.sources.json_batches import describe_records, distinct_batches, explode_records, gate_batches
@@ -85,9 +84,7 @@ def validated_records(batches: DataFrame, stage: bool = False) -> tuple[DataFram
     gated = gate_batches(distinct_batches(batches))
     if stage:
         gated = materialize(gated, "ingest-gates")
-    # Each batch explodes into up to 1000 records; spread the batches first so
-    # that few, large batches still validate on every core.
-    records = validate_records(explode_records(spread(gated.where(F.col("gate") == "passed"))))
+    records = validate_records(explode_records(gated.where(F.col("gate") == "passed")))
     if stage:
         records = materialize(records, "ingest-records")
     return gated.drop("data"), records
@@ -98,8 +95,8 @@ def _mark_stored(clean: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
 
     Only the distinct ids being inserted are looked up, and each stored table
     is read only within the range of ids sent to it (pushed to the Parquet
-    reader). When the ids provably fit a broadcast, the stored rows stream past
-    them with no shuffle; otherwise both sides shuffle on (table, id).
+    reader). The ids are a written table, so Spark knows whether they are small enough
+    to broadcast.
     """
     wanted = materialize(clean.select("table_name", "id").distinct(), "ingest-wanted-ids")
     # One small aggregation gives every table's id range (at most one row per table).
@@ -111,7 +108,7 @@ def _mark_stored(clean: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
         ids = in_key_range(tables[name].select(F.col("id").cast("long").alias("id")), lo, hi)
         parts.append(ids.select(F.lit(name).alias("table_name"), "id"))
     stored = reduce(DataFrame.unionByName, parts)
-    hits = (stored.join(bounded_broadcast(wanted), ["table_name", "id"], "left_semi")
+    hits = (stored.join(wanted, ["table_name", "id"], "left_semi")
             .distinct().withColumn("stored", F.lit(True)))
     return clean.join(hits, ["table_name", "id"], "left").withColumn("stored", F.coalesce("stored", F.lit(False)))
 
@@ -161,6 +158,8 @@ def plan_ingest(batches: DataFrame, tables: dict[str, DataFrame], on_violation:
                            ["batch_id", "row_index"], "left")
               .withColumn("offending", F.col("valid") & (F.col("constraint").isNotNull()
                                                          | F.col("key_reason").isNotNull())))
+    # Statuses, rows and log all read these verdicts.
+    checked = materialize(checked, "ingest-checked")
     counts = checked.groupBy("batch_id").agg(
         F.count_if("valid").alias("valid"),
         F.count_if(~F.col("valid")).alias("invalid"),
@@ -228,13 +227,14 @@ def apply_ingest(store: TableStore, batches: DataFrame, on_violation: str = "ref
     # The appended log folder is itself the written record of the entries.
     logged = store.append("error_logs", log_entries(plan.log, store.read("error_logs"), batches))
     entries = store.spark.read.parquet(logged)
-    rows = materialize(plan.rows, "ingest-rows")
+    filled = {r[0] for r in plan.statuses.where("inserted > 0").select("table_name").distinct().collect()}
     for name, contract in DATA_TABLES.items():
-        part = rows.where(F.col("table_name") == name)
+        if name not in filled:
+            continue
+        part = plan.rows.where(F.col("table_name") == name)
         store.append(name, part.select(F.col("id"), F.col("name").alias(contract.text_column),
                                        *[c for c in ("datetime", "department_id", "job_id")
                                          if c in contract.names]))
-    plan.rows = rows
     plan.log = entries
     return plan
 

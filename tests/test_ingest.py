@@ -29,10 +29,10 @@ def _status_dict(df):
 
 
 @pytest.mark.parametrize("folder_fixture", ["small", "odd"])
-def test_ingest_matches_sequential_model(spark, request, folder_fixture):
+def test_ingest_matches_sequential_model(spark, request, tmp_path, folder_fixture):
     folder = request.getfixturevalue(folder_fixture)
     statuses, rows, log, keys = _expected(folder)
-    store = TableStore.over_folder(spark, folder, f"{spark.conf.get('spark.checkpoint.dir')}/t-{folder_fixture}")
+    store = TableStore.over_folder(spark, folder, str(tmp_path / "store"))
     plan = G.apply_ingest(store, spark.read.parquet(f"{folder}/insert_batches.parquet"))
     assert _status_dict(plan.statuses) == statuses
     got_rows = {(r.table_name, r.id): (r.batch_id, r.row_index, r.name, r.datetime, r.department_id, r.job_id)
@@ -52,10 +52,10 @@ def test_ingest_matches_sequential_model(spark, request, folder_fixture):
 
 
 @pytest.mark.parametrize("folder_fixture", ["small", "odd"])
-def test_quarantine_ingest_matches_sequential_model(spark, request, folder_fixture):
+def test_quarantine_ingest_matches_sequential_model(spark, request, tmp_path, folder_fixture):
     folder = request.getfixturevalue(folder_fixture)
     statuses, rows, log, _ = _expected(folder, quarantine=True)
-    store = TableStore.over_folder(spark, folder, f"{spark.conf.get('spark.checkpoint.dir')}/q-{folder_fixture}")
+    store = TableStore.over_folder(spark, folder, str(tmp_path / "store"))
     plan = G.apply_ingest(store, spark.read.parquet(f"{folder}/insert_batches.parquet"), on_violation="quarantine")
     assert _status_dict(plan.statuses) == statuses
     assert {(r.table_name, r.id) for r in plan.rows.collect()} == set(rows)
@@ -148,6 +148,17 @@ def test_gates(spark, tmp_path):
     assert store.read("jobs").count() == 1 and store.read("error_logs").count() == 0
 
 
+def test_text_around_a_document_is_a_bad_envelope(spark):
+    # Made-up payloads: one proper document each, and the same with something before or after it.
+    good = '{"data": [{"id": 1, "job": "A"}]}'
+    payloads = [good, f" {good} \n", f"{good} junk", f"{good}{good}", f"{good},{good}", f"{good},0]", f'{good},"q":1', f"{good}]",
+                f"{good}}}", f"x{good}", "", None, good[:-1]]
+    table = spark.createDataFrame([(i, "jobs", None, p) for i, p in enumerate(payloads)],
+                                  "batch_id long, table_name string, received_at timestamp_ntz, payload string")
+    gates = {r.batch_id: r.gate for r in G.gate_check(table).collect()}
+    assert gates == {i: "passed" if i < 2 else "bad_envelope" for i in range(len(payloads))}
+
+
 def test_batch_order_chain(spark, tmp_path):
     """B2 clashes with accepted B1; B3 clashes only with refused B2, so it is accepted."""
     store = _jobs_store(spark, tmp_path)
@@ -188,8 +199,12 @@ def test_unicode_escapes_decoded(spark, tmp_path):
 def test_load_summary_totals(spark, small):
     statuses = G.run_ingest_batches(spark, small)
     summary = G.load_summary(statuses)
-    total = summary.agg(F.sum("batches")).first()[0]
-    assert total == statuses.count()
+    totals = {}
+    for r in statuses.collect():
+        held = totals.setdefault((r.table_name, r.status), [0, 0, 0, 0])
+        for i, n in enumerate((1, r.received or 0, r.inserted, r.rejected)):
+            held[i] += n
+    assert {(r.table_name, r.status): [r.batches, r.received or 0, r.inserted, r.rejected] for r in summary.collect()} == totals
 
 
 def test_timeline_matches_sequential_model(spark, small):
