@@ -10,7 +10,7 @@ Two reports answer the stakeholders' questions for one calendar year:
 
 The plans are the ones Catalyst should run at any scale: the year is a range
 on the hire time that reaches the Parquet scan as pushed filters, dimensions
-are broadcast after a size check, counts aggregate partially before the
+are small enough to be broadcast, counts aggregate partially before the
 shuffle, and the mean is a scalar subquery rather than a join. The helpers
 that take ``(spark, folder)`` read ``<folder>/<table>.parquet``.
 """
@@ -74,6 +74,18 @@ def quarterly_report(hires: DataFrame, departments: DataFrame, jobs: DataFrame,
     return report.orderBy("department", "job")
 
 
+def quarterly_report_collated(hires: DataFrame, departments: DataFrame, jobs: DataFrame, year: int = DEFAULT_YEAR,
+                              collation: str = "UNICODE_CI") -> DataFrame:
+    """position, department, job, q1..q4: the quarterly report numbered in the order of a collation.
+
+    Names that the collation holds equal follow each other by code point, departments
+    before jobs. The numbering sees one row per pair of names, not the hires.
+    """
+    report = quarterly_report(hires, departments, jobs, year, ordered=False)
+    order = Window.orderBy(F.collate("department", collation), "department", F.collate("job", collation), "job")
+    return report.select(F.row_number().over(order).cast("long").alias("position"), *report.columns).orderBy("position")
+
+
 def quarterly_report_all_years(hires: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
     """year, department, job, q1..q4 for every year present; one year's rows equal its report."""
     dated = (hires.where(F.col("datetime").isNotNull())
@@ -163,6 +175,12 @@ def run_hires_by_quarter(spark: SparkSession, folder: str, year: int = DEFAULT_Y
                             collation=collation)
 
 
+def run_hires_by_quarter_collated(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR,
+                                  collation: str = "UNICODE_CI") -> DataFrame:
+    """The quarterly report in the alphabetical order readers expect, with each row's position."""
+    return quarterly_report_collated(*_tables(spark, folder, "hired_employees", "departments", "jobs"), year, collation)
+
+
 def run_hires_by_quarter_all_years(spark: SparkSession, folder: str) -> DataFrame:
     """The quarterly report for every year present, one row per year, department and job."""
     return quarterly_report_all_years(*_tables(spark, folder, "hired_employees", "departments", "jobs"))
@@ -237,75 +255,9 @@ def run_bootstrap_interval(spark: SparkSession, folder: str, year: int = DEFAULT
 
 
 # --- the same results stated in SQL ---------------------------------------
-# The same reports stated in plain SQL over tables named as stored, with the
+# Building blocks stated in plain SQL over tables named as stored, with the
 # year as ``{year}``. Tests run them on a second engine and compare rows.
 
-HIRES_BY_QUARTER_SQL = """
-SELECT d.department, j.job,
-       CAST(count_if(quarter(h.datetime) = 1) AS BIGINT) AS q1,
-       CAST(count_if(quarter(h.datetime) = 2) AS BIGINT) AS q2,
-       CAST(count_if(quarter(h.datetime) = 3) AS BIGINT) AS q3,
-       CAST(count_if(quarter(h.datetime) = 4) AS BIGINT) AS q4
-FROM hired_employees h
-JOIN departments d ON h.department_id = d.id
-JOIN jobs j ON h.job_id = j.id
-WHERE h.datetime >= TIMESTAMP '{year}-01-01 00:00:00' AND h.datetime < TIMESTAMP '{next_year}-01-01 00:00:00'
-GROUP BY d.department, j.job
-ORDER BY d.department, j.job
-"""
-
-HIRES_BY_QUARTER_ALL_YEARS_SQL = """
-SELECT CAST(year(h.datetime) AS INTEGER) AS year, d.department, j.job,
-       CAST(count_if(quarter(h.datetime) = 1) AS BIGINT) AS q1,
-       CAST(count_if(quarter(h.datetime) = 2) AS BIGINT) AS q2,
-       CAST(count_if(quarter(h.datetime) = 3) AS BIGINT) AS q3,
-       CAST(count_if(quarter(h.datetime) = 4) AS BIGINT) AS q4
-FROM hired_employees h
-JOIN departments d ON h.department_id = d.id
-JOIN jobs j ON h.job_id = j.id
-WHERE h.datetime IS NOT NULL
-GROUP BY 1, 2, 3
-"""
-
-HIRES_PER_DEPARTMENT_SQL = """
-SELECT h.department_id, d.department, CAST(count(*) AS BIGINT) AS hires
-FROM hired_employees h JOIN departments d ON h.department_id = d.id
-WHERE h.datetime >= TIMESTAMP '{year}-01-01 00:00:00' AND h.datetime < TIMESTAMP '{next_year}-01-01 00:00:00'
-GROUP BY h.department_id, d.department
-"""
-
-MEAN_DEPARTMENT_HIRES_SQL = f"""
-WITH counts AS ({HIRES_PER_DEPARTMENT_SQL})
-SELECT CAST(count(*) AS BIGINT) AS departments, CAST(avg(hires) AS DOUBLE) AS avg_hires FROM counts
-"""
-
-DEPARTMENTS_ABOVE_MEAN_SQL = f"""
-WITH counts AS ({HIRES_PER_DEPARTMENT_SQL}),
-     mean AS (SELECT avg(hires) AS avg_hires FROM counts)
-SELECT c.department_id, c.department, c.hires
-FROM counts c JOIN mean m ON c.hires > m.avg_hires
-ORDER BY c.hires DESC
-"""
-
-DEPARTMENTS_ABOVE_MEAN_ALL_SQL = f"""
-WITH counts AS ({HIRES_PER_DEPARTMENT_SQL})
-SELECT c.department_id, c.department, c.hires
-FROM counts c
-WHERE c.hires > (SELECT CAST(sum(hires) AS DOUBLE) FROM counts) / (SELECT count(*) FROM departments)
-ORDER BY c.hires DESC
-"""
-
-DEPARTMENTS_ABOVE_MEAN_BY_YEAR_SQL = """
-WITH counts AS (
-  SELECT CAST(year(h.datetime) AS INTEGER) AS year, h.department_id, d.department, CAST(count(*) AS BIGINT) AS hires
-  FROM hired_employees h JOIN departments d ON h.department_id = d.id
-  WHERE h.datetime IS NOT NULL
-  GROUP BY 1, 2, 3)
-SELECT c.year, c.department_id, c.department, c.hires
-FROM counts c
-WHERE c.hires > (SELECT avg(c2.hires) FROM counts c2 WHERE c2.year = c.year)
-"""
-
 HIRES_IN_YEAR_SQL = """
 SELECT id, name, datetime, department_id, job_id FROM hired_employees
 WHERE datetime >= TIMESTAMP '{year}-01-01 00:00:00' AND datetime < TIMESTAMP '{next_year}-01-01 00:00:00'
@@ -326,28 +278,6 @@ SELECT h.id, h.datetime, h.department_id, d.department, h.job_id, j.job
 FROM hired_employees h JOIN departments d ON h.department_id = d.id JOIN jobs j ON h.job_id = j.id
 """
 
-QUARTER_REPORT_LONG_SQL = f"""
-WITH report AS ({HIRES_BY_QUARTER_SQL})
-SELECT department, job, 'q1' AS quarter, q1 AS hires FROM report
-UNION ALL SELECT department, job, 'q2', q2 FROM report
-UNION ALL SELECT department, job, 'q3', q3 FROM report
-UNION ALL SELECT department, job, 'q4', q4 FROM report
-"""
-
-QUARTER_CHART_SERIES_SQL = f"""
-WITH long AS ({QUARTER_REPORT_LONG_SQL})
-SELECT quarter, department, CAST(avg(hires) AS DOUBLE) AS mean_hires,
-       CAST(sum(hires) AS BIGINT) AS total_hires, CAST(count(*) AS BIGINT) AS jobs
-FROM long GROUP BY quarter, department
-"""
-
-DEPARTMENT_CHART_SERIES_SQL = f"""
-WITH above AS ({DEPARTMENTS_ABOVE_MEAN_SQL})
-SELECT department, CAST(avg(hires) AS DOUBLE) AS mean_hires, CAST(count(*) AS BIGINT) AS rows
-FROM above GROUP BY department
-"""
-
-
 def report_sql(template: str, year: int = DEFAULT_YEAR) -> str:
     """An SQL statement of a report with its year filled in."""
     return template.replace("{year}", f"{year:04d}").replace("{next_year}", f"{year + 1:04d}")

@@ -1,8 +1,10 @@
 import math
+from collections import Counter
 
 import duckdb
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from hiremill.plans import audits, backup, reports as R
@@ -61,15 +63,8 @@ def test_all_years_agrees_with_each_year(fixture_tables):
 
 
 SQL_CHECKS = [
-    (R.run_hires_by_quarter, R.HIRES_BY_QUARTER_SQL), (R.run_hires_by_quarter_all_years, R.HIRES_BY_QUARTER_ALL_YEARS_SQL),
-    (R.run_departments_above_mean, R.DEPARTMENTS_ABOVE_MEAN_SQL),
-    (R.run_departments_above_mean_all, R.DEPARTMENTS_ABOVE_MEAN_ALL_SQL),
-    (R.run_departments_above_mean_by_year, R.DEPARTMENTS_ABOVE_MEAN_BY_YEAR_SQL),
     (R.run_hires_in_year, R.HIRES_IN_YEAR_SQL), (R.run_hire_year_quarter, R.HIRE_YEAR_QUARTER_SQL),
     (R.run_hires_with_department, R.HIRES_WITH_DEPARTMENT_SQL), (R.run_hires_with_names, R.HIRES_WITH_NAMES_SQL),
-    (R.run_hires_per_department, R.HIRES_PER_DEPARTMENT_SQL), (R.run_mean_department_hires, R.MEAN_DEPARTMENT_HIRES_SQL),
-    (R.run_quarter_report_long, R.QUARTER_REPORT_LONG_SQL), (R.run_quarter_chart_series, R.QUARTER_CHART_SERIES_SQL),
-    (R.run_department_chart_series, R.DEPARTMENT_CHART_SERIES_SQL),
     (audits.run_orphan_hires, audits.ORPHAN_HIRES_SQL), (audits.run_shared_department_names, audits.SHARED_DEPARTMENT_NAMES_SQL),
     (audits.run_reject_log_daily, audits.REJECT_LOG_DAILY_SQL), (audits.run_redelivered_batches, audits.REDELIVERED_BATCHES_SQL),
     (audits.run_stored_hire_violations, audits.STORED_HIRE_VIOLATIONS_SQL),
@@ -113,6 +108,72 @@ def test_queries_match_sql_statements(spark, request, folder_fixture, run, sql):
     assert _rows(got) == _rows(expected)
 
 
+def plain_counts(folder):
+    """Hires by (year, quarter, department id, job id), and both dimensions' names, one row at a time."""
+    read = lambda name: pq.read_table(f"{folder}/{name}.parquet").to_pylist()
+    counts = Counter((h["datetime"].year, (h["datetime"].month + 2) // 3, h["department_id"], h["job_id"])
+                     for h in read("hired_employees") if h["datetime"])
+    return counts, {d["id"]: d["department"] for d in read("departments")}, {j["id"]: j["job"] for j in read("jobs")}
+
+
+def tuples(df):
+    return [tuple(r) for r in df.collect()]
+
+
+@pytest.mark.parametrize("folder_fixture", ["small", "odd"])
+def test_quarter_reports_match_plain_counts(spark, request, folder_fixture):
+    folder = request.getfixturevalue(folder_fixture)
+    counts, departments, jobs = plain_counts(folder)
+    years = {}
+    for (year, quarter, department, job), n in counts.items():
+        if department in departments and job in jobs:
+            years.setdefault((year, departments[department], jobs[job]), [0, 0, 0, 0])[quarter - 1] += n
+    report = sorted((*key[1:], *quarters) for key, quarters in years.items() if key[0] == 2021)
+    assert tuples(R.run_hires_by_quarter(spark, folder)) == report
+    assert sorted(tuples(R.run_hires_by_quarter_all_years(spark, folder))) == sorted((*k, *q) for k, q in years.items())
+    long = sorted((d, j, f"q{i + 1}", q) for d, j, *quarters in report for i, q in enumerate(quarters))
+    assert sorted(tuples(R.run_quarter_report_long(spark, folder))) == long
+    bars = {}
+    for department, _, quarter, n in long:
+        bars.setdefault((quarter, department), []).append(n)
+    chart = {(r.quarter, r.department): (round(r.mean_hires, 9), r.total_hires, r.jobs)
+             for r in R.run_quarter_chart_series(spark, folder).collect()}
+    assert chart == {k: (round(sum(v) / len(v), 9), sum(v), len(v)) for k, v in bars.items()}
+    collated = tuples(R.run_hires_by_quarter_collated(spark, folder))
+    assert sorted(r[1:] for r in collated) == report and [r[0] for r in collated] == list(range(1, len(report) + 1))
+    plain = [r[1:3] for r in collated if all(c.isascii() and (c.isalpha() or c == " ") for c in r[1] + r[2])]
+    assert plain == sorted(plain, key=lambda r: (r[0].lower(), r[0], r[1].lower(), r[1]))
+
+
+@pytest.mark.parametrize("folder_fixture", ["small", "odd"])
+def test_mean_reports_match_plain_counts(spark, request, folder_fixture):
+    folder = request.getfixturevalue(folder_fixture)
+    counts, departments, _ = plain_counts(folder)
+    hires = Counter()
+    for (year, _, department, _), n in counts.items():
+        if department in departments:
+            hires[year, department] += n
+    above = []
+    for year in {y for y, _ in hires}:
+        own = {d: n for (y, d), n in hires.items() if y == year}
+        mean = sum(own.values()) / len(own)
+        above += [(year, d, departments[d], n) for d, n in own.items() if n > mean]
+        if year == 2021:
+            assert sorted(tuples(R.run_hires_per_department(spark, folder))) == sorted((d, departments[d], n) for d, n in own.items())
+            assert tuples(R.run_mean_department_hires(spark, folder)) == [(len(own), pytest.approx(mean))]
+            over_all = sum(own.values()) / len(departments)
+            assert sorted(tuples(R.run_departments_above_mean_all(spark, folder))) == sorted(
+                (d, departments[d], n) for d, n in own.items() if n > over_all)
+    assert sorted(tuples(R.run_departments_above_mean_by_year(spark, folder))) == sorted(above)
+    report = sorted((r[1:] for r in above if r[0] == 2021), key=lambda r: (-r[2], r[0]))
+    assert tuples(R.run_departments_above_mean(spark, folder)) == report
+    names = {}
+    for _, name, n in report:
+        names.setdefault(name, []).append(n)
+    assert {tuple(r) for r in R.run_department_chart_series(spark, folder).collect()} == {
+        (name, sum(v) / len(v), len(v)) for name, v in names.items()}
+
+
 def test_bootstrap_bounds(spark, small):
     long = R.run_quarter_report_long(spark, small).toPandas()
     got = R.run_bootstrap_interval(spark, small).toPandas()
