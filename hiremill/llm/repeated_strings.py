@@ -11,7 +11,8 @@ sorting is done blockwise, over a cover of the text:
    one stretch of text.
 2. Stretches that are equal as a whole are found by their digests. What they cover goes.
 3. Where equal grams stand in different surroundings, their suffixes are sorted one bucket
-   at a time. A string reaches from some bytes before the gram to some bytes after it; how
+   at a time. Equal strings also agree on half the bytes around the gram, before or after
+   it, so these are part of the bucket's name and a gram in a very common line is split. A string reaches from some bytes before the gram to some bytes after it; how
    far two surroundings agree on either side is read off the ranks of the covered
    positions, computed once per bucket, so long ties need no second comparison.
 """
@@ -93,12 +94,12 @@ def stretches(texts: DataFrame, length: int) -> DataFrame:
     return texts.mapInArrow(find, "gram long, digest long, key long, version int, first int, last int, place int")
 
 
-def agreement(grams: np.ndarray, sides: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order of the rows by gram and then side, and how many bytes each agrees on with the row before it.
+def agreement(buckets: np.ndarray, sides: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the rows by bucket and then side, and how many bytes each agrees on with the row before it.
 
-    Rows of different grams agree on -1 bytes.
+    Rows of different buckets agree on -1 bytes.
     """
-    rows = b"".join(g.to_bytes(8, "big", signed=True) + s[:width].ljust(width, b"\0") for g, s in zip(grams.tolist(), sides))
+    rows = b"".join(g.to_bytes(8, "big", signed=True) + s[:width].ljust(width, b"\0") for g, s in zip(buckets.tolist(), sides))
     table = np.frombuffer(rows, np.uint8).reshape(len(sides), width + 8)
     order = np.argsort(table.view(f"S{width + 8}").ravel(), kind="stable")
     differs = table[order[1:]] != table[order[:-1]]
@@ -106,35 +107,35 @@ def agreement(grams: np.ndarray, sides: list[bytes], width: int) -> tuple[np.nda
     return order, np.concatenate([[-1], np.maximum(shared, -1)])
 
 
-def repeated_in_bucket(grams: np.ndarray, around: list[bytes], before: np.ndarray, least: np.ndarray,
-                       length: int) -> np.ndarray:
-    """Whether the string that starts d bytes before the gram occurs in another row, for every row and d.
+def repeated_in_bucket(buckets: np.ndarray, around: list[bytes], before: np.ndarray, least: np.ndarray,
+                       most: np.ndarray, length: int) -> np.ndarray:
+    """Whether the string that starts d bytes before the gram occurs in another row of the bucket, for every row and d.
 
-    ``around`` is a row's stretch of text, with its gram ``before`` bytes in; its strings
-    start ``least`` to ``before`` bytes before the gram.
+    ``around`` is a row's stretch of text, with its gram ``before`` bytes in. Only strings
+    that start ``least`` to ``most`` bytes before the gram are looked at.
     """
     n, reach = len(around), length - GRAM + 1
-    right, agree_right = agreement(grams, [a[b:] for a, b in zip(around, before)], length)
-    left, agree_left = agreement(grams, [a[:b][::-1] for a, b in zip(around, before)], reach)
+    right, agree_right = agreement(buckets, [a[b:] for a, b in zip(around, before)], length)
+    left, agree_left = agreement(buckets, [a[:b][::-1] for a, b in zip(around, before)], reach)
     found, ranks = np.zeros((n, reach), bool), np.zeros((2, n), np.int64)
     for d in range(reach):
         ranks[0, right], ranks[1, left] = np.cumsum(agree_right < length - d), np.cumsum(agree_left < d)
-        rows = np.flatnonzero((least <= d) & (d <= before))
+        rows = np.flatnonzero((least <= d) & (d <= most))
         _, same, count = np.unique(ranks[0, rows] * (n + 1) + ranks[1, rows], return_inverse=True, return_counts=True)
         found[rows, d] = count[same] > 1
     return found
 
 
 def shared_parts(surroundings: DataFrame, length: int) -> DataFrame:
-    """(key, version, start, stop) of the repeated strings in buckets of equal grams with different surroundings."""
+    """(key, version, start, stop) of the repeated strings among equal grams with different surroundings."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
 
         def flush(table: pa.Table) -> pa.RecordBatch:
             get = lambda c: table.column(c).to_numpy()
-            first, last, place = (get(c).astype(np.int64) for c in ("first", "last", "place"))
-            found = repeated_in_bucket(get("gram"), table.column("around").to_pylist(), place - first, place - last, length)
+            first, place, least, most = (get(c).astype(np.int64) for c in ("first", "place", "least", "most"))
+            found = repeated_in_bucket(get("bucket"), table.column("around").to_pylist(), place - first, least, most, length)
             edges = np.diff(np.pad(found, ((0, 0), (1, 1))).astype(np.int8), axis=1)
             (row, near), (_, far) = np.nonzero(edges == 1), np.nonzero(edges == -1)
             rows = pa.array(row)
@@ -147,15 +148,21 @@ def shared_parts(surroundings: DataFrame, length: int) -> DataFrame:
             if sum(b.num_rows for b in held) < BLOCK_ROWS:
                 continue
             table = pa.Table.from_batches(held)
-            grams = table.column("gram").to_numpy()
-            cut = int(np.searchsorted(grams, grams[-1]))  # the last bucket may go on
+            buckets = table.column("bucket").to_numpy()
+            cut = int(np.searchsorted(buckets, buckets[-1]))  # the last bucket may go on
             if cut:
                 yield flush(table.slice(0, cut))
                 held = table.slice(cut).combine_chunks().to_batches()
         if held and sum(b.num_rows for b in held):
             yield flush(pa.Table.from_batches(held))
 
-    return surroundings.repartition("gram").sortWithinPartitions("gram").mapInArrow(
+    half, before = length // 2, F.col("place") - F.col("first")
+    after = F.struct(F.xxhash64("gram", F.substring("around", before + 1, F.lit(half))).alias("bucket"),
+                     (F.col("place") - F.col("last")).alias("least"), F.least(before, F.lit(half)).alias("most"))
+    ahead = F.struct(F.xxhash64("gram", F.substring("around", before - half + 1, F.lit(half)), F.lit(1)).alias("bucket"),
+                     F.greatest(F.col("place") - F.col("last"), F.lit(half + 1)).alias("least"), before.alias("most"))
+    sides = surroundings.select("*", F.inline(F.array(after, ahead))).where("least <= most").drop("gram", "last")
+    return sides.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
         compare, "key long, version int, start long, stop long")
 
 
