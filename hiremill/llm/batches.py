@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -9,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes of text handled at once inside a task; longer single texts are handled whole.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 
 
 def flat_text(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -61,7 +62,7 @@ class PieceCache:
     encoded again. Pieces over 64 characters are never kept.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], limit: int = 400_000):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], limit: int = 300_000):
         self.encode, self.limit, self.known = encode, limit, {}
 
     def packed(self, pieces: list[str]) -> list[bytes]:
@@ -72,7 +73,7 @@ class PieceCache:
             if len(self.known) > self.limit:
                 self.known = {}
             for i, ids in zip(missing, self.encode([pieces[i] for i in missing])):
-                found[i] = np.array(ids, "<u4").tobytes()
+                found[i] = array("I", ids).tobytes()
                 if len(pieces[i]) <= 64:
                     self.known[pieces[i]] = found[i]
         return found
