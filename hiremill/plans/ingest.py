@@ -46,7 +46,7 @@ from hiremill.operators.keys import resolve_batch_order
 from hiremill.operators.validation import validate_records
 from hiremill.session import fresh_folder, materialize
 from hiremill.sources.json_batches import describe_records, distinct_batches, explode_records, gate_batches
-from hiremill.sources.store import TableStore, read_table
+from hiremill.sources.store import TableStore, read_table, table_schema
 
 STATUS_COLUMNS = ["batch_id", "table_name", "status", "received", "inserted", "rejected"]
 ROW_COLUMNS = ["table_name", "batch_id", "row_index", "id", "name", "datetime", "department_id", "job_id"]
@@ -61,6 +61,7 @@ class IngestPlan:
     statuses: DataFrame        # STATUS_COLUMNS
     rows: DataFrame            # ROW_COLUMNS: records to append
     log: DataFrame             # batch_id, row_index, endpoint, error_message: records to log
+    keys: DataFrame            # table_name, id, batch_id: ids of valid records that fit their table
 
 
 def gate_check(batches: DataFrame) -> DataFrame:
@@ -200,23 +201,44 @@ def plan_ingest(batches: DataFrame, tables: dict[str, DataFrame], on_violation:
     log = verdict.where(~F.col("valid") | log_offending).select(
         "batch_id", "row_index", F.concat(F.lit("/insert/"), F.col("table_name")).alias("endpoint"),
         message.alias("error_message"))
-    return IngestPlan(gated, records, key_violations, statuses, rows, log)
+    keys = clean.select("table_name", "id", "batch_id").distinct()
+    return IngestPlan(gated, records, key_violations, statuses, rows, log, keys)
 
 
-def log_entries(log: DataFrame, stored_logs: DataFrame, batches: DataFrame) -> DataFrame:
-    """Reject-log rows with new ids after the stored maximum and the time of logging.
+def log_entries(log: DataFrame, stored_max: int, first_batch: int) -> DataFrame:
+    """Reject-log rows with new ids after ``stored_max`` and the time of logging.
 
     id = stored maximum + 1 + (batch_id - smallest batch_id) * 1000 + row_index:
     unique (a batch holds at most 1000 records), increasing in (batch_id,
     row_index) order, and the same whenever a task is recomputed.
     """
-    stored_max = stored_logs.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long")).scalar()
-    first_batch = batches.agg(F.min("batch_id")).scalar()
     new_id = stored_max + 1 + (F.col("batch_id") - first_batch) * MAX_BATCH + F.col("row_index")
     return log.select(new_id.cast("long").alias("id"), F.localtimestamp().alias("timestamp"),
                       "endpoint", "error_message", "batch_id", F.col("row_index").cast("int"))
 
 
+def write_plan(store: TableStore, plan: IngestPlan) -> str | None:
+    """Append the plan's log entries, then each table's new rows; returns the log's new folder, if any.
+
+    Tables that get no rows are left alone.
+    """
+    totals = plan.statuses.groupBy("table_name").agg(
+        F.sum("inserted").alias("inserted"), F.sum("rejected").alias("rejected"),
+        F.min("batch_id").alias("first"), F.max("batch_id").alias("last")).where("inserted + rejected > 0").collect()
+    logged = None
+    if any(t.rejected for t in totals):
+        first, last = min(t.first for t in totals), max(t.last for t in totals)
+        stored_max = store.largest_id("error_logs")
+        logged = store.append("error_logs", log_entries(plan.log, stored_max, first),
+                              stored_max + (last - first + 1) * MAX_BATCH)
+    filled = {t.table_name for t in totals if t.inserted}
+    for name, contract in DATA_TABLES.items():
+        if name in filled:
+            part = plan.rows.where(F.col("table_name") == name)
+            store.append(name, part.withColumnRenamed("name", contract.text_column))
+    return logged
+
+
 def apply_ingest(store: TableStore, batches: DataFrame, on_violation: str = "refuse_batch") -> IngestPlan:
     """Decide, then write: the reject log first, then each table's new rows.
 
@@ -224,18 +246,11 @@ def apply_ingest(store: TableStore, batches: DataFrame, on_violation: str = "ref
     """
     tables = {name: store.read(name) for name in DATA_TABLES}
     plan = plan_ingest(batches, tables, on_violation)
+    with store.together():
+        logged = write_plan(store, plan)
+    schema = table_schema("error_logs")
     # The appended log folder is itself the written record of the entries.
-    logged = store.append("error_logs", log_entries(plan.log, store.read("error_logs"), batches))
-    entries = store.spark.read.parquet(logged)
-    filled = {r[0] for r in plan.statuses.where("inserted > 0").select("table_name").distinct().collect()}
-    for name, contract in DATA_TABLES.items():
-        if name not in filled:
-            continue
-        part = plan.rows.where(F.col("table_name") == name)
-        store.append(name, part.select(F.col("id"), F.col("name").alias(contract.text_column),
-                                       *[c for c in ("datetime", "department_id", "job_id")
-                                         if c in contract.names]))
-    plan.log = entries
+    plan.log = store.spark.read.schema(schema).parquet(logged) if logged else store.spark.createDataFrame([], schema)
     return plan
 
 

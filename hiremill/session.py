@@ -10,10 +10,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Folders written by ``materialize`` inside ``scratch_tables``, if any.
+_scratch: ContextVar[list[str] | None] = ContextVar("scratch", default=None)
+
+
 def build_session(master: str | None = None, app_name: str = "hiremill",
                   shuffle_partitions: int | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs are tuned for.
@@ -70,5 +77,24 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     instead of recomputing the stages before it.
     """
     path = fresh_folder(df.sparkSession, label)
+    if (written := _scratch.get()) is not None:
+        written.append(path)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``materialize`` writes inside the block once it ends.
+
+    For jobs that repeat for as long as they run; nothing may read those tables afterwards.
+    """
+    written: list[str] = []
+    token = _scratch.set(written)
+    try:
+        yield
+    finally:
+        _scratch.reset(token)
+        for path in written:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

@@ -6,19 +6,21 @@ Parquet folders read together:
 * an optional *base*, an existing location the store never writes to (for
   example the tables another system delivered), so starting from a large table
   costs no copy;
-* one folder per committed append. A folder joins the table only after Spark's
-  write job has committed it, so a failed append is never visible.
+* one folder per append, and folders that merge earlier ones.
 
-Replacing a table writes the new content to a fresh folder first and only then
-points the table at it, so a failed replace leaves the old content readable.
-The list of folders lives in the store object; the folders themselves are
-plain Parquet that any reader can open.
+Which folders make up the tables is written to a small file under ``_commits`` after every
+change, or once for all changes made inside ``together``. The newest such file is
+what a restarted job finds (``recover``): folders of a failed or stopped write are in no
+commit and never become visible.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +40,9 @@ LOG_TRACE_COLUMNS = [T.StructField("batch_id", T.LongType(), True),
                      T.StructField("row_index", T.IntegerType(), True)]
 
 
+# Data tables remember which insert batch added a row (NULL for imported and delivered rows).
+ROW_TRACE_COLUMN = T.StructField("batch_id", T.LongType(), True)
+
 # Per-batch outcome of an ingest, kept so that a restarted stream skips batches
 # it already applied.
 BATCH_STATUS_SCHEMA = T.StructType([
@@ -46,32 +51,28 @@ BATCH_STATUS_SCHEMA = T.StructType([
     T.StructField("inserted", T.IntegerType()), T.StructField("rejected", T.IntegerType())])
 
 
-def table_schema(name: str) -> T.StructType:
-    if name == "batch_status":
-        return BATCH_STATUS_SCHEMA
+# What a stream keeps of the batches it has seen: the ids they would insert, and their text,
+# so that a batch can be judged again when an earlier one arrives late.
+BATCH_KEYS_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("id", T.LongType()),
+                                  T.StructField("batch_id", T.LongType())])
+BATCH_PAYLOADS_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.LongType()), T.StructField("table_name", T.StringType()),
+    T.StructField("received_at", T.TimestampNTZType()), T.StructField("payload", T.StringType())])
+STREAM_SCHEMAS = {"batch_status": BATCH_STATUS_SCHEMA, "batch_keys": BATCH_KEYS_SCHEMA,
+                  "batch_payloads": BATCH_PAYLOADS_SCHEMA}
+
+
+def table_schema(name: str, traced: bool = False) -> T.StructType:
+    """The columns of a table; with ``traced``, data tables also have the batch that added each row."""
+    if name in STREAM_SCHEMAS:
+        return STREAM_SCHEMAS[name]
     if name == ERROR_LOGS.name:
         return T.StructType(ERROR_LOGS.stored_schema().fields + LOG_TRACE_COLUMNS)
     if name in DATA_TABLES:
-        return DATA_TABLES[name].stored_schema()
+        return T.StructType(DATA_TABLES[name].stored_schema().fields + [ROW_TRACE_COLUMN] * traced)
     raise ValueError(f"unknown table: {name!r}")
 
 
-def committed_folder(fs, path, jvm) -> bool:
-    """Whether a folder holds a committed Spark write.
-
-    Spark marks a committed job with ``_SUCCESS``; where that marker is turned
-    off, a folder counts as committed when no ``_temporary`` folder of an
-    unfinished job is left and it holds at least one data file.
-    """
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    if fs.exists(jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS")):
-        return True
-    if not fs.exists(hpath) or fs.exists(jvm.org.apache.hadoop.fs.Path(hpath, "_temporary")):
-        return False
-    return any(st.isFile() and not st.getPath().getName().startswith(("_", "."))
-               for st in fs.listStatus(hpath))
-
-
 class TableStore:
     """Named Parquet tables under ``root``; see the module docstring."""
 
@@ -79,6 +80,9 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._paths: dict[str, list[str]] = {name: [path] for name, path in (bases or {}).items()}
+        self._largest: dict[str, int] = {}
+        self._depth = 0
+        self._commit: str | None = None
 
     @classmethod
     def over_folder(cls, spark: SparkSession, folder: str, root: str,
@@ -91,107 +95,145 @@ class TableStore:
     def paths(self, name: str) -> list[str]:
         return list(self._paths.get(name, []))
 
-    def read(self, name: str) -> DataFrame:
-        """The table as one DataFrame, in the stored schema of its contract."""
-        schema = table_schema(name)
-        paths = self._paths.get(name)
+    def read(self, name: str, traced: bool = False) -> DataFrame:
+        """The table as one DataFrame, in the stored schema of its contract (see ``table_schema``)."""
+        return self._read(name, self._paths.get(name), traced)
+
+    def _read(self, name: str, paths: list[str] | None, traced: bool) -> DataFrame:
+        schema = table_schema(name, traced)
         if not paths:
             return self.spark.createDataFrame([], schema)
         # The declared schema reads every folder alike; columns an older folder
-        # lacks (such as the log's trace columns) read as NULL.
+        # lacks (such as the trace columns) read as NULL.
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def largest_id(self, name: str) -> int:
+        """A number that no id of the table exceeds; the table is only read if that is not known yet."""
+        if name not in self._largest:
+            self._largest[name] = self.read(name).agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+        return self._largest[name]
+
+    # --- changes -----------------------------------------------------------
+
+    @contextmanager
+    def together(self) -> Iterator[None]:
+        """Publish all changes made inside the block at once; if it fails, none of them."""
+        before = {name: list(paths) for name, paths in self._paths.items()}, dict(self._largest)
+        self._depth += 1
+        try:
+            yield
+        except BaseException:
+            self._paths, self._largest = before
+            raise
+        finally:
+            self._depth -= 1
+        self._publish()
+
+    def _files(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        at = jvm.org.apache.hadoop.fs.Path
+        return at(path).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), at
+
+    def _publish(self) -> None:
+        if self._depth:
+            return
+        fs, at = self._files(self.root)
+        name = f"{time.time_ns():020d}.json"
+        unfinished, path = at(f"{self.root}/_commits/.{name}"), f"{self.root}/_commits/{name}"
+        out = fs.create(unfinished)
+        out.write(bytearray(json.dumps({"tables": self._paths, "largest_ids": self._largest}).encode()))
+        out.close()
+        if not fs.rename(unfinished, at(path)):
+            raise OSError(f"could not publish {path}")
+        if self._commit:  # written by this object and now replaced
+            fs.delete(at(self._commit), False)
+        self._commit = path
+
+    def recover(self) -> "TableStore":
+        """Take over the tables as last published under the root, if anything was."""
+        fs, at = self._files(self.root)
+        folder = at(f"{self.root}/_commits")
+        names = [st.getPath().getName() for st in fs.listStatus(folder)] if fs.exists(folder) else []
+        published = [n for n in names if not n.startswith(".")]
+        if published:
+            text = self.spark.read.text(f"{self.root}/_commits/{max(published)}", wholetext=True).first()[0]
+            state = json.loads(text)
+            self._paths, self._largest = {**self._paths, **state["tables"]}, state["largest_ids"]
+        return self
+
     def _conform(self, name: str, df: DataFrame) -> DataFrame:
-        schema = table_schema(name)
         return df.select([(F.col(f.name) if f.name in df.columns else F.lit(None))
-                          .cast(f.dataType).alias(f.name) for f in schema.fields])
+                          .cast(f.dataType).alias(f.name) for f in table_schema(name, traced=True).fields])
 
-    def _write(self, name: str, df: DataFrame, kind: str) -> str:
-        # Folder names start with the creation time, so sorting them gives the
-        # order of writes, which ``recover`` relies on.
-        path = f"{self.root}/{name}/{time.time_ns():020d}-{kind}-{uuid.uuid4().hex[:8]}"
-        self._conform(name, df).write.mode("errorifexists").parquet(path)
-        return path
+    def _new_folder(self, name: str, level: int) -> str:
+        return f"{self.root}/{name}/{time.time_ns():020d}-{level}-{uuid.uuid4().hex[:8]}"
 
-    def _own(self, name: str, path: str, kind: str) -> bool:
-        return path.startswith(f"{self.root}/{name}/") and f"-{kind}-" in path.rsplit("/", 1)[-1]
+    def _level(self, path: str) -> int | None:
+        """How often the rows of a folder were merged; None for a base, which the store never rewrites."""
+        return int(path.rsplit("-", 2)[1]) if path.startswith(f"{self.root}/") else None
 
-    def append(self, name: str, df: DataFrame) -> str:
-        """Append rows (by column name) as one committed folder; returns its path."""
-        path = self._write(name, df, "append")
-        self._paths.setdefault(name, []).append(path)
+    def stage(self, name: str, df: DataFrame, level: int = 0) -> str:
+        """Write rows that are not part of the table yet; returns their folder for ``adopt``."""
+        path = self._new_folder(name, level)
+        self._conform(name, df).write.mode("errorifexists").parquet(path)
         return path
 
-    def stage(self, name: str, df: DataFrame) -> str:
-        """Write rows that are not part of the table yet; returns their folder for ``adopt``."""
-        return self._write(name, df, "staged")
+    def adopt(self, name: str, staged: str, largest_id: int | None = None) -> str:
+        """Make a staged folder part of the table. ``largest_id``: what ``largest_id`` is from now on, if known."""
+        self._paths.setdefault(name, []).append(staged)
+        self._largest.pop(name, None)
+        if largest_id is not None:
+            self._largest[name] = largest_id
+        self._publish()
+        return staged
 
-    def adopt(self, name: str, staged: str) -> str:
-        """Make a staged folder part of the table, as if its rows had just been appended."""
-        jvm = self.spark.sparkContext._jvm
-        source = jvm.org.apache.hadoop.fs.Path(staged)
-        path = f"{self.root}/{name}/{time.time_ns():020d}-append-{uuid.uuid4().hex[:8]}"
-        fs = source.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.rename(source, jvm.org.apache.hadoop.fs.Path(path)):
-            raise OSError(f"could not move {staged} into table {name}")
-        self._paths.setdefault(name, []).append(path)
-        return path
+    def append(self, name: str, df: DataFrame, largest_id: int | None = None) -> str:
+        """Append rows (by column name) as one folder; returns its path."""
+        return self.adopt(name, self.stage(name, df), largest_id)
 
     def replace(self, name: str, df: DataFrame) -> str:
         """Stage ``df`` as the table's new content, then swap it in."""
-        path = self._write(name, df, "replace")
-        self._paths[name] = [path]
-        return path
+        path = self.stage(name, df)
+        self._paths[name] = []
+        return self.adopt(name, path)
 
-    def compact(self, name: str, min_folders: int = 2) -> str | None:
-        """Rewrite the table's appended folders as one folder; the base is untouched.
+    def compact(self, name: str, fan_in: int = 10) -> int:
+        """Merge appended folders, ``fan_in`` equally often merged ones at a time; returns the number of merges.
 
-        Long-running ingests append one folder per run or micro-batch; reading
-        thousands of small folders slows every later read. The old folders
-        are left in place (readers may still hold them) and simply stop being
-        part of the table. Returns the new folder, or None when there was
-        nothing to merge.
+        A table of n appends so keeps fewer than ``fan_in`` folders for each digit of n, and
+        a row is rewritten once per digit, however long a stream runs. The merged
+        folders stay on disk for readers that still hold them.
         """
+        merges, level = 0, 0
         paths = self._paths.get(name, [])
-        appended = [p for p in paths if self._own(name, p, "append") or self._own(name, p, "compact")]
-        if len(appended) < min_folders:
-            return None
-        kept = [p for p in paths if p not in appended]
-        path = self._write(name, self.spark.read.schema(table_schema(name)).parquet(*appended), "compact")
-        self._paths[name] = kept + [path]
-        return path
+        while any((self._level(p) or 0) >= level for p in paths):
+            same = [p for p in paths if self._level(p) == level]
+            if len(same) >= fan_in:
+                merged = self.stage(name, self._read(name, same, traced=True), level + 1)
+                paths = [p for p in paths if p not in same] + [merged]
+                merges += 1
+            level += 1
+        if merges:
+            self._paths[name] = paths
+            self._publish()
+        return merges
 
-    def recover(self, names: tuple[str, ...]) -> "TableStore":
-        """Rebuild the folder lists of ``names`` from what is committed under the root.
+    def retract(self, name: str, batches: DataFrame) -> None:
+        """Take the rows of ``batches`` (column ``batch_id``) out of the table.
 
-        Used when a job restarts over an existing store (for example a stream
-        after a stop): every folder whose write committed
-        (``committed_folder``) is part of its table, in the order written; a replace
-        drops the base and every earlier folder, and a compaction drops the
-        earlier appended folders it merged.
+        Only folders that hold such rows are written again.
         """
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        for name in names:
-            folder = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
-            fs = folder.getFileSystem(conf)
-            if not fs.exists(folder):
-                continue
-            done = sorted(st.getPath().getName() for st in fs.listStatus(folder)
-                          if st.isDirectory() and committed_folder(fs, st.getPath().toString(), jvm))
-            paths = [p for p in self._paths.get(name, []) if not p.startswith(self.root + "/")]
-            for sub in done:
-                full = f"{self.root}/{name}/{sub}"
-                kind = sub.split("-")[1] if sub.count("-") >= 2 else ""
-                if kind == "replace":
-                    paths = [full]
-                elif kind == "compact":
-                    paths = [p for p in paths if not (self._own(name, p, "append") or self._own(name, p, "compact"))]
-                    paths.append(full)
-                elif kind == "append":
-                    paths.append(full)
-            self._paths[name] = paths
-        return self
+        own = [p for p in self._paths.get(name, []) if self._level(p) is not None]
+        if not own:
+            return
+        places = self._read(name, own, traced=True).select(
+            "batch_id", F.regexp_extract("_metadata.file_path", r"([^/]+)/[^/]+\z", 1).alias("folder"))
+        hit = {row.folder for row in places.join(batches, "batch_id", "left_semi").select("folder").distinct().collect()}
+        for path in own:
+            if path.rsplit("/", 1)[1] in hit:
+                kept = self._read(name, [path], traced=True).join(batches, "batch_id", "left_anti")
+                self._paths[name][self._paths[name].index(path)] = self.stage(name, kept, self._level(path))
+        self._publish()
 
     def create_empty(self, name: str) -> None:
         """Start ``name`` as an empty table (a fresh load target)."""
@@ -201,3 +243,40 @@ class TableStore:
         """Expose every table as a temporary view for SQL users."""
         for name in self._paths:
             self.read(name).createOrReplaceTempView(name)
+
+
+class SqlTableStore(TableStore):
+    """The same tables as SQL tables of ``database``, created empty where they do not exist.
+
+    Jobs read and write the SQL tables themselves: their names always show the current rows,
+    and rows that a user inserts by SQL count as stored.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, database: str):
+        super().__init__(spark, root)
+        self.database = database
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/sql'")
+        for name in (*DATA_TABLES, ERROR_LOGS.name):
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in table_schema(name))
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {self.sql_name(name)} ({columns}) USING parquet")
+
+    def sql_name(self, name: str) -> str:
+        return f"`{self.database}`.`{name}`"
+
+    def read(self, name: str, traced: bool = False) -> DataFrame:
+        table = self.spark.table(self.sql_name(name))
+        return table.select([(F.col(f.name) if f.name in table.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                             for f in table_schema(name, traced)])
+
+    def largest_id(self, name: str) -> int:
+        self._largest.pop(name, None)  # SQL users may have added rows
+        return super().largest_id(name)
+
+    def adopt(self, name: str, staged: str, largest_id: int | None = None) -> str:
+        self._read(name, [staged], traced=False).write.insertInto(self.sql_name(name))
+        return staged
+
+    def replace(self, name: str, df: DataFrame) -> str:
+        staged = self.stage(name, df)
+        self._read(name, [staged], traced=False).write.insertInto(self.sql_name(name), overwrite=True)
+        return staged

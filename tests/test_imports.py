@@ -149,7 +149,7 @@ def test_refused_file_leaves_nothing_in_the_table(spark, tmp_path):
     got = I.import_files(spark, spark.createDataFrame(lines, "file_name string, line_no long, line string"), store)
     assert [r.status for r in got.collect()] == ["refused", "skipped", "skipped"]
     assert store.read("departments").count() == 0
-    assert TableStore(spark, store.root).recover(("departments",)).read("departments").count() == 0
+    assert TableStore(spark, store.root).recover().read("departments").count() == 0
 
 
 def test_crlf_files_keep_inner_carriage_returns(spark, tmp_path):

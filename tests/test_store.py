@@ -1,3 +1,5 @@
+import pytest
+
 from hiremill.sources.store import TableStore
 
 JOBS = "id long, job string"
@@ -12,19 +14,51 @@ def test_append_replace_compact_and_recover(spark, tmp_path):
     store.append("jobs", spark.createDataFrame([(3, "Clerk")], JOBS))
     assert sorted(r.id for r in store.read("jobs").collect()) == [1, 2, 3]
 
-    assert store.compact("jobs") is not None
+    assert store.compact("jobs", fan_in=2) == 1
     assert len(store.paths("jobs")) == 2 and store.paths("jobs")[0] == base
     store.append("jobs", spark.createDataFrame([(4, "Driver")], JOBS))
-    again = TableStore(spark, root, {"jobs": base}).recover(("jobs",))
+    again = TableStore(spark, root, {"jobs": base}).recover()
     assert again.paths("jobs") == store.paths("jobs")
     assert sorted(r.id for r in again.read("jobs").collect()) == [1, 2, 3, 4]
 
     store.replace("jobs", spark.createDataFrame([(9, "Pilot")], JOBS))
     store.append("jobs", spark.createDataFrame([(10, "Cook")], JOBS))
-    again = TableStore(spark, root, {"jobs": base}).recover(("jobs",))
+    again = TableStore(spark, root, {"jobs": base}).recover()
     assert sorted(r.id for r in again.read("jobs").collect()) == [9, 10]
 
 
+def test_folders_and_rewrites_stay_bounded(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    merges = 0
+    for i in range(27):
+        store.append("jobs", spark.createDataFrame([(i, "Analyst")], JOBS).coalesce(1))
+        merges += store.compact("jobs", fan_in=3)
+        assert len(store.paths("jobs")) <= 6
+    assert merges == 9 + 3 + 1  # every row was merged three times
+    assert sorted(r.id for r in TableStore(spark, store.root).recover().read("jobs").collect()) == list(range(27))
+
+
+def test_changes_together_are_all_or_nothing(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    store.append("jobs", spark.createDataFrame([(1, "Analyst")], JOBS))
+    with pytest.raises(ZeroDivisionError), store.together():
+        store.replace("jobs", spark.createDataFrame([(2, "Manager")], JOBS))
+        1 / 0
+    for s in (store, TableStore(spark, store.root).recover()):
+        assert [r.id for r in s.read("jobs").collect()] == [1]
+
+
+def test_retract_takes_out_the_rows_of_a_batch(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    traced = JOBS + ", batch_id long"
+    store.append("jobs", spark.createDataFrame([(1, "Analyst", 7), (2, "Clerk", 8), (3, "Cook", None)], traced))
+    store.append("jobs", spark.createDataFrame([(4, "Pilot", 9)], traced))
+    untouched = store.paths("jobs")[1]
+    store.retract("jobs", spark.createDataFrame([(7,)], "batch_id long"))
+    assert sorted(r.id for r in store.read("jobs").collect()) == [2, 3, 4]
+    assert untouched in store.paths("jobs")
+
+
 def test_empty_table_reads_with_its_schema(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "s"))
     store.create_empty("error_logs")
@@ -39,21 +73,3 @@ def test_tables_as_sql_views(spark, tmp_path):
     store.append("jobs", spark.createDataFrame([(5, "Welder")], JOBS))
     store.register_views()
     assert spark.sql("SELECT job FROM jobs WHERE id = 5").first().job == "Welder"
-
-
-def test_committed_folders_without_success_marker(spark, tmp_path):
-    import os
-
-    from hiremill.sources.store import committed_folder
-    path = str(tmp_path / "no-marker")
-    (spark.createDataFrame([(1, "Analyst")], JOBS).write
-     .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path))
-    assert not os.path.exists(f"{path}/_SUCCESS")
-    jvm = spark.sparkContext._jvm
-    fs = jvm.org.apache.hadoop.fs.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    assert committed_folder(fs, path, jvm)
-    unfinished = tmp_path / "unfinished"
-    (unfinished / "_temporary").mkdir(parents=True)
-    (unfinished / "part-0.parquet").write_bytes(b"")
-    assert not committed_folder(fs, str(unfinished), jvm)
-    assert not committed_folder(fs, str(tmp_path / "absent"), jvm)
