@@ -29,8 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from hiremill.llm.batches import PieceCache, byte_letters, expand, flat_text, slices
-from hiremill.llm.word_tokens import default_tokenizer
+from hiremill.llm.batches import PieceCache, byte_letters, default_tokenizer, expand, flat_text, slices
 
 # Classes of code points. The first three come from the character alone; the rest
 # also depend on what follows it.

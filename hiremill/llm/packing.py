@@ -22,9 +22,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hiremill.llm.batches import slices
+from hiremill.llm.batches import default_tokenizer, slices
 from hiremill.llm.byte_bpe import encode_texts
-from hiremill.llm.word_tokens import default_tokenizer
 from hiremill.session import materialize
 
 # Pieces over this part of a sequence are large; the others fill what is left.

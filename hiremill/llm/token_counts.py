@@ -17,14 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hiremill.llm.batches import slices
-from hiremill.llm.word_tokens import chunk_cache, default_tokenizer, distinct_chunks
+from hiremill.llm.batches import default_tokenizer, slices
+from hiremill.llm.word_tokens import BLOCK_BYTES, word_tokenizer
 
 
 def block_counts(column: pa.Array, tokenizer: str) -> np.ndarray:
     """Tokens of each text of one block."""
-    pretokens, places, starts = distinct_chunks(column)
-    pieces = np.fromiter(map(len, chunk_cache(tokenizer).packed(pretokens)), np.int64, len(pretokens)) // 4
+    words = word_tokenizer(tokenizer)
+    pretokens, places, starts = words.cut(column)
+    pieces = words.counts(pretokens)
     text = np.repeat(np.arange(len(column)), np.diff(starts))
     pairs, frequency = np.unique(text * len(pretokens) + places, return_counts=True)
     counts = frequency * pieces[pairs % max(len(pretokens), 1)]
@@ -34,8 +35,8 @@ def block_counts(column: pa.Array, tokenizer: str) -> np.ndarray:
 def count_tokens(texts: DataFrame, tokenizer: str, text: str = "text", into: str = "n_tokens") -> DataFrame:
     """``texts`` with its number of tokens in column ``into``, replacing ``text``.
 
-    ``tokenizer`` is the path of a tokenizer file that drops white space, readable
-    on every executor. Special strings inside a text count as the tokenizer's
+    ``tokenizer`` is the path of a tokenizer file that reads text as lower-case words
+    (see ``word_tokens``), readable on every executor. Special strings inside a text count as the tokenizer's
     special tokens; none are added. A NULL or empty text has 0 tokens; every row is
     kept, repeated rows included, and all other columns pass through. A column
     already named ``into`` is replaced.
@@ -44,7 +45,7 @@ def count_tokens(texts: DataFrame, tokenizer: str, text: str = "text", into: str
     schema = T.StructType([f for f in kept.schema if f.name != text] + [T.StructField(into, T.LongType())])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text):
+        for batch in slices(batches, text, BLOCK_BYTES):
             names = [n for n in batch.schema.names if n != text]
             yield pa.RecordBatch.from_arrays([batch.column(n) for n in names]
                                              + [pa.array(block_counts(batch.column(text), tokenizer))], [*names, into])

@@ -16,24 +16,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hiremill.llm.batches import expand, slices
+from hiremill.llm.batches import default_tokenizer, slices
 from hiremill.llm.range_coder import decode_block, encode_block
-from hiremill.llm.word_tokens import chunk_cache, default_tokenizer, distinct_chunks
+from hiremill.llm.word_tokens import BLOCK_BYTES, word_tokenizer
 from hiremill.session import fresh_folder
 
 # Ids after which a block is closed; a longer document has a block of its own.
-BLOCK_IDS = 1 << 20
-
-
-def text_ids(column: pa.Array, tokenizer: str, end: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts in a row, each followed by ``end``, and how many each text has."""
-    chunks, places, starts = distinct_chunks(column)
-    table, begin, length = chunk_cache(tokenizer).table([*chunks, ""])
-    table, begin, length = np.append(table, end), np.append(begin, len(table)), np.append(length, 1)
-    places = np.insert(places.astype(np.int64), starts[1:], len(begin) - 1)
-    lengths = length[places]
-    ends = np.concatenate([[0], np.cumsum(lengths)])
-    return table[expand(begin[places], lengths)].astype("<u4"), np.diff(ends[starts + np.arange(len(starts))])
+BLOCK_IDS = 1 << 21
 
 
 def write_token_files(texts: DataFrame, path: str, tokenizer: str, end: int, key: str = "doc_id",
@@ -58,15 +47,20 @@ def write_token_files(texts: DataFrame, path: str, tokenizer: str, end: int, key
                 pa.array([encode_block(np.concatenate(ids))], pa.binary())],
                 ["part", "block", "n_ids", "keys", "counts", "ids"])
 
-        for batch in slices(batches, "text", BLOCK_IDS):
-            new, lengths = text_ids(batch.column("text"), tokenizer, end)
-            if held and held + len(new) > BLOCK_IDS:
-                yield close()
-                keys, ids, counts, held, block = [], [], [], 0, block + 1
-            keys.append(batch.column("key").to_pylist())
-            ids.append(new)
-            counts.append(lengths)
-            held += len(new)
+        for batch in slices(batches, "text", BLOCK_BYTES):
+            new, lengths = word_tokenizer(tokenizer).encode(batch.column("text"), end)
+            names, ends, first = batch.column("key").to_pylist(), np.concatenate([[0], np.cumsum(lengths)]), 0
+            while first < len(names):
+                last = int(np.searchsorted(ends, ends[first] + BLOCK_IDS - held, "right")) - 1
+                if last <= first and held:
+                    yield close()
+                    keys, ids, counts, held, block = [], [], [], 0, block + 1
+                    continue
+                last = max(last, first + 1)
+                keys.append(names[first:last])
+                ids.append(new[ends[first]:ends[last]])
+                counts.append(lengths[first:last])
+                held, first = held + int(ends[last] - ends[first]), last
         if held:
             yield close()
 

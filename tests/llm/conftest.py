@@ -44,7 +44,7 @@ def _one():
 @pytest.fixture(scope="session")
 def tokenizers():
     """A function from a tokenizer file's name to its path."""
-    from hiremill.llm.word_tokens import default_tokenizer
+    from hiremill.llm.batches import default_tokenizer
     return default_tokenizer
 
 
