@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hiremill.contracts import DATA_TABLES, MAX_BATCH, MIN_BATCH
-from hiremill.functions.json import as_object, int_value, json_kind
+from hiremill.functions.json import as_object, int_value, json_kind, with_short_numbers
 
 
 def distinct_batches(batches: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def whole_document(payload: Column) -> Column:
 
 def gate_batches(batches: DataFrame) -> DataFrame:
     """Add ``data`` (array<variant>), ``received`` and ``gate`` to distinct batches."""
-    doc = whole_document(F.col("payload"))
+    doc = whole_document(with_short_numbers(F.col("payload")))
     data = F.try_variant_get(doc, "$.data", "array<variant>")
     df = batches.select("batch_id", "table_name", "received_at", data.alias("data"))
     received = F.size("data")

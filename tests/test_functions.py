@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 import brute_force as bf
 from hiremill.functions import (format_hire_datetime, json_kind, name_normal_form, null_if_token,
                                 parse_backup_datetime, parse_hire_datetime, parse_int_field)
+from hiremill.functions.json import with_short_numbers
 from hiremill.sources.csv_lines import split_fields
+from hiremill.sources.json_batches import whole_document
 
 TIME_CASES = [
     "2021-07-27T16:02:08Z", "2021-12-31T23:30:00-05:00", "2021-12-31T23:30:00+02:00", "2021-07-27 16:02:08",
@@ -69,6 +71,21 @@ def test_json_kinds(spark):
     assert got == cases
 
 
+def test_json_kinds_of_long_numbers(spark):
+    cases = {"9" * 43: "int", "-" + "8" * 60: "int", "12345678901234567890.0": "float", "1" * 45 + ".000": "float",
+             "-12345678901234567890.50": "float", "1" * 45 + "e3": "float", "0." + "1" * 45: "float", "12.0": "float",
+             "1" * 19: "int", "1" * 26: "int", "1" * 45 + "x": None, '"a"' + "1" * 45: None, "0" + "1" * 45: None}
+    df = spark.createDataFrame([(k,) for k in cases], "j string")
+    parsed = F.try_variant_get(whole_document(with_short_numbers(F.concat(F.lit('{"a":'), "j", F.lit("}")))), "$.a", "variant")
+    assert {r.j: r.k for r in df.select("j", json_kind(parsed).alias("k")).collect()} == cases
+
+
+def test_long_digits_inside_json_strings_stay(spark):
+    texts = [f'{{"a\\"{"1" * 50}": "{"2" * 50}.0"}}', f'["\\\\", "{"3" * 40}"]', '["' + '\\n' * 20000 + "4" * 40 + '"]']
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert all(r.t == r.same for r in df.select("t", with_short_numbers(F.col("t")).alias("same")).collect())
+
+
 def test_name_normal_form(spark):
     df = spark.createDataFrame([("  Human   Resources ",), ("HUMAN RESOURCES",), ("Logística",)], "n string")
     got = [r[0] for r in df.select(name_normal_form("n")).collect()]
