@@ -12,9 +12,12 @@ sorting is done blockwise, over a cover of the text:
 2. Stretches that are equal as a whole are found by their digests. What they cover goes.
 3. Where equal grams stand in different surroundings, their suffixes are sorted one bucket
    at a time. Equal strings also agree on half the bytes around the gram, before or after
-   it, so these are part of the bucket's name and a gram in a very common line is split. A string reaches from some bytes before the gram to some bytes after it; how
+   it, so these are part of the bucket's name and a gram in a very common line is
+   split. A string reaches from some bytes before the gram to some bytes after it; how
    far two surroundings agree on either side is read off the ranks of the covered
    positions, computed once per bucket, so long ties need no second comparison.
+4. A gram with more surroundings than a task should hold is not sorted: the strings
+   around it are counted by their digests, which needs no group in one place.
 """
 
 from __future__ import annotations
@@ -33,6 +36,8 @@ GRAM, PLACE_BITS = 32, 28
 NO_KEY = -(1 << 63)
 # Bytes of text and surroundings compared at once.
 BLOCK_BYTES, BLOCK_ROWS = 1_500_000, 20_000
+# Surroundings of one gram that are sorted together, at most.
+BUCKET_ROWS = 100_000
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -166,7 +171,17 @@ def shared_parts(surroundings: DataFrame, length: int) -> DataFrame:
         compare, "key long, version int, start long, stop long")
 
 
-def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
+def counted_parts(surroundings: DataFrame, length: int) -> DataFrame:
+    """What ``shared_parts`` returns, from the number of times that each string's digests occur."""
+    strings = surroundings.select("key", "version", "first", "around", F.explode(F.sequence("first", "last")).alias("start"))
+    string = F.substring("around", F.col("start") - F.col("first") + 1, F.lit(length))
+    strings = strings.select("key", "version", F.col("start").cast("long").alias("start"),
+                             F.xxhash64(string).alias("digest"), F.crc32(string).alias("check"))
+    again = strings.groupBy("digest", "check").count().where("count > 1").drop("count")
+    return strings.join(again, ["digest", "check"]).select("key", "version", "start", (F.col("start") + length).alias("stop"))
+
+
+def repeated_spans(texts: DataFrame, length: int, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """(key, version, spans) of all texts (key, version, text) with repeated strings; spans may overlap."""
     found = stretches(texts, length)
     again = found.groupBy("gram").count().where("count > 1").select("gram")
@@ -175,27 +190,29 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     kinds = found.groupBy("gram", "digest").agg(F.count("*").alias("n"), F.min(place).alias("one"))
     copies = found.join(kinds.where("n > 1").select("gram", "digest"), ["gram", "digest"]).select(
         "key", "version", F.col("first").cast("long").alias("start"), (F.col("last") + length).cast("long").alias("stop"))
-    mixed_grams = kinds.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1").select("gram")
-    open_ones = kinds.join(mixed_grams, "gram").select("gram", "one.*")
+    mixed_grams = kinds.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    open_ones = kinds.join(mixed_grams, "gram").select("gram", "kinds", "one.*")
     around = F.substring(F.col("text").cast("binary"), F.col("first") + 1, F.col("last") - F.col("first") + length)
     surroundings = texts.join(open_ones, ["key", "version"]).select(
-        "gram", "key", "version", "first", "last", "place", around.alias("around"))
-    spans = copies.union(shared_parts(surroundings, length))
+        "gram", "kinds", "key", "version", "first", "last", "place", around.alias("around"))
+    few, many = (surroundings.where(F.col("kinds") <= bucket_rows), surroundings.where(F.col("kinds") > bucket_rows))
+    spans = copies.union(shared_parts(few.drop("kinds"), length)).union(counted_parts(many, length))
     return spans.groupBy("key", "version").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
 
-def remove_repeated_strings(texts: DataFrame, length: int = 200, key: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeated_strings(texts: DataFrame, length: int = 200, key: str = "doc_id", text: str = "text",
+                            bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Every row's key with its bytes outside all repeated strings of ``length`` bytes.
 
     A string is repeated if it also starts anywhere else, in the same text or in another;
     all its occurrences go, judged on the texts as given. Columns: ``key``, ``n_bytes``,
     ``removed`` (start and stop of every removed run, in bytes) and ``kept`` (binary). A
     NULL text is empty; rows equal in key and text are two occurrences of that text. Other
-    columns are left out.
+    columns are left out. ``bucket_rows`` bounds a task's memory, not the result.
     """
     given = texts.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
     given = given.select("key", F.hash("text").alias("version"), "text")
-    joined = given.join(repeated_spans(given, length), ["key", "version"], "left").select("key", "text", "spans")
+    joined = given.join(repeated_spans(given, length, bucket_rows), ["key", "version"], "left").select("key", "text", "spans")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -41,6 +41,13 @@ def test_removal_equals_comparing_all_strings(spark, rows, tmp_path):
         assert row.kept_sha256 == sha256(kept).hexdigest()
 
 
+@pytest.mark.parametrize("bucket_rows", [1, 12])
+def test_common_grams_give_the_same_when_counted(spark, rows, bucket_rows):
+    texts = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").repartition(6)
+    found = repeated_strings.remove_repeated_strings(texts, bucket_rows=bucket_rows).collect()
+    assert [bytes(r.kept) for r in sorted(found, key=lambda r: r.doc_id)] == [kept for *_, kept in expected(rows, 200)]
+
+
 def test_cover_does_not_depend_on_neighbouring_texts(rows):
     import pyarrow as pa
     from hiremill.llm.batches import flat_text
