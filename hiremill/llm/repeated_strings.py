@@ -38,6 +38,8 @@ NO_KEY = -(1 << 63)
 BLOCK_BYTES, BLOCK_ROWS = 1_500_000, 20_000
 # Surroundings of one gram that are sorted together, at most.
 BUCKET_ROWS = 100_000
+# Tasks that share the rows of one gram in a join.
+PARTS = 8
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -181,17 +183,24 @@ def counted_parts(surroundings: DataFrame, length: int) -> DataFrame:
     return strings.join(again, ["digest", "check"]).select("key", "version", "start", (F.col("start") + length).alias("stop"))
 
 
+def join_grams(rows: DataFrame, grams: DataFrame) -> DataFrame:
+    """``rows`` joined to ``grams`` (one row a gram), with the rows of a common gram dealt over several tasks."""
+    dealt = rows.withColumn("part", F.pmod(F.hash(*rows.columns), F.lit(PARTS)))
+    everywhere = grams.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    return dealt.join(everywhere, ["gram", "part"]).drop("part")
+
+
 def repeated_spans(texts: DataFrame, length: int, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """(key, version, spans) of all texts (key, version, text) with repeated strings; spans may overlap."""
     found = stretches(texts, length)
     again = found.groupBy("gram").count().where("count > 1").select("gram")
-    found = materialize(found.join(again, "gram"), "repeated-grams")  # most grams are unique and end here
+    found = materialize(join_grams(found, again), "repeated-grams")  # most grams are unique and end here
     place = F.struct("key", "version", "first", "last", "place")
     kinds = found.groupBy("gram", "digest").agg(F.count("*").alias("n"), F.min(place).alias("one"))
     copies = found.join(kinds.where("n > 1").select("gram", "digest"), ["gram", "digest"]).select(
         "key", "version", F.col("first").cast("long").alias("start"), (F.col("last") + length).cast("long").alias("stop"))
     mixed_grams = kinds.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    open_ones = kinds.join(mixed_grams, "gram").select("gram", "kinds", "one.*")
+    open_ones = join_grams(kinds, mixed_grams).select("gram", "kinds", "one.*")
     around = F.substring(F.col("text").cast("binary"), F.col("first") + 1, F.col("last") - F.col("first") + length)
     surroundings = texts.join(open_ones, ["key", "version"]).select(
         "gram", "kinds", "key", "version", "first", "last", "place", around.alias("around"))
