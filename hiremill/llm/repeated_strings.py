@@ -183,11 +183,14 @@ def counted_parts(surroundings: DataFrame, length: int) -> DataFrame:
     return strings.join(again, ["digest", "check"]).select("key", "version", "start", (F.col("start") + length).alias("stop"))
 
 
-def join_grams(rows: DataFrame, grams: DataFrame) -> DataFrame:
-    """``rows`` joined to ``grams`` (one row a gram), with the rows of a common gram dealt over several tasks."""
+def join_grams(rows: DataFrame, grams: DataFrame, *more: str) -> DataFrame:
+    """``rows`` joined to ``grams`` on the gram and the columns ``more``, which are unique in ``grams``.
+
+    The rows of a common gram are dealt over several tasks.
+    """
     dealt = rows.withColumn("part", F.pmod(F.hash(*rows.columns), F.lit(PARTS)))
     everywhere = grams.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
-    return dealt.join(everywhere, ["gram", "part"]).drop("part")
+    return dealt.join(everywhere, ["gram", *more, "part"]).drop("part")
 
 
 def repeated_spans(texts: DataFrame, length: int, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
@@ -197,7 +200,7 @@ def repeated_spans(texts: DataFrame, length: int, bucket_rows: int = BUCKET_ROWS
     found = materialize(join_grams(found, again), "repeated-grams")  # most grams are unique and end here
     place = F.struct("key", "version", "first", "last", "place")
     kinds = found.groupBy("gram", "digest").agg(F.count("*").alias("n"), F.min(place).alias("one"))
-    copies = found.join(kinds.where("n > 1").select("gram", "digest"), ["gram", "digest"]).select(
+    copies = join_grams(found, kinds.where("n > 1").select("gram", "digest"), "digest").select(
         "key", "version", F.col("first").cast("long").alias("start"), (F.col("last") + length).cast("long").alias("stop"))
     mixed_grams = kinds.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1")
     open_ones = join_grams(kinds, mixed_grams).select("gram", "kinds", "one.*")
