@@ -126,6 +126,28 @@ def test_repeated_lines_go(documents):
         assert [tuple(s) for s in row.removed or []] == removed
 
 
+def test_passages_copied_into_lines_go(spark):
+    draw = random.Random(8)
+    # Made-up words; the passage stands in the middle of a line, of a sentence and over two lines.
+    say = lambda n: " ".join("".join(draw.choices("abcdefgh", k=6)) for _ in range(n))
+    copies = []
+    for key in range(1, 40):
+        passage, before, after = say(51), say(20), say(20)
+        copies.append((key, passage, before, after, passage.upper().replace(" ", "\n" if key % 3 == 0 else "  ", 30)))
+    rows = [(key, f"{say(7)} {passage} {say(9)}") for key, passage, *_ in copies]
+    rows += [(100 + key, f"{before} {copy} {after}") for key, _, before, after, copy in copies]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {r.doc_id: r for r in line_dedup.remove_repeated_lines(texts, spans="removed").collect()}
+    for key, text in rows[:len(copies)]:
+        assert (kept[key].text, kept[key].removed) == (text, None)
+    for (key, text), (_, _, before, after, copy) in zip(rows[len(copies):], copies):
+        got = kept[key]
+        assert got.text.startswith(before) and got.text.endswith(after)
+        assert len(got.text.split()) <= 40 + 16
+        (span,) = got.removed
+        assert (text[:span.start] + text[span.stop:]).split() == got.text.split()
+
+
 def test_line_dedup_of_odd_tables(clashing, empty):
     kept = line_dedup.remove_repeated_lines(clashing)
     assert kept.columns == clashing.columns
