@@ -2,12 +2,12 @@
 
 A k-mer is an anchor if its smallest s-mer lies at one of its two ends. That depends
 on the k-mer alone, so the same passage gives the same anchors wherever it stands, and
-two documents are compared by the anchors they share at matching positions.
+two documents are compared by the anchors they share in the same order.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from bisect import bisect_left
 from collections.abc import Iterator
 from hashlib import sha256
 
@@ -59,16 +59,20 @@ def fingerprint(text: bytes) -> str:
 
 
 def likeness(a: str, b: str) -> float:
-    """The estimated share of anchors that two texts have in common, all moved by the same distance.
+    """The estimated share of anchors that two texts have in common, in the same order in both.
 
+    Counted are those on the longest such chain, so words put in or left out elsewhere do not matter.
     1 for equal fingerprints, two empty ones included; 0 if nothing is shared.
     """
     if a == b:
         return 1.0
     left, right = ({x[i:i + 12]: int(x[i + 12:i + 20], 16) for i in range(0, len(x), 20)} for x in (a, b))
     sample = sorted(left.keys() | right.keys())[:ANCHORS]
-    moved = Counter(left[h] - right[h] for h in sample if h in left and h in right)
-    shared = max(moved.values(), default=0)
+    lasts: list[int] = []  # the lowest place in ``b`` at which a chain of each length can end
+    for _, place in sorted((left[h], right[h]) for h in sample if h in left and h in right):
+        at = bisect_left(lasts, place)
+        lasts[at:at + 1] = [place]
+    shared = len(lasts)
     return 2 * shared / (len(sample) + shared) if sample else 0.0
 
 

@@ -184,6 +184,15 @@ def test_syncmers_do_not_depend_on_what_stands_around():
     assert syncmers.likeness(syncmers.fingerprint(passage), syncmers.fingerprint(before)) < 0.1
 
 
+def test_likeness_survives_words_of_another_length():
+    draw = random.Random(3)
+    words = ["".join(draw.choices("abcdefgh", k=draw.randint(3, 8))) for _ in range(400)]
+    changed = [w + "xy" if i % 80 == 40 else w for i, w in enumerate(words)]
+    whole, near, turned = (syncmers.fingerprint(" ".join(w).encode()) for w in (words, changed, words[200:] + words[:200]))
+    assert syncmers.likeness(whole, near) == syncmers.likeness(near, whole) > 0.85
+    assert 0.4 < syncmers.likeness(whole, turned) < 0.85
+
+
 def test_syncmers_of_odd_tables(clashing, empty):
     assert syncmers.compare_with_next(clashing).count() == 4
     assert syncmers.compare_with_next(empty).count() == 0
