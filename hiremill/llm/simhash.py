@@ -43,13 +43,14 @@ def fingerprint(text: str | None, width: int) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def add_fingerprints(texts: DataFrame, width: int = 3, text: str = "text", into: str = "simhash") -> DataFrame:
-    """``texts`` with its SimHash (a long with the same 64 bits) in ``into`` instead of ``text``.
+def add_fingerprints(texts: DataFrame, width: int = 3, text: str = "text", into: str = "simhash",
+                     keep_text: bool = False) -> DataFrame:
+    """``texts`` with its SimHash (a long with the same 64 bits) in ``into``, instead of ``text`` or beside it.
 
     Words are what ASCII white space separates, with A-Z in lower case; a shingle is
     ``width`` words, or all of a shorter text. A text without words, or NULL, has 0.
     """
-    kept = [f for f in texts.schema if f.name not in (text, into)]
+    kept = [f for f in texts.schema if f.name != into and (keep_text or f.name != text)]
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -57,7 +58,7 @@ def add_fingerprints(texts: DataFrame, width: int = 3, text: str = "text", into:
             yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in kept), pa.array(prints.view(np.int64))],
                                              [*(f.name for f in kept), into])
 
-    return texts.select(*(f.name for f in kept), text).mapInArrow(
+    return texts.select(*dict.fromkeys([*(f.name for f in kept), text])).mapInArrow(
         add, T.StructType([*kept, T.StructField(into, T.LongType())]))
 
 
@@ -86,6 +87,13 @@ def near_fingerprints(prints: DataFrame) -> DataFrame:
     return pairs.select("a", "b")
 
 
+def add_components(groups: DataFrame) -> DataFrame:
+    """(simhash, first, component) for distinct fingerprints; the component is the smallest fingerprint in it."""
+    found = connected_components(near_fingerprints(groups))
+    merged = groups.join(found.withColumnRenamed("node", "simhash"), "simhash", "left")
+    return merged.select("simhash", "first", F.coalesce("component", "simhash").alias("component"))
+
+
 def near_duplicates(texts: DataFrame, width: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(``key``, ``simhash``, ``component_id``) per row: documents reachable over links share a component.
 
@@ -94,15 +102,26 @@ def near_duplicates(texts: DataFrame, width: int = 3, key: str = "doc_id", text:
     component of the others like it, NULL if there are none.
     """
     prints = materialize(add_fingerprints(texts.select(key, text), width, text), "simhash")
-    groups = prints.groupBy("simhash").agg(F.min(key).alias("first"))
-    found = connected_components(near_fingerprints(groups))
-    merged = groups.join(found.withColumnRenamed("node", "simhash"), "simhash", "left")
-    merged = merged.select("simhash", "first", F.coalesce("component", "simhash").alias("component"))
+    merged = add_components(prints.groupBy("simhash").agg(F.min(key).alias("first")))
     lowest = merged.groupBy("component").agg(F.min("first").alias("component_id"))
     labels = merged.join(lowest, "component").select("simhash", "component_id")
     return prints.join(labels, "simhash").select(key, "simhash", "component_id")
 
 
+def keep_one_of_each(texts: DataFrame, width: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row of each group of near copies, its columns unchanged: the one with the lowest ``key``, NULL last.
+
+    Repeated rows and rows without a key are copies like any others. The rows are numbered and
+    written once, so exactly one of several equal ones stays.
+    """
+    rows = add_fingerprints(texts.withColumn("__row", F.monotonically_increasing_id()), width, text, "__simhash", keep_text=True)
+    rows = materialize(rows, "numbered-texts")
+    place = F.struct(F.col(key).isNull().alias("absent"), F.col(key).alias("key"), F.col("__row").alias("row"))
+    merged = add_components(rows.groupBy(F.col("__simhash").alias("simhash")).agg(F.min(place).alias("first")))
+    kept = merged.groupBy("component").agg(F.min("first").alias("first")).select(F.col("first.row").alias("__row"))
+    return rows.join(kept, "__row", "left_semi").select(*texts.columns)
+
+
 def run_simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     found = near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))
