@@ -18,7 +18,7 @@ RULES: dict[str, Callable[[Column], Column]] = {
     "few_words": lambda m: m["n_words"] < 50,
     "repeated_words": lambda m: 100 * m["n_repeat_words"] > 50 * m["n_words"],
     "symbols": lambda m: 10 * m["n_symbols"] > m["n_words"],
-    "repeated_lines": lambda m: 10 * m["n_dup_lines"] > 3 * m["n_lines"],
+    "repeated_lines": lambda m: 10 * m["dup_line_chars"] > 3 * m["line_chars"],
     "shouting": lambda m: 2 * m["n_capitals"] > m["word_chars"],
     "long_words": lambda m: m["word_chars"] > 20 * m["n_words"],
 }
@@ -57,15 +57,18 @@ def measure(text: Column) -> Column:
     words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     found = lambda pattern: F.length(F.regexp_replace(text, pattern, "")).cast("long")
-    line_counts = let(lines, lambda x: F.struct(F.size(x).cast("long").alias("n"),
-                                                F.size(F.array_distinct(x)).cast("long").alias("distinct")))
+    chars = lambda x: F.length(F.array_join(x, "")).cast("long")
+    line_counts = let(let(lines, lambda x: F.struct(x.alias("all"), F.array_distinct(x).alias("distinct"))),
+                      lambda x: F.struct((F.size(x["all"]) - F.size(x["distinct"])).cast("long").alias("n_dup"),
+                                         chars(x["all"]).alias("chars"), chars(x["distinct"]).alias("distinct_chars")))
     return let(F.struct(words.alias("words"), line_counts.alias("lines")), lambda m: F.struct(
         F.size(m["words"]).cast("long").alias("n_words"),
         F.length(F.array_join(m["words"], "")).cast("long").alias("word_chars"),
         found(r"[^#*$%&|<>]+").alias("n_symbols"),
-        (m["lines"]["n"] - m["lines"]["distinct"]).alias("n_dup_lines"),
+        m["lines"]["n_dup"].alias("n_dup_lines"),
         repeated_word_count(m["words"]).alias("n_repeat_words"),
-        m["lines"]["n"].alias("n_lines"),
+        m["lines"]["chars"].alias("line_chars"),
+        (m["lines"]["chars"] - m["lines"]["distinct_chars"]).alias("dup_line_chars"),
         found(r"\P{Lu}+").alias("n_capitals")))
 
 

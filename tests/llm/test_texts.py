@@ -45,6 +45,13 @@ def test_quality_policies(spark, documents, clashing, empty):
     assert alone.removed_alone == judged.where("ledger.failed = 1").count() and bits
 
 
+def test_repeated_lines_weigh_by_their_length(spark):
+    long, other = (" ".join(f"{w}{i}" for i in range(60)) for w in ("word", "term"))
+    rows = [(1, f"Short line\n{long}\nShort line"), (2, f"{long}\n{long}\n{other}"), (3, f"{long}\na\nb\nc\nd\n{long}")]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    assert [r.doc_id for r in quality_rules.keep_good(texts, ["repeated_lines"]).collect()] == [1]
+
+
 def test_quality_plan_has_no_python(spark, documents):
     plan = quality_rules.keep_good(documents)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan
