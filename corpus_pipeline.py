@@ -34,8 +34,8 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The pieces of all documents with their places in the training sequences."""
-    return packing.pack_documents(docs)
+    """The pieces of all documents with their token ids and their places in the training sequences."""
+    return packing.pack_documents(docs, with_ids=True)
 
 
 STAGES = [

@@ -239,6 +239,8 @@ def run_packing(spark: SparkSession, folder: str, capacity: int = 2048, tokenize
     return pack_documents(spark.read.parquet(f"{folder}/documents.parquet"), capacity, tokenizer)
 
 
-def pack_documents(documents: DataFrame, capacity: int = 2048, tokenizer: str | None = None, end: int = 0) -> DataFrame:
-    """Cut ``documents`` into pieces of at most ``capacity`` tokens and pack them."""
-    return pack(cut_documents(documents, tokenizer or default_tokenizer("byte_bpe_50k.json"), capacity, end), capacity)
+def pack_documents(documents: DataFrame, capacity: int = 2048, tokenizer: str | None = None, end: int = 0,
+                   with_ids: bool = False) -> DataFrame:
+    """Cut ``documents`` into pieces of at most ``capacity`` tokens, with their ids on request, and pack them."""
+    tokenizer = tokenizer or default_tokenizer("byte_bpe_50k.json")
+    return pack(cut_documents(documents, tokenizer, capacity, end, with_ids=with_ids), capacity)

@@ -1,4 +1,5 @@
 import random
+import zlib
 
 import corpus_pipeline
 
@@ -14,3 +15,9 @@ def test_one_document_of_each_group_of_near_copies_stays(spark):
     assert kept.columns == docs.columns
     assert {(r.doc_id, r.text) for r in kept.collect()} == {(None, alone), (4, twice), (7, mixed), (None, unnamed)}
     assert kept.count() == 4
+
+
+def test_packed_pieces_carry_their_token_ids(spark, documents):
+    pieces = corpus_pipeline.packed(spark, documents, "").collect()
+    assert len(pieces) >= documents.count()
+    assert all(len(p.ids) == 4 * p.length and zlib.crc32(p.ids) == p.ids_crc32 for p in pieces)
