@@ -60,28 +60,41 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+def unused(name: str, columns: list[str]) -> str:
+    """``name``, or a longer form of it that no column has."""
+    while name.lower() in map(str.lower, columns):
+        name += "_"
+    return name
+
+
 class PieceCache:
-    """Token ids of text pieces, encoded once and remembered up to ``limit`` pieces.
+    """Token ids of text pieces, encoded once and remembered in up to about ``limit`` bytes.
 
-    ``encode`` maps a list of strings to a list of id lists. The cache lives as
-    long as the Python worker and only saves time: a piece that is not in it is
-    encoded again. Pieces over 64 characters are never kept.
+    ``encode`` maps a list of strings to a list of id lists. The cache only saves time: a
+    piece that is not in it is encoded again. Tasks empty it when they end, since workers
+    live on. Pieces over 64 characters are never kept.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], limit: int = 300_000):
-        self.encode, self.limit, self.known = encode, limit, {}
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], limit: int = 24_000_000):
+        self.encode, self.limit = encode, limit
+        self.clear()
+
+    def clear(self) -> None:
+        """Forget all pieces."""
+        self.known, self.size = {}, 0
 
     def packed(self, pieces: list[str]) -> list[bytes]:
         """Per piece its ids as little-endian unsigned 32-bit integers."""
         found = list(map(self.known.get, pieces))
         missing = [i for i, ids in enumerate(found) if ids is None]
         if missing:
-            if len(self.known) > self.limit:
-                self.known = {}
+            if self.size > self.limit:
+                self.clear()
             for i, ids in zip(missing, self.encode([pieces[i] for i in missing])):
                 found[i] = array("I", ids).tobytes()
                 if len(pieces[i]) <= 64:
                     self.known[pieces[i]] = found[i]
+                    self.size += 200 + len(pieces[i]) + len(found[i])  # with what Python needs for each entry
         return found
 
     def table(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

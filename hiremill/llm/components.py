@@ -20,7 +20,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a > b").distinct()
     links = materialize(links, "links")
     seen = None
-    while (state := links.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_003)).first()) != seen:
+    while (state := links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()) != seen:
         seen = state
         both = links.union(links.select("b", "a"))
         nearest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))

@@ -117,6 +117,18 @@ def learn_languages(texts: DataFrame, key: str = "doc_id", text: str = "text", l
     return train([*zip(map(np.asarray, bags["buckets"]), map(np.asarray, bags["counts"]))], bags["label"].tolist())
 
 
+def predict(column: pa.Array, model: Model | None) -> tuple[list[str], np.ndarray]:
+    """The language of every text and how likely it is; ``und`` and 0 for a text without letters, or without a model."""
+    found, sure = [UNKNOWN] * len(column), np.zeros(len(column))
+    for i, text in enumerate(column if model else ()):
+        buckets = trigrams(text.as_py() or "")
+        if len(buckets):
+            chances = softmax(model.scores.take(buckets, 0).mean(0) + model.bias)
+            best = int(chances.argmax())
+            found[i], sure[i] = model.languages[best], chances[best]
+    return found, sure
+
+
 def identify_languages(texts: DataFrame, model: Model | None, text: str = "text") -> DataFrame:
     """``texts`` with ``lang_pred`` and its calibrated probability ``score`` instead of ``text``.
 
@@ -127,13 +139,7 @@ def identify_languages(texts: DataFrame, model: Model | None, text: str = "text"
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text):
-            found, sure = [UNKNOWN] * batch.num_rows, np.zeros(batch.num_rows)
-            for i, t in enumerate(batch.column(text).to_pylist() if model else ()):
-                buckets = trigrams(t or "")
-                if len(buckets):
-                    chances = softmax(model.scores.take(buckets, 0).mean(0) + model.bias)
-                    best = int(chances.argmax())
-                    found[i], sure[i] = model.languages[best], chances[best]
+            found, sure = predict(batch.column(text), model)
             yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in kept), pa.array(found), pa.array(sure)],
                                              [*(f.name for f in kept), "lang_pred", "score"])
 
@@ -148,9 +154,12 @@ def held_out(key: Column) -> Column:
 
 def keep_identified(texts: DataFrame, model: Model | None, least: float = 0.5, text: str = "text") -> DataFrame:
     """The rows whose language is known with probability ``least`` or more, with their columns unchanged."""
-    whole = texts.select(F.struct("*").alias("row"), F.col(text).alias("text"))
-    kept = identify_languages(whole, model).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least))
-    return kept.select("row.*")
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, text):
+            found, sure = predict(batch.column(text), model)
+            yield batch.filter(pa.array((sure >= least) & (np.array(found) != UNKNOWN)))
+
+    return texts.mapInArrow(keep, texts.schema)
 
 
 def run_language_id(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,15 +18,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hiremill.llm.batches import unused
 from hiremill.llm.syncmers import mixed
 from hiremill.session import materialize
 
-# Shorter lines (list marks, headings, sign-offs) are part of a text's form, not copied passages.
-MIN_WORDS = 5
+# Shorter lines (list marks, headings, sign-offs, license notes) are part of a text's form, not copied passages.
+MIN_WORDS = 15
 # Words of a window, of the groups compared in it, and of the shortest run of repeated windows that goes. The first and the last
 # window of a copied passage start and end at most 8 words inside it, so one of 51 words always goes.
 WINDOW, GROUP, PASSAGE_WORDS = 12, 3, 35
 LINE_DIGEST = 16
+# The units of a digest with more than this part of all repeated ones are dealt over several tasks.
+HOT = 1000
 POWERS = np.uint64(0x9E3779B97F4A7C15) ** np.arange(WINDOW, dtype=np.uint64)
 PLACES = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
 SPACES = np.array([chr(c).isspace() for c in range(0x3002)])
@@ -99,12 +102,21 @@ def repeated_units(texts: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     units = unit_places(texts, min_words)
     # Most units occur once; their digests alone tell, so only the others' places are ranked.
-    common = units.groupBy("digest").count().where("count > 1").select("digest")
-    units = materialize(units.join(common, "digest", "left_semi"), "repeated-units")
-    first = units.groupBy("digest").agg(F.min(F.struct("key", "version", "start")).alias("first"))
+    common = materialize(units.groupBy("digest").count().where("count > 1"), "repeated-digests")
+    share = (common.agg(F.sum("count")).first()[0] or 0) // HOT + 1
+    hot = common.where(F.col("count") > share).select("digest", F.ceil(F.col("count") / share).cast("int").alias("parts"))
+
+    def dealt(rows: DataFrame) -> DataFrame:  # fewer than HOT digests have more than their share
+        return rows.join(F.broadcast(hot), "digest", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    units = dealt(units).withColumn("part", F.pmod(F.hash("key", "version", "start"), F.col("parts")))
+    units = materialize(units.join(dealt(common).select("digest", every_part), ["digest", "part"], "left_semi"), "repeated-units")
+    first = units.groupBy("digest", "parts").agg(F.min(F.struct("key", "version", "start")).alias("first"))
+    first = first.select("digest", "first", every_part)
     line = F.length("digest") == LINE_DIGEST
     same = F.col("key").eqNullSafe(F.col("first.key")) & (F.col("version") == F.col("first.version"))
-    return (units.join(first, "digest").where(~(same & (~line | (F.col("start") == F.col("first.start")))))
+    return (units.join(first, ["digest", "part"]).where(~(same & (~line | (F.col("start") == F.col("first.start")))))
             .groupBy("key", "version").agg(F.sort_array(F.collect_set(F.struct("start", "stop", line.alias("line")))).alias(
                 "spans")))
 
@@ -163,23 +175,24 @@ def remove_repeated_lines(texts: DataFrame, min_words: int = MIN_WORDS, key: str
     """
     version: Column = F.xxhash64(F.coalesce(F.col(text), F.lit("")))
     cut = repeated_units(texts.select(F.col(key).alias("key"), version.alias("version"), F.col(text).alias("text")), min_words)
-    cut = cut.select(F.col("key").alias("__key"), F.col("version").alias("__version"), F.col("spans").alias("__spans"))
     names = [c for c in texts.columns if c != spans]
-    joined = texts.select(*names).join(cut, F.col(key).eqNullSafe(F.col("__key")) & (version == F.col("__version")), "left")
+    places_name, *ids = (unused(n, names) for n in ("__spans", "__key", "__version"))
+    cut = cut.toDF(*ids, places_name)
+    joined = texts.select(*names).join(cut, F.col(key).eqNullSafe(F.col(ids[0])) & (version == F.col(ids[1])), "left")
     found = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("stop", T.LongType())]))
     schema = T.StructType([texts.schema[c] for c in names] + ([T.StructField(spans, found)] if spans else []))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, places = [], []
-            for whole, lost in zip(batch.column(text).to_pylist(), batch.column("__spans").to_pylist()):
+            for whole, lost in zip(batch.column(text).to_pylist(), batch.column(places_name).to_pylist()):
                 cuts = places_to_cut(whole, lost) if lost else []
                 kept.append(cut_out(whole, cuts) if cuts else whole)
                 places.append([{"start": a, "stop": b} for a, b in cuts] or None)
             columns = [pa.array(kept, pa.string()) if c == text else batch.column(c) for c in names]
             yield pa.RecordBatch.from_arrays(columns + [pa.array(places, PLACES)] * bool(spans), schema.names)
 
-    return joined.select(*names, "__spans").mapInArrow(remove, schema)
+    return joined.select(*names, places_name).mapInArrow(remove, schema)
 
 
 def run_line_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import zlib
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hiremill.llm.batches import default_tokenizer, slices
-from hiremill.llm.byte_bpe import encode_texts
+from hiremill.llm.batches import default_tokenizer, slices, unused
+from hiremill.llm.byte_bpe import encode_texts, vocabulary
 from hiremill.session import materialize
 
 # Pieces over this part of a sequence are large; the others fill what is left.
@@ -150,20 +150,27 @@ def place(plan: Plan, slots: list[list[list[int]]], times: int) -> None:
     plan.sequences += times
 
 
-def pack(pieces: DataFrame, capacity: int, length: str = "length") -> DataFrame:
+def pack(pieces: DataFrame, capacity: int, length: str = "length",
+         prepare: tuple[Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], T.StructType] | None = None) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``, in about as few sequences as can hold them.
 
     Lengths are whole numbers from 1 to ``capacity``; a piece whose length is NULL or
     below 1 takes no room and gets NULL for both. Every row is kept, repeated rows
     included. Columns that are already named ``sequence_id`` or ``offset`` are replaced.
+
+    ``prepare`` makes the pieces from the rows given, a function over Arrow batches and the
+    schema it returns, in the same pass that counts them.
     """
-    pieces = pieces.drop("sequence_id", "offset")
-    names = pieces.columns
-    inner = T.StructType([*pieces.schema, T.StructField("__task", T.IntegerType()), T.StructField("__rank", T.LongType())])
+    make, schema = prepare or (iter, pieces.drop("sequence_id", "offset").schema)
+    if not prepare:
+        pieces = pieces.select(*schema.names)
+    names = schema.names
+    task_name, rank_name, size_name = (unused(n, names) for n in ("__task", "__rank", "__size"))
+    inner = T.StructType([*schema, T.StructField(task_name, T.IntegerType()), T.StructField(rank_name, T.LongType())])
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, task = np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
-        for batch in batches:
+        for batch in make(batches):
             sizes = np.clip(batch.column(length).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64), 0, None)
             if len(sizes) and sizes.max() > capacity:
                 raise ValueError(f"a piece is longer than a sequence of {capacity}")
@@ -173,44 +180,42 @@ def pack(pieces: DataFrame, capacity: int, length: str = "length") -> DataFrame:
             ranks[order] = np.arange(len(sizes)) - np.searchsorted(ordered, ordered) + seen[ordered]
             seen += np.bincount(sizes, minlength=capacity + 1)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(sizes), task, np.int32)), pa.array(ranks)],
-                                             [*batch.schema.names, "__task", "__rank"])
+                                             inner.names)
 
     ranked = materialize(pieces.mapInArrow(rank, inner), "ranked-pieces")
     size = F.greatest(F.coalesce(F.col(length), F.lit(0)), F.lit(0)).cast("long")
-    by_task = ranked.groupBy(size.alias("__size"), "__task").agg(F.count("*").alias("n"))
-    earlier = Window.partitionBy("__size").orderBy("__task")
-    by_task = by_task.withColumn("__before", F.sum("n").over(earlier) - F.col("n"))
-    totals = {r[0]: r[1] for r in ranked.groupBy(size).count().collect() if r[0]}
+    by_task = ranked.groupBy(size.alias(size_name), task_name).agg(F.count("*").alias("n"))
+    earlier = Window.partitionBy(size_name).orderBy(task_name)
+    before = unused("__before", names)
+    # Written first, so that Spark knows how small these counts are beside the pieces they are joined to.
+    by_task = materialize(by_task.select(size_name, task_name, (F.sum("n").over(earlier) - F.col("n")).alias(before), "n"),
+                          "pieces-by-task")
+    totals = {r[0]: r[1] for r in by_task.groupBy(size_name).agg(F.sum("n")).collect() if r[0]}
     rows = np.array(plan_sequences(totals, capacity).rows or np.zeros((0, 5)), np.int64)
     rows = rows[np.lexsort((rows[:, 1], rows[:, 0]))]
-    keys = rows[:, 0] << 48 | rows[:, 1]
-    schema = T.StructType([*pieces.schema, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
+    shorter = np.zeros(capacity + 1, np.int64)  # pieces of every lower length: a rank after them is a place among all
+    for n, count in totals.items():
+        shorter[n + 1:] += count
+    keys = shorter[rows[:, 0]] + rows[:, 1]
+    placed = T.StructType([*schema, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, ranks = (batch.column(c).to_numpy() for c in ("__size", "__rank"))
-            at = np.maximum(np.searchsorted(keys, sizes << 48 | ranks, "right") - 1, 0)
+            sizes, ranks = (batch.column(c).to_numpy() for c in (size_name, rank_name))
+            at = np.maximum(np.searchsorted(keys, shorter[sizes] + ranks, "right") - 1, 0)
             found = rows[at] if len(rows) else np.zeros((len(sizes), 5), np.int64)
             yield pa.RecordBatch.from_arrays([
                 *(batch.column(n) for n in names), pa.array(found[:, 3] + ranks - found[:, 1], mask=sizes == 0),
-                pa.array(found[:, 4], mask=sizes == 0)], [*names, "sequence_id", "offset"])
+                pa.array(found[:, 4], mask=sizes == 0)], placed.names)
 
-    return (ranked.withColumn("__size", size).join(by_task.drop("n"), ["__size", "__task"])
-            .withColumn("__rank", F.col("__rank") + F.col("__before"))
-            .select(*names, "__size", "__rank").mapInArrow(look_up, schema))
+    return (ranked.withColumn(size_name, size).join(by_task.drop("n"), [size_name, task_name])
+            .withColumn(rank_name, F.col(rank_name) + F.col(before))
+            .select(*names, size_name, rank_name).mapInArrow(look_up, placed))
 
 
-def cut_documents(texts: DataFrame, tokenizer: str, capacity: int, end: int, key: str = "doc_id", text: str = "text",
-                  with_ids: bool = False) -> DataFrame:
-    """Pieces of at most ``capacity`` tokens of every document, each document closed by the id ``end``.
-
-    Only a longer document is cut: all its pieces are full but the first. Columns:
-    ``key``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length``,
-    ``ids_crc32`` and, on request, ``ids`` (binary, little-endian unsigned 32-bit). A
-    NULL or empty text is one piece with only the end id. Repeated rows and NULL keys
-    are documents of their own; other columns are left out.
-    """
-    kind = texts.schema[key].dataType
+def piece_cutter(kind: T.DataType, tokenizer: str, capacity: int, end: int, key: str = "doc_id", text: str = "text",
+                 with_ids: bool = False) -> tuple[Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], T.StructType]:
+    """What ``cut_documents`` does to Arrow batches of ``key`` (of type ``kind``) and ``text``, and the schema of its rows."""
     schema = T.StructType([T.StructField(key, kind), T.StructField("piece", T.IntegerType()),
                            T.StructField("start", T.LongType()), T.StructField("length", T.LongType()),
                            T.StructField("ids_crc32", T.LongType())] + [T.StructField("ids", T.BinaryType())] * with_ids)
@@ -231,7 +236,22 @@ def cut_documents(texts: DataFrame, tokenizer: str, capacity: int, end: int, key
                        pa.array(stops - starts), pa.array(map(zlib.crc32, parts), pa.int64())]
             yield pa.RecordBatch.from_arrays(columns + [pa.array(parts, pa.binary())] * with_ids, schema.names)
 
-    return texts.select(key, text).mapInArrow(cut, schema)
+        vocabulary(tokenizer).cache.clear()
+
+    return cut, schema
+
+
+def cut_documents(texts: DataFrame, tokenizer: str, capacity: int, end: int, key: str = "doc_id", text: str = "text",
+                  with_ids: bool = False) -> DataFrame:
+    """Pieces of at most ``capacity`` tokens of every document, each document closed by the id ``end``.
+
+    Only a longer document is cut: all its pieces are full but the first. Columns:
+    ``key``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length``,
+    ``ids_crc32`` and, on request, ``ids`` (binary, little-endian unsigned 32-bit). A
+    NULL or empty text is one piece with only the end id. Repeated rows and NULL keys
+    are documents of their own; other columns are left out.
+    """
+    return texts.select(key, text).mapInArrow(*piece_cutter(texts.schema[key].dataType, tokenizer, capacity, end, key, text, with_ids))
 
 
 def run_packing(spark: SparkSession, folder: str, capacity: int = 2048, tokenizer: str | None = None) -> DataFrame:
@@ -243,4 +263,5 @@ def pack_documents(documents: DataFrame, capacity: int = 2048, tokenizer: str |
                    with_ids: bool = False) -> DataFrame:
     """Cut ``documents`` into pieces of at most ``capacity`` tokens, with their ids on request, and pack them."""
     tokenizer = tokenizer or default_tokenizer("byte_bpe_50k.json")
-    return pack(cut_documents(documents, tokenizer, capacity, end, with_ids=with_ids), capacity)
+    cutter = piece_cutter(documents.schema["doc_id"].dataType, tokenizer, capacity, end, with_ids=with_ids)
+    return pack(documents.select("doc_id", "text"), capacity, prepare=cutter)

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hiremill.llm.batches import unused
 from hiremill.llm.components import connected_components
 from hiremill.session import materialize
 
@@ -114,12 +115,13 @@ def keep_one_of_each(texts: DataFrame, width: int = 3, key: str = "doc_id", text
     Repeated rows and rows without a key are copies like any others. The rows are numbered and
     written once, so exactly one of several equal ones stays.
     """
-    rows = add_fingerprints(texts.withColumn("__row", F.monotonically_increasing_id()), width, text, "__simhash", keep_text=True)
+    number, bits = unused("__row", texts.columns), unused("__simhash", texts.columns)
+    rows = add_fingerprints(texts.withColumn(number, F.monotonically_increasing_id()), width, text, bits, keep_text=True)
     rows = materialize(rows, "numbered-texts")
-    place = F.struct(F.col(key).isNull().alias("absent"), F.col(key).alias("key"), F.col("__row").alias("row"))
-    merged = add_components(rows.groupBy(F.col("__simhash").alias("simhash")).agg(F.min(place).alias("first")))
-    kept = merged.groupBy("component").agg(F.min("first").alias("first")).select(F.col("first.row").alias("__row"))
-    return rows.join(kept, "__row", "left_semi").select(*texts.columns)
+    place = F.struct(F.col(key).isNull().alias("absent"), F.col(key).alias("key"), F.col(number).alias("row"))
+    merged = add_components(rows.groupBy(F.col(bits).alias("simhash")).agg(F.min(place).alias("first")))
+    kept = merged.groupBy("component").agg(F.min("first").alias("first")).select(F.col("first.row").alias(number))
+    return rows.join(kept, number, "left_semi").select(*texts.columns)
 
 
 def run_simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,12 +31,18 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def whole_text(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """``text`` as a single anchor."""
+    return np.frombuffer(sha256(text).digest()[:8] if text else b"", "<u8"), np.zeros(min(len(text), 1), np.int64)
+
+
 def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and byte positions of the closed syncmers of ``text``; a shorter text is one anchor."""
+    """Hashes and byte positions of the closed syncmers of ``text``.
+
+    A text without any, as short ones may be, is one anchor as a whole; an empty one has none.
+    """
     if len(text) < K:
-        text = text.ljust(K, b"\0") if text else b""
-        if not text:
-            return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        return whole_text(text)
     data = np.frombuffer(text, np.uint8)
     small = mixed(np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, S)).view("<u8").ravel())
     window, lowest = K - S + 1, small
@@ -47,6 +53,8 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
         reach += step
     n = len(lowest)
     at = np.flatnonzero((small[:n] == lowest) | (small[window - 1:] == lowest))
+    if not len(at):
+        return whole_text(text)
     whole = mixed(small[at] + mixed(small[at + S] + mixed(small[at + 2 * S])))
     return whole, at
 

@@ -30,11 +30,12 @@ def write_token_files(texts: DataFrame, path: str, tokenizer: str, end: int, key
     """Encode ``text`` of every row and write the ids to the new folder ``path``, in ascending ``key`` order.
 
     ``end`` is appended to each document. A NULL or empty text has only that id; a
-    NULL key sorts first, and rows that share a key follow each other by text. Other
+    NULL key sorts first, and rows that share a key follow each other by a hash of their texts. Other
     columns are not stored. A table without rows gives a folder without blocks.
     """
     ordered = (texts.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-               .repartitionByRange("key", "text").sortWithinPartitions("key", "text"))
+               .withColumn("digest", F.xxhash64("text"))  # ranges are planned on the driver, which should see no texts
+               .repartitionByRange("key", "digest").sortWithinPartitions("key", "digest", "text").drop("digest"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, block = TaskContext.get().partitionId(), 0

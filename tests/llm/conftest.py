@@ -33,7 +33,8 @@ def clashing(spark):
             (None, "no key but some words in it", None, "b"), (2, None, 3, None)]
     return spark.createDataFrame(rows, "doc_id long, text string, key long, score string").withColumns(
         {c: _one() for c in ("n_tokens", "ids", "simhash", "sequence_id", "offset", "version", "spans", "part", "lang_pred",
-                             "component_id", "failed", "__text", "length", "digest")})
+                             "component_id", "failed", "__text", "length", "digest",
+                             "__row", "__simhash", "__spans", "__key", "__version", "__task", "__rank")})
 
 
 def _one():

@@ -1,6 +1,7 @@
 import hashlib
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ def expected_quality(text):
     text = text or ""
     words, lines = WORD.findall(text), [line for line in text.split("\n") if WORD.search(line)]
     windows = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
-    covered = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(3)} if len(words) < 2000 else set()
+    times = Counter(windows)
+    covered = {i + k for i, w in enumerate(windows) if times[w] > 1 for k in range(3)}
     return (len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text), len(lines) - len(set(lines)), len(covered))
 
 
@@ -23,8 +25,7 @@ def test_quality_measurements(spark, folder, documents):
     for row in documents.collect():
         got = found[row.doc_id]
         n_words, *_, repeated = want = expected_quality(row.text)
-        if n_words < 2000:
-            assert (got.n_words, got.word_chars, got.n_symbols, got.n_dup_lines, got.n_repeat_words) == want
+        assert (got.n_words, got.word_chars, got.n_symbols, got.n_dup_lines, got.n_repeat_words) == want
         assert got.base_failed == (n_words < 50 or 100 * got.n_repeat_words > 50 * n_words)
         assert not (got.kept and got.base_failed)
 
@@ -39,10 +40,9 @@ def test_quality_policies(spark, documents, clashing, empty):
     assert quality_rules.keep_good(clashing).columns == clashing.columns
     assert quality_rules.keep_good(empty).count() == 0
     table = {(r.policy, r.rule): r for r in quality_rules.ablations(judged.select("ledger.failed")).collect()}
-    bits = [r.failed for r in rows.values() for _ in range(1)]
     alone = table["strict", "few_words"]
     assert alone.failing == judged.where(F.col("ledger.failed").bitwiseAND(1) != 0).count() >= alone.removed_alone
-    assert alone.removed_alone == judged.where("ledger.failed = 1").count() and bits
+    assert alone.removed_alone == judged.where("ledger.failed = 1").count()
 
 
 def test_repeated_lines_weigh_by_their_length(spark):
@@ -117,7 +117,7 @@ def test_components(spark):
 
 
 def test_repeated_lines_go(documents):
-    kept = line_dedup.remove_repeated_lines(documents, spans="removed").collect()
+    kept = line_dedup.remove_repeated_lines(documents, 5, spans="removed").collect()
     seen = set()
     for row, source in zip(sorted(kept, key=lambda r: r.doc_id), sorted(documents.collect(), key=lambda r: r.doc_id)):
         lines, removed, at = [], [], 0
@@ -155,6 +155,15 @@ def test_passages_copied_into_lines_go(spark):
         assert (text[:span.start] + text[span.stop:]).split() == got.text.split()
 
 
+def test_common_lines_are_dealt_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "HOT", 3)
+    line, note = " ".join(f"word{i}" for i in range(20)), "Licensed under the Apache License, Version 2.0."
+    rows = [(i, f"{note}\nOwn line {i}\n{line}\n{line}") for i in range(60)]
+    kept = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
+    assert {r.doc_id: r.text for r in kept.collect()} == {
+        i: f"{note}\nOwn line {i}" + f"\n{line}" * (i == 0) for i in range(60)}
+
+
 def test_line_dedup_of_odd_tables(clashing, empty):
     kept = line_dedup.remove_repeated_lines(clashing)
     assert kept.columns == clashing.columns
@@ -182,6 +191,24 @@ def test_syncmers_compare_with_the_next_text(spark, folder, documents, partition
         assert 0 <= got.near_next <= 1 and (got.fingerprint != found[other].fingerprint or got.near_next == 1)
 
 
+def plain_syncmers(text):
+    """Places of the 24-byte windows whose lowest 8-byte string, by the operator's own hash, is the first or the last."""
+    def small(at):
+        return int(syncmers.mixed(syncmers.np.array([int.from_bytes(text[at:at + 8], "little")], "<u8"))[0])
+    windows = {at: [small(at + i) for i in range(17)] for at in range(len(text) - 23)}
+    return [at for at, w in windows.items() if min(w) in (w[0], w[-1])] or [0][:len(text)]
+
+
+def test_syncmers_of_short_texts_equal_a_plain_search():
+    draw = random.Random(12)
+    texts = [bytes(draw.choices(b"abcdefgh ", k=n)) for n in range(61) for _ in range(4)]
+    for text, other in zip(texts, texts[1:] + texts[:1]):
+        hashes, places = syncmers.anchors(text)
+        assert places.tolist() == plain_syncmers(text) and len(set(hashes.tolist())) == len(places)
+        same = syncmers.likeness(syncmers.fingerprint(text), syncmers.fingerprint(other))
+        assert same == 1 if text == other else same < 0.7
+
+
 def test_syncmers_do_not_depend_on_what_stands_around():
     draw = random.Random(1)
     passage, before = (bytes(draw.choices(b"abcdefgh ", k=n)) for n in (600, 77))
