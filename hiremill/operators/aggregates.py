@@ -12,7 +12,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hiremill.functions.datetime import hire_quarter
@@ -43,6 +43,20 @@ def first_per_key(df: DataFrame, key: list[str], order: str, flag: str = "is_fir
     return joined.withColumn(flag, F.col("__first").isNull() | (F.col(order) == F.col("__first"))).drop("__first")
 
 
+def running_total(df: DataFrame, order: str, value: str, into: str, block: int = 10_000) -> DataFrame:
+    """``df`` with the sum of ``value`` over all rows of lower ``order`` (a unique whole number) in ``into``.
+
+    Rows are summed within blocks of ``block`` consecutive numbers. Only the blocks' totals, one
+    row each, go through one task.
+    """
+    blocked = df.withColumn("__block", F.floor(F.col(order) / block))
+    totals = blocked.groupBy("__block").agg(F.sum(value).alias("__total"))
+    earlier = totals.select("__block", (F.sum("__total").over(Window.orderBy("__block")) - F.col("__total")).alias("__earlier"))
+    within = F.sum(value).over(Window.partitionBy("__block").orderBy(order)) - F.col(value)
+    return (blocked.withColumn(into, within).join(earlier, "__block")
+            .withColumn(into, F.col(into) + F.col("__earlier")).drop("__block", "__earlier"))
+
+
 def bootstrap_interval(values: DataFrame, groups: list[str], value: str, order: list[str],
                        resamples: int = 1000, seed: int = 0, low: float = 0.025,
                        high: float = 0.975) -> DataFrame:

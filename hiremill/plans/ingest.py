@@ -26,9 +26,7 @@ its id is already stored, inserted by an earlier batch or by an earlier record
 of its own batch.
 
 Writes follow the verdicts, which are first written to the shared folder so that nothing is
-re-decided after the tables change: the reject log is appended first, then the
-data. Log ids continue after the stored maximum and are derived from
-(batch_id, row_index), so a recomputed task writes the same ids.
+re-decided after the tables change. Log ids run on from the stored maximum without a gap.
 """
 
 from __future__ import annotations
@@ -36,11 +34,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hiremill.contracts import DATA_TABLES, MAX_BATCH
-from hiremill.operators.aggregates import first_per_key
+from hiremill.contracts import DATA_TABLES
+from hiremill.operators.aggregates import first_per_key, running_total
 from hiremill.operators.joins import in_key_range
 from hiremill.operators.keys import resolve_batch_order
 from hiremill.operators.validation import validate_records
@@ -61,7 +59,6 @@ class IngestPlan:
     statuses: DataFrame        # STATUS_COLUMNS
     rows: DataFrame            # ROW_COLUMNS: records to append
     log: DataFrame             # batch_id, row_index, endpoint, error_message: records to log
-    keys: DataFrame            # table_name, id, batch_id: ids of valid records that fit their table
 
 
 def gate_check(batches: DataFrame) -> DataFrame:
@@ -159,8 +156,7 @@ def plan_ingest(batches: DataFrame, tables: dict[str, DataFrame], on_violation:
                            ["batch_id", "row_index"], "left")
               .withColumn("offending", F.col("valid") & (F.col("constraint").isNotNull()
                                                          | F.col("key_reason").isNotNull())))
-    # Statuses, rows and log all read these verdicts.
-    checked = materialize(checked, "ingest-checked")
+    # Statuses, rows and log read the written records and the few written key violations, not a third copy of both.
     counts = checked.groupBy("batch_id").agg(
         F.count_if("valid").alias("valid"),
         F.count_if(~F.col("valid")).alias("invalid"),
@@ -201,53 +197,52 @@ def plan_ingest(batches: DataFrame, tables: dict[str, DataFrame], on_violation:
     log = verdict.where(~F.col("valid") | log_offending).select(
         "batch_id", "row_index", F.concat(F.lit("/insert/"), F.col("table_name")).alias("endpoint"),
         message.alias("error_message"))
-    keys = clean.select("table_name", "id", "batch_id").distinct()
-    return IngestPlan(gated, records, key_violations, statuses, rows, log, keys)
+    return IngestPlan(gated, records, key_violations, statuses, rows, log)
 
 
-def log_entries(log: DataFrame, stored_max: int, first_batch: int) -> DataFrame:
+def log_entries(log: DataFrame, stored_max: int) -> DataFrame:
     """Reject-log rows with new ids after ``stored_max`` and the time of logging.
 
-    id = stored maximum + 1 + (batch_id - smallest batch_id) * 1000 + row_index:
-    unique (a batch holds at most 1000 records), increasing in (batch_id,
-    row_index) order, and the same whenever a task is recomputed.
+    Ids run on without a gap in (batch_id, row_index) order: a batch starts after the
+    entries of all batches before it. They depend on the data alone, so a recomputed task gives the same ones.
     """
-    new_id = stored_max + 1 + (F.col("batch_id") - first_batch) * MAX_BATCH + F.col("row_index")
-    return log.select(new_id.cast("long").alias("id"), F.localtimestamp().alias("timestamp"),
-                      "endpoint", "error_message", "batch_id", F.col("row_index").cast("int"))
+    before = running_total(log.groupBy("batch_id").agg(F.count("*").alias("n")), "batch_id", "n", "before")
+    place = F.row_number().over(Window.partitionBy("batch_id").orderBy("row_index"))  # a batch has at most 1000 records
+    return log.join(before.select("batch_id", "before"), "batch_id").select(
+        (F.lit(stored_max).cast("long") + F.col("before") + place).alias("id"), F.localtimestamp().alias("timestamp"),
+        "endpoint", "error_message", "batch_id", F.col("row_index").cast("int"))
 
 
-def write_plan(store: TableStore, plan: IngestPlan) -> str | None:
-    """Append the plan's log entries, then each table's new rows; returns the log's new folder, if any.
+def stored_maximum(log: DataFrame) -> int:
+    """The largest id of the reject log, 0 if it is empty."""
+    return log.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
 
-    Tables that get no rows are left alone.
+
+def new_rows(plan: IngestPlan, log: DataFrame) -> dict[str, DataFrame]:
+    """What the plan appends to each table: first the log entries, numbered after those of ``log``, then the new rows.
+
+    Tables that get no rows are left out.
     """
     totals = plan.statuses.groupBy("table_name").agg(
-        F.sum("inserted").alias("inserted"), F.sum("rejected").alias("rejected"),
-        F.min("batch_id").alias("first"), F.max("batch_id").alias("last")).where("inserted + rejected > 0").collect()
-    logged = None
+        F.sum("inserted").alias("inserted"), F.sum("rejected").alias("rejected")).where("inserted + rejected > 0").collect()
+    rows = {}
     if any(t.rejected for t in totals):
-        first, last = min(t.first for t in totals), max(t.last for t in totals)
-        stored_max = store.largest_id("error_logs")
-        logged = store.append("error_logs", log_entries(plan.log, stored_max, first),
-                              stored_max + (last - first + 1) * MAX_BATCH)
+        rows["error_logs"] = log_entries(plan.log, stored_maximum(log))
     filled = {t.table_name for t in totals if t.inserted}
     for name, contract in DATA_TABLES.items():
         if name in filled:
-            part = plan.rows.where(F.col("table_name") == name)
-            store.append(name, part.withColumnRenamed("name", contract.text_column))
-    return logged
+            rows[name] = plan.rows.where(F.col("table_name") == name).withColumnRenamed("name", contract.text_column)
+    return rows
 
 
 def apply_ingest(store: TableStore, batches: DataFrame, on_violation: str = "refuse_batch") -> IngestPlan:
-    """Decide, then write: the reject log first, then each table's new rows.
+    """Decide, then write the reject log and each table's new rows; all of them count from the same moment.
 
     Returns the plan with ``log`` replaced by the written log entries.
     """
     tables = {name: store.read(name) for name in DATA_TABLES}
     plan = plan_ingest(batches, tables, on_violation)
-    with store.together():
-        logged = write_plan(store, plan)
+    logged = store.change(appended=new_rows(plan, store.read("error_logs"))).get("error_logs")
     schema = table_schema("error_logs")
     # The appended log folder is itself the written record of the entries.
     plan.log = store.spark.read.schema(schema).parquet(logged) if logged else store.spark.createDataFrame([], schema)

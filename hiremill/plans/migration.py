@@ -5,8 +5,8 @@
 * ``merge_duplicates``: one department, and one job, for all names that differ only in case and blanks;
 * ``recover_hires``: a lost hires table from its backup and the batches since.
 
-Jobs that change several tables publish all changes at once, so a failure leaves the
-tables as they were.
+Jobs that change several tables write all new rows before the first table changes, so a
+failed write leaves the tables as they were.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from hiremill.functions.text import name_normal_form
 from hiremill.operators.joins import within_key_range
 from hiremill.plans.backup import backup_rows, check_restore
 from hiremill.plans.imports import HIRES_FILE, dimension_line_reasons, load_quarantine, quarantine_hires
-from hiremill.plans.ingest import apply_ingest, plan_ingest, write_plan
+from hiremill.plans.ingest import apply_ingest, new_rows, plan_ingest
 from hiremill.session import fresh_folder, materialize
 from hiremill.sources.store import SqlTableStore, TableStore, read_table
 
@@ -95,14 +95,13 @@ def merge_duplicates(store: TableStore) -> DataFrame:
     dimensions = [c for c in DATA_TABLES.values() if c is not HIRED_EMPLOYEES]
     merged = materialize(reduce(DataFrame.union, (duplicate_ids(store.read(c.name), c.text_column).select(
         F.lit(c.name).alias("table_name"), "id", "kept_id") for c in dimensions)), "merged-ids")
-    hires = store.read(HIRED_EMPLOYEES.name, traced=True)
-    with store.together():
-        for c, column in zip(dimensions, ("department_id", "job_id")):
-            gone = merged.where(F.col("table_name") == c.name)
-            store.replace(c.name, store.read(c.name, traced=True).join(gone, "id", "left_anti"))
-            hires = (hires.join(gone.select(F.col("id").alias(column), "kept_id"), column, "left")
-                     .withColumn(column, F.coalesce("kept_id", column)).drop("kept_id"))
-        store.replace(HIRED_EMPLOYEES.name, hires)
+    hires, changed = store.read(HIRED_EMPLOYEES.name, traced=True), {}
+    for c, column in zip(dimensions, ("department_id", "job_id")):
+        gone = merged.where(F.col("table_name") == c.name)
+        changed[c.name] = store.read(c.name, traced=True).join(gone, "id", "left_anti")
+        hires = (hires.join(gone.select(F.col("id").alias(column), "kept_id"), column, "left")
+                 .withColumn(column, F.coalesce("kept_id", column)).drop("kept_id"))
+    store.change(replaced={**changed, HIRED_EMPLOYEES.name: hires})
     return merged
 
 
@@ -118,9 +117,10 @@ def recover_hires(store: TableStore, backup: DataFrame, batches: DataFrame) -> b
     restored = backup_rows(backup, name)
     others = {n: store.read(n) for n in DATA_TABLES if n != name}
     plan = plan_ingest(batches.where(F.col("table_name") == name), {**others, name: restored})
-    with store.together():
-        store.replace(name, restored)
-        write_plan(store, plan)
+    added = new_rows(plan, store.read("error_logs"))
+    if name in added:
+        restored = restored.unionByName(added.pop(name).select(*restored.columns, "batch_id"), allowMissingColumns=True)
+    store.change(appended=added, replaced={name: restored})
     return True
 
 

@@ -37,15 +37,15 @@ def distinct_batches(batches: DataFrame) -> DataFrame:
 def whole_document(payload: Column) -> Column:
     """``payload`` as a variant; NULL unless it is one JSON document and nothing else.
 
-    The parser stops after the first value it reads. So the text is read as an element
-    of a list and as a member of an object, with a value after it: only a single document
-    leaves both intact.
+    The parser stops after the first value it reads, and text could also close the brackets put
+    around it. So the payload is read as the only element of a list, followed by a member whose name is the
+    payload's own hash and so cannot stand in it.
     """
-    in_list = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(",0]")))
-    in_object = F.try_parse_json(F.concat(F.lit('{"p":'), payload, F.lit(',"q":0}')))
-    alone = ((F.size(F.try_variant_get(in_list, "$", "array<variant>")) == 2)
-             & F.try_variant_get(in_object, "$.q", "int").isNotNull())
-    return F.when(alone, F.try_variant_get(in_list, "$[0]", "variant"))
+    mark = F.md5(payload)
+    parsed = F.try_parse_json(F.concat(F.lit('{"p":['), payload, F.lit('],"'), mark, F.lit('":0}')))
+    members = as_object(parsed)
+    only = F.try_variant_get(parsed, "$.p", "array<variant>")
+    return F.when((F.size(members) == 2) & F.map_contains_key(members, mark) & (F.size(only) == 1), F.get(only, 0))
 
 
 def gate_batches(batches: DataFrame) -> DataFrame:

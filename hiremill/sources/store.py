@@ -1,26 +1,22 @@
 """Parquet table store: where imports, ingests and restores write.
 
-A store holds named tables under one root folder. Each table is a list of
-Parquet folders read together:
+A store holds named tables under one root folder. A table is read from
 
 * an optional *base*, an existing location the store never writes to (for
   example the tables another system delivered), so starting from a large table
   costs no copy;
-* one folder per append, and folders that merge earlier ones.
+* one folder per append of this store object;
+* what a stream has added: an ordinary table partitioned by ranges of batch ids
+  (``write_ranges``), which any later store over the same root finds again (``recover``).
 
-Which folders make up the tables is written to a small file under ``_commits`` after every
-change, or once for all changes made inside ``together``. The newest such file is
-what a restarted job finds (``recover``): folders of a failed or stopped write are in no
-commit and never become visible.
+Changes are written completely before they become part of a table, for several tables
+at once if need be (``change``). ``SqlTableStore`` keeps the tables in a database instead.
 """
 
 from __future__ import annotations
 
-import json
 import time
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,15 +47,31 @@ BATCH_STATUS_SCHEMA = T.StructType([
     T.StructField("inserted", T.IntegerType()), T.StructField("rejected", T.IntegerType())])
 
 
-# What a stream keeps of the batches it has seen: the ids they would insert, and their text,
-# so that a batch can be judged again when an earlier one arrives late.
-BATCH_KEYS_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("id", T.LongType()),
-                                  T.StructField("batch_id", T.LongType())])
+# What a stream keeps of the batches it has seen: their text, so that they can be judged again when
+# an earlier one arrives late, and the step in which each was first applied.
 BATCH_PAYLOADS_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()), T.StructField("table_name", T.StringType()),
-    T.StructField("received_at", T.TimestampNTZType()), T.StructField("payload", T.StringType())])
-STREAM_SCHEMAS = {"batch_status": BATCH_STATUS_SCHEMA, "batch_keys": BATCH_KEYS_SCHEMA,
-                  "batch_payloads": BATCH_PAYLOADS_SCHEMA}
+    T.StructField("received_at", T.TimestampNTZType()), T.StructField("payload", T.StringType()),
+    T.StructField("step", T.LongType())])
+# Hires per year, department, job and quarter that the stream has added.
+HIRE_COUNTS_SCHEMA = T.StructType([
+    T.StructField("year", T.IntegerType()), T.StructField("department_id", T.LongType()), T.StructField("job_id", T.LongType()),
+    *(T.StructField(q, T.LongType()) for q in ("q1", "q2", "q3", "q4"))])
+STREAM_SCHEMAS = {"batch_status": BATCH_STATUS_SCHEMA, "batch_payloads": BATCH_PAYLOADS_SCHEMA, "hire_counts": HIRE_COUNTS_SCHEMA}
+
+# Streamed tables are partitioned by the first batch id of a range of so many.
+RANGE = 100
+RANGE_COLUMN = "first_batch"
+
+
+def range_start(batch_id: int) -> int:
+    """The first batch id of the range that holds ``batch_id``."""
+    return batch_id - batch_id % RANGE
+
+
+def with_range(df: DataFrame) -> DataFrame:
+    """``df`` with the first batch id of the range that holds each row's ``batch_id``."""
+    return df.withColumn(RANGE_COLUMN, F.col("batch_id") - F.pmod("batch_id", F.lit(RANGE)))
 
 
 def table_schema(name: str, traced: bool = False) -> T.StructType:
@@ -80,9 +92,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._paths: dict[str, list[str]] = {name: [path] for name, path in (bases or {}).items()}
-        self._largest: dict[str, int] = {}
-        self._depth = 0
-        self._commit: str | None = None
+        self._streamed: set[str] = set()
 
     @classmethod
     def over_folder(cls, spark: SparkSession, folder: str, root: str,
@@ -95,145 +105,71 @@ class TableStore:
     def paths(self, name: str) -> list[str]:
         return list(self._paths.get(name, []))
 
-    def read(self, name: str, traced: bool = False) -> DataFrame:
-        """The table as one DataFrame, in the stored schema of its contract (see ``table_schema``)."""
-        return self._read(name, self._paths.get(name), traced)
+    def read(self, name: str, traced: bool = False, before: int | None = None) -> DataFrame:
+        """The table as one DataFrame, in the stored schema of its contract (see ``table_schema``).
 
-    def _read(self, name: str, paths: list[str] | None, traced: bool) -> DataFrame:
-        schema = table_schema(name, traced)
+        With ``before``, rows that a stream added for that batch id's range and later ones are left out.
+        """
+        table, added = self.read_base(name, traced), self.read_streamed(name, traced)
+        if added is None:
+            return table
+        if before is not None:
+            added = added.where(F.col(RANGE_COLUMN) < range_start(before))
+        return table.unionByName(added.drop(RANGE_COLUMN)) if self._paths.get(name) else added.drop(RANGE_COLUMN)
+
+    def read_base(self, name: str, traced: bool = False) -> DataFrame:
+        """The table without what a stream has added."""
+        schema, paths = table_schema(name, traced), self._paths.get(name)
         if not paths:
             return self.spark.createDataFrame([], schema)
         # The declared schema reads every folder alike; columns an older folder
         # lacks (such as the trace columns) read as NULL.
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def largest_id(self, name: str) -> int:
-        """A number that no id of the table exceeds; the table is only read if that is not known yet."""
-        if name not in self._largest:
-            self._largest[name] = self.read(name).agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-        return self._largest[name]
+    def read_streamed(self, name: str, traced: bool = False) -> DataFrame | None:
+        """What a stream has added, with the first batch id of each row's range; None if there is no such table."""
+        if name not in self._streamed:
+            return None
+        schema = T.StructType([*table_schema(name, traced), T.StructField(RANGE_COLUMN, T.LongType())])
+        return self.spark.read.schema(schema).parquet(self._range_folder(name)).where(F.col(schema[0].name).isNotNull())
 
     # --- changes -----------------------------------------------------------
 
-    @contextmanager
-    def together(self) -> Iterator[None]:
-        """Publish all changes made inside the block at once; if it fails, none of them."""
-        before = {name: list(paths) for name, paths in self._paths.items()}, dict(self._largest)
-        self._depth += 1
-        try:
-            yield
-        except BaseException:
-            self._paths, self._largest = before
-            raise
-        finally:
-            self._depth -= 1
-        self._publish()
-
-    def _files(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        at = jvm.org.apache.hadoop.fs.Path
-        return at(path).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), at
-
-    def _publish(self) -> None:
-        if self._depth:
-            return
-        fs, at = self._files(self.root)
-        name = f"{time.time_ns():020d}.json"
-        unfinished, path = at(f"{self.root}/_commits/.{name}"), f"{self.root}/_commits/{name}"
-        out = fs.create(unfinished)
-        out.write(bytearray(json.dumps({"tables": self._paths, "largest_ids": self._largest}).encode()))
-        out.close()
-        if not fs.rename(unfinished, at(path)):
-            raise OSError(f"could not publish {path}")
-        if self._commit:  # written by this object and now replaced
-            fs.delete(at(self._commit), False)
-        self._commit = path
-
-    def recover(self) -> "TableStore":
-        """Take over the tables as last published under the root, if anything was."""
-        fs, at = self._files(self.root)
-        folder = at(f"{self.root}/_commits")
-        names = [st.getPath().getName() for st in fs.listStatus(folder)] if fs.exists(folder) else []
-        published = [n for n in names if not n.startswith(".")]
-        if published:
-            text = self.spark.read.text(f"{self.root}/_commits/{max(published)}", wholetext=True).first()[0]
-            state = json.loads(text)
-            self._paths, self._largest = {**self._paths, **state["tables"]}, state["largest_ids"]
-        return self
-
     def _conform(self, name: str, df: DataFrame) -> DataFrame:
         return df.select([(F.col(f.name) if f.name in df.columns else F.lit(None))
                           .cast(f.dataType).alias(f.name) for f in table_schema(name, traced=True).fields])
 
-    def _new_folder(self, name: str, level: int) -> str:
-        return f"{self.root}/{name}/{time.time_ns():020d}-{level}-{uuid.uuid4().hex[:8]}"
-
-    def _level(self, path: str) -> int | None:
-        """How often the rows of a folder were merged; None for a base, which the store never rewrites."""
-        return int(path.rsplit("-", 2)[1]) if path.startswith(f"{self.root}/") else None
-
-    def stage(self, name: str, df: DataFrame, level: int = 0) -> str:
+    def stage(self, name: str, df: DataFrame) -> str:
         """Write rows that are not part of the table yet; returns their folder for ``adopt``."""
-        path = self._new_folder(name, level)
+        path = f"{self.root}/{name}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         self._conform(name, df).write.mode("errorifexists").parquet(path)
         return path
 
-    def adopt(self, name: str, staged: str, largest_id: int | None = None) -> str:
-        """Make a staged folder part of the table. ``largest_id``: what ``largest_id`` is from now on, if known."""
-        self._paths.setdefault(name, []).append(staged)
-        self._largest.pop(name, None)
-        if largest_id is not None:
-            self._largest[name] = largest_id
-        self._publish()
+    def adopt(self, name: str, staged: str, instead: bool = False) -> str:
+        """Make a staged folder part of the table, or with ``instead`` all of it."""
+        self._paths[name] = ([] if instead else self._paths.get(name, [])) + [staged]
+        if instead:
+            self._streamed.discard(name)
         return staged
 
-    def append(self, name: str, df: DataFrame, largest_id: int | None = None) -> str:
-        """Append rows (by column name) as one folder; returns its path."""
-        return self.adopt(name, self.stage(name, df), largest_id)
+    def change(self, appended: dict[str, DataFrame] | None = None, replaced: dict[str, DataFrame] | None = None) -> dict[str, str]:
+        """Append rows to some tables and give others a new content; returns each table's new folder.
 
-    def replace(self, name: str, df: DataFrame) -> str:
-        """Stage ``df`` as the table's new content, then swap it in."""
-        path = self.stage(name, df)
-        self._paths[name] = []
-        return self.adopt(name, path)
+        No table changes before all rows are written, so if a write fails, all stay as they were.
+        """
+        appended, replaced = appended or {}, replaced or {}
+        staged = {name: self.stage(name, df) for name, df in {**replaced, **appended}.items()}
+        for name, path in staged.items():
+            self.adopt(name, path, instead=name in replaced)
+        return staged
 
-    def compact(self, name: str, fan_in: int = 10) -> int:
-        """Merge appended folders, ``fan_in`` equally often merged ones at a time; returns the number of merges.
+    def append(self, name: str, df: DataFrame) -> str:
+        """Append rows (by column name) as one folder; returns its path."""
+        return self.change(appended={name: df})[name]
 
-        A table of n appends so keeps fewer than ``fan_in`` folders for each digit of n, and
-        a row is rewritten once per digit, however long a stream runs. The merged
-        folders stay on disk for readers that still hold them.
-        """
-        merges, level = 0, 0
-        paths = self._paths.get(name, [])
-        while any((self._level(p) or 0) >= level for p in paths):
-            same = [p for p in paths if self._level(p) == level]
-            if len(same) >= fan_in:
-                merged = self.stage(name, self._read(name, same, traced=True), level + 1)
-                paths = [p for p in paths if p not in same] + [merged]
-                merges += 1
-            level += 1
-        if merges:
-            self._paths[name] = paths
-            self._publish()
-        return merges
-
-    def retract(self, name: str, batches: DataFrame) -> None:
-        """Take the rows of ``batches`` (column ``batch_id``) out of the table.
-
-        Only folders that hold such rows are written again.
-        """
-        own = [p for p in self._paths.get(name, []) if self._level(p) is not None]
-        if not own:
-            return
-        places = self._read(name, own, traced=True).select(
-            "batch_id", F.regexp_extract("_metadata.file_path", r"([^/]+)/[^/]+\z", 1).alias("folder"))
-        hit = {row.folder for row in places.join(batches, "batch_id", "left_semi").select("folder").distinct().collect()}
-        for path in own:
-            if path.rsplit("/", 1)[1] in hit:
-                kept = self._read(name, [path], traced=True).join(batches, "batch_id", "left_anti")
-                self._paths[name][self._paths[name].index(path)] = self.stage(name, kept, self._level(path))
-        self._publish()
+    def replace(self, name: str, df: DataFrame) -> str:
+        """Write ``df`` as the table's new content, then swap it in."""
+        return self.change(replaced={name: df})[name]
 
     def create_empty(self, name: str) -> None:
         """Start ``name`` as an empty table (a fresh load target)."""
@@ -244,12 +180,44 @@ class TableStore:
         for name in self._paths:
             self.read(name).createOrReplaceTempView(name)
 
+    # --- tables that a stream keeps -----------------------------------------
+
+    def _range_folder(self, name: str) -> str:
+        return f"{self.root}/streamed/{name}"
+
+    def write_ranges(self, name: str, df: DataFrame, ranges: DataFrame) -> None:
+        """Make ``df`` the streamed rows of all ``ranges`` (column ``first_batch``); other ranges stay as they are.
+
+        ``df`` has that column too. Spark overwrites the partitions for which it gets rows,
+        so every range gets a row of NULLs beside its own, which reads leave out.
+        """
+        fields = table_schema(name, traced=True).fields
+        rows = self._conform_streamed(df, fields).unionByName(self._conform_streamed(ranges, fields))
+        (rows.repartition(RANGE_COLUMN).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(RANGE_COLUMN).parquet(self._range_folder(name)))
+        self._streamed.add(name)
+
+    @staticmethod
+    def _conform_streamed(df: DataFrame, fields: list[T.StructField]) -> DataFrame:
+        return df.select(*((F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                           for f in fields), F.col(RANGE_COLUMN).cast("long").alias(RANGE_COLUMN))
+
+    def recover(self) -> "TableStore":
+        """Find the tables that a stream has kept under the root, if any."""
+        at = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        files = at(self.root).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        for name in (*DATA_TABLES, ERROR_LOGS.name, *STREAM_SCHEMAS):
+            if files.exists(at(self._range_folder(name))):
+                self._streamed.add(name)
+        return self
+
 
 class SqlTableStore(TableStore):
     """The same tables as SQL tables of ``database``, created empty where they do not exist.
 
     Jobs read and write the SQL tables themselves: their names always show the current rows,
-    and rows that a user inserts by SQL count as stored.
+    and rows that a user inserts by SQL count as stored. ``change`` writes all rows to
+    the shared folder before the first table changes; the tables then change one after the other.
     """
 
     def __init__(self, spark: SparkSession, root: str, database: str):
@@ -263,20 +231,12 @@ class SqlTableStore(TableStore):
     def sql_name(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
 
-    def read(self, name: str, traced: bool = False) -> DataFrame:
+    def read_base(self, name: str, traced: bool = False) -> DataFrame:
         table = self.spark.table(self.sql_name(name))
         return table.select([(F.col(f.name) if f.name in table.columns else F.lit(None)).cast(f.dataType).alias(f.name)
                              for f in table_schema(name, traced)])
 
-    def largest_id(self, name: str) -> int:
-        self._largest.pop(name, None)  # SQL users may have added rows
-        return super().largest_id(name)
-
-    def adopt(self, name: str, staged: str, largest_id: int | None = None) -> str:
-        self._read(name, [staged], traced=False).write.insertInto(self.sql_name(name))
-        return staged
-
-    def replace(self, name: str, df: DataFrame) -> str:
-        staged = self.stage(name, df)
-        self._read(name, [staged], traced=False).write.insertInto(self.sql_name(name), overwrite=True)
+    def adopt(self, name: str, staged: str, instead: bool = False) -> str:
+        rows = self.spark.read.schema(table_schema(name)).parquet(staged)
+        rows.write.insertInto(self.sql_name(name), overwrite=instead)
         return staged

@@ -40,7 +40,8 @@ def test_migration_into_sql_tables(spark, small, tmp_path):
     # Rows inserted by SQL are part of the table that later loads check.
     spark.sql("INSERT INTO migration_test.jobs VALUES (-5, 'Welder')")
     assert store.read("jobs").where("id = -5").first().job == "Welder"
-    assert store.largest_id("error_logs") == spark.sql("SELECT max(id) FROM migration_test.error_logs").first()[0]
+    logged = [r.id for r in store.read("error_logs").orderBy("id").collect()]
+    assert logged == list(range(1, len(logged) + 1)) and logged
     spark.sql("DROP DATABASE migration_test CASCADE")
 
 

@@ -1,62 +1,43 @@
 import pytest
+from pyspark.sql import functions as F
 
-from hiremill.sources.store import TableStore
+from hiremill.sources.store import TableStore, with_range
 
 JOBS = "id long, job string"
 
 
-def test_append_replace_compact_and_recover(spark, tmp_path):
-    root = str(tmp_path / "store")
+def test_append_and_replace(spark, tmp_path):
     base = str(tmp_path / "base")
     spark.createDataFrame([(1, "Analyst")], JOBS).write.parquet(base)
-    store = TableStore(spark, root, {"jobs": base})
+    store = TableStore(spark, str(tmp_path / "store"), {"jobs": base})
     store.append("jobs", spark.createDataFrame([(2, "Manager")], JOBS))
     store.append("jobs", spark.createDataFrame([(3, "Clerk")], JOBS))
     assert sorted(r.id for r in store.read("jobs").collect()) == [1, 2, 3]
-
-    assert store.compact("jobs", fan_in=2) == 1
-    assert len(store.paths("jobs")) == 2 and store.paths("jobs")[0] == base
-    store.append("jobs", spark.createDataFrame([(4, "Driver")], JOBS))
-    again = TableStore(spark, root, {"jobs": base}).recover()
-    assert again.paths("jobs") == store.paths("jobs")
-    assert sorted(r.id for r in again.read("jobs").collect()) == [1, 2, 3, 4]
-
     store.replace("jobs", spark.createDataFrame([(9, "Pilot")], JOBS))
     store.append("jobs", spark.createDataFrame([(10, "Cook")], JOBS))
-    again = TableStore(spark, root, {"jobs": base}).recover()
-    assert sorted(r.id for r in again.read("jobs").collect()) == [9, 10]
+    assert sorted(r.id for r in store.read("jobs").collect()) == [9, 10]
+    assert [r.id for r in spark.read.parquet(base).collect()] == [1]
 
 
-def test_folders_and_rewrites_stay_bounded(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path / "store"))
-    merges = 0
-    for i in range(27):
-        store.append("jobs", spark.createDataFrame([(i, "Analyst")], JOBS).coalesce(1))
-        merges += store.compact("jobs", fan_in=3)
-        assert len(store.paths("jobs")) <= 6
-    assert merges == 9 + 3 + 1  # every row was merged three times
-    assert sorted(r.id for r in TableStore(spark, store.root).recover().read("jobs").collect()) == list(range(27))
-
-
-def test_changes_together_are_all_or_nothing(spark, tmp_path):
+def test_a_failed_write_changes_no_table(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "store"))
     store.append("jobs", spark.createDataFrame([(1, "Analyst")], JOBS))
-    with pytest.raises(ZeroDivisionError), store.together():
-        store.replace("jobs", spark.createDataFrame([(2, "Manager")], JOBS))
-        1 / 0
-    for s in (store, TableStore(spark, store.root).recover()):
-        assert [r.id for r in s.read("jobs").collect()] == [1]
+    broken = spark.createDataFrame([(2, "x")], "id long, department string").withColumn("id", F.raise_error("made-up failure"))
+    with pytest.raises(Exception, match="made-up failure"):
+        store.change(replaced={"jobs": spark.createDataFrame([(2, "Manager")], JOBS), "departments": broken})
+    assert [r.id for r in store.read("jobs").collect()] == [1] and store.read("departments").count() == 0
 
 
-def test_retract_takes_out_the_rows_of_a_batch(spark, tmp_path):
+def test_ranges_are_overwritten_whole(spark, tmp_path):
+    """Made-up rows of batches 7, 105 and 230, of which the last two are judged again and 105 then adds none."""
+    rows = lambda *r: with_range(spark.createDataFrame(r, JOBS + ", batch_id long"))
     store = TableStore(spark, str(tmp_path / "store"))
-    traced = JOBS + ", batch_id long"
-    store.append("jobs", spark.createDataFrame([(1, "Analyst", 7), (2, "Clerk", 8), (3, "Cook", None)], traced))
-    store.append("jobs", spark.createDataFrame([(4, "Pilot", 9)], traced))
-    untouched = store.paths("jobs")[1]
-    store.retract("jobs", spark.createDataFrame([(7,)], "batch_id long"))
-    assert sorted(r.id for r in store.read("jobs").collect()) == [2, 3, 4]
-    assert untouched in store.paths("jobs")
+    first = rows((1, "Analyst", 7), (2, "Clerk", 105), (3, "Cook", 230))
+    store.write_ranges("jobs", first, first.select("first_batch"))
+    assert [r.id for r in store.read("jobs", before=150).collect()] == [1]
+    store.write_ranges("jobs", rows((4, "Pilot", 230)), spark.createDataFrame([(100,), (200,)], "first_batch long"))
+    for s in (store, TableStore(spark, store.root).recover()):
+        assert sorted(map(tuple, s.read("jobs", traced=True).collect())) == [(1, "Analyst", 7), (4, "Pilot", 230)]
 
 
 def test_empty_table_reads_with_its_schema(spark, tmp_path):
