@@ -1,7 +1,7 @@
 """Historic CSV imports.
 
 The historic files (``departments.csv``, ``jobs.csv``, ``hired_employees.csv``)
-arrive as lines; ``sources.csv_lines`` parses them by position. Four ways to
+arrive as lines; ``sources.csv_lines`` parses them by position. Ways to
 load them:
 
 * ``import_files``: the migration. Files load in order, each all or nothing,
@@ -15,6 +15,7 @@ load them:
   go to a quarantine with the first rule they break.
 * ``validate_hires``: the quarantine import plus the data rule that every
   field is required; rejected rows go to the reject log.
+* ``load_multiline``: as before, for files whose quoted names hold line breaks.
 * ``dimension_line_reasons``: the quarantine verdict for every line of the
   dimension files, so a refused dimension file can be repaired line by line.
 
@@ -35,6 +36,7 @@ from hiremill.operators.aggregates import first_per_key
 from hiremill.operators.joins import within_key_range
 from hiremill.session import fresh_folder, materialize
 from hiremill.sources.csv_lines import scan_dimension_lines, scan_hire_lines
+from hiremill.sources.csv_records import join_records
 from hiremill.sources.store import TableStore, read_table
 
 HIRES_FILE = "hired_employees.csv"
@@ -185,6 +187,18 @@ def load_quarantine(spark: SparkSession, lines: DataFrame, store: TableStore) ->
     return accepted, quarantine_path
 
 
+def load_multiline(spark: SparkSession, lines: DataFrame, store: TableStore) -> tuple[DataFrame, str]:
+    """``load_quarantine`` for records that may run over several lines; a refused record is quarantined whole."""
+    return load_quarantine(spark, join_records(lines_of(lines, HIRES_FILE)), store)
+
+
+def stored_hires(store: TableStore) -> DataFrame:
+    """The hires table with the 32-bit integers of the file."""
+    return store.read("hired_employees").select(
+        *[F.col(c).cast("int").alias(c) if c in ("id", "department_id", "job_id") else F.col(c)
+          for c in ["id", "name", "datetime", "department_id", "job_id"]])
+
+
 def load_validated(spark: SparkSession, lines: DataFrame, store: TableStore) -> DataFrame:
     """Quarantine import plus the required-field rule: valid rows load, rejects are logged.
 
@@ -257,9 +271,7 @@ def run_import_csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     store = TableStore(spark, fresh_folder(spark, "import-quarantine"))
     store.create_empty("hired_employees")
     load_quarantine(spark, read_table(spark, folder, "import_lines"), store)
-    return store.read("hired_employees").select(
-        *[F.col(c).cast("int").alias(c) if c in ("id", "department_id", "job_id") else F.col(c)
-          for c in ["id", "name", "datetime", "department_id", "job_id"]])
+    return stored_hires(store)
 
 
 def run_import_csv_validated(spark: SparkSession, folder: str) -> DataFrame:
