@@ -32,6 +32,8 @@ from hiremill.session import materialize
 DEPTH = 5
 # Suffixes that are sorted together, at most.
 GROUP = 1 << 18
+# Parts of a language's phrases that are ranked side by side first.
+PARTS = 64
 BLANKS, BREAKS = b" \t", b".,;:!?\n\x0b\x0c\r"
 
 
@@ -208,9 +210,11 @@ def mine_collocations(texts: DataFrame, least: int = 100, most: int = 2000, abso
     scored = scored.join(inside, ["lang", "words"], "left").where(
         F.col("longer").isNull() | (100 * F.col("longer") < absorbed * F.col("a")))
     rows = scored.select("lang", F.array_join("words", " ").alias("phrase"), "a", "cut.l", "cut.r", "n", "cut.score")
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= most).select(
-        "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+    order = [F.desc("score"), F.desc("a"), "phrase"]
+    # First the best of each part of a language, so that its last sort sees few rows.
+    for keys in (["lang", F.pmod(F.xxhash64("phrase"), F.lit(PARTS))], ["lang"]):
+        rows = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(F.col("rank") <= most)
+    return rows.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 
 def run_collocations(spark: SparkSession, folder: str) -> DataFrame:
