@@ -16,11 +16,11 @@ import argparse
 import inspect
 import sys
 
-from hiremill.plans import audits, backup, imports, ingest, migration, reports
+from hiremill.plans import audits, backup, exports, imports, ingest, migration, reports
 from hiremill.session import build_session
 from hiremill.streaming import ingest_stream
 
-MODULES = (reports, audits, imports, ingest, backup, migration, ingest_stream)
+MODULES = (reports, audits, imports, exports, ingest, backup, migration, ingest_stream)
 
 
 def jobs() -> dict:

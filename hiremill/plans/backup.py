@@ -109,8 +109,8 @@ def backup_tables(store: TableStore, root: str, layout: str = "native",
     return store.spark.createDataFrame(out, STATUS_SCHEMA)
 
 
-def backup_rows(backup: DataFrame, table_name: str) -> DataFrame:
-    """Backup records in the stored layout: either Avro layout, 'NaT' read as NULL."""
+def backup_rows(backup: DataFrame, table_name: str, *more: str) -> DataFrame:
+    """Backup records in the stored layout: either Avro layout, 'NaT' read as NULL; with the columns ``more``."""
     c = contract(table_name)
     cols = []
     for col in c.columns:
@@ -120,7 +120,7 @@ def backup_rows(backup: DataFrame, table_name: str) -> DataFrame:
             cols.append(F.col(col.name).cast("long").alias(col.name))
         else:
             cols.append(F.col(col.name))
-    return backup.select(*cols)
+    return backup.select(*cols, *more)
 
 
 def _row_problems(backup: DataFrame, c: TableContract) -> "F.Column":
@@ -235,6 +235,63 @@ def key_conflicts(backup: DataFrame, live: DataFrame, table_name: str = HIRED_EM
     return b.join(lv, F.col("b.id") == F.col("l.id")).select(F.col("b.id").alias("id"), (~same).alias("changed"))
 
 
+def changes_since(last: DataFrame, live: DataFrame, table_name: str = HIRED_EMPLOYEES.name) -> DataFrame:
+    """What turns the backup ``last`` into the table ``live``: id, change, and the live values.
+
+    One row per id that is not the same in both: 'added', 'deleted' (values NULL) or 'changed'. NULL
+    equals only NULL, and backup text that is no time equals nothing.
+    """
+    c = contract(table_name)
+    values = [n for n in c.names if n != "id"]
+    readable = ~_row_problems(last.withColumn(c.text_column, F.lit("")), c)
+    old = backup_rows(last.withColumn("readable", readable), table_name, "readable").select(
+        "id", F.struct(*values).alias("old"), "readable")
+    new = live.select(F.col("id").cast("long").alias("id"), F.struct(*values).alias("new"))
+    same = F.lit(True)
+    for n in values:
+        same = same & F.col(f"old.{n}").eqNullSafe(F.col(f"new.{n}"))
+    change = (F.when(F.col("new").isNull(), F.lit("deleted")).when(F.col("old").isNull(), F.lit("added"))
+              .when(~(same & F.col("readable")), F.lit("changed")))
+    return old.join(new, "id", "full").withColumn("change", change).where(F.col("change").isNotNull()).select(
+        "id", "change", *(F.col(f"new.{n}").alias(n) for n in values))
+
+
+def backup_changes(last: DataFrame, live: DataFrame, path: str, table_name: str = HIRED_EMPLOYEES.name) -> str:
+    """Write ``changes_since`` as an Avro backup of its own at ``path``; ``last`` stays the earlier backup.
+
+    Raises ``Refused`` if the live table is empty, before anything is written.
+    """
+    if live.isEmpty():
+        raise Refused(f"table {table_name} is empty")
+    return write_avro_replacing(changes_since(last, live, table_name), path, record_name="Change")
+
+
+def with_changes(last: DataFrame, *changes: DataFrame, table_name: str = HIRED_EMPLOYEES.name) -> DataFrame:
+    """The table as it stood when the last of ``changes`` was backed up; without any, as in ``last``."""
+    rows = backup_rows(last, table_name)
+    for step in changes:
+        rows = rows.join(step.select("id"), "id", "left_anti").unionByName(
+            step.where("change <> 'deleted'").select(*rows.columns))
+    return rows
+
+
+def in_present_layout(backup: DataFrame, table_name: str, former: dict[str, str] | None = None,
+                      missing: dict[str, object] | None = None) -> DataFrame:
+    """A backup of an older record layout with the table's present columns.
+
+    Fields go by name: the present one or, from ``former``, the one a column had before. Columns that the
+    backup lacks get their value in ``missing``, or NULL; fields that the table has dropped are left
+    out. Raises ``Refused`` if there is no id field.
+    """
+    former, missing = former or {}, missing or {}
+    names = {n: next((x for x in (n, former.get(n)) if x in backup.columns), None) for n in contract(table_name).names}
+    if names["id"] is None:
+        raise Refused("the backup has no id field")
+    schema = contract(table_name).stored_schema()
+    return backup.select(*(F.col(found).alias(n) if found else F.lit(missing.get(n)).cast(schema[n].dataType).alias(n)
+                           for n, found in names.items()))
+
+
 # --- jobs over a folder of tables -----------------------------------------
 
 def _store(spark: SparkSession, folder: str, label: str) -> TableStore:
@@ -304,6 +361,17 @@ def run_restore_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return key_conflicts(read_table(spark, folder, "hire_backup"), read_table(spark, folder, "hired_employees"))
 
 
+def run_incremental_backup(spark: SparkSession, folder: str) -> DataFrame:
+    """Back up what changed in the hires table since its last backup; the changes."""
+    store = _store(spark, folder, "incremental")
+    last = read_table(spark, folder, "hire_backup")
+    try:
+        path = backup_changes(last, store.read(HIRED_EMPLOYEES.name), f"{store.root}/backups/{HIRED_EMPLOYEES.name}.changes.avro")
+    except Refused:
+        return changes_since(last, last).limit(0)
+    return read_avro(spark, path)
+
+
 # --- the same results stated in SQL ---------------------------------------
 
 RESTORE_KEY_CONFLICTS_SQL = """
@@ -327,3 +395,13 @@ WHERE b.id NOT IN (SELECT id FROM hired_employees)
 """
 
 BACKUP_ROUNDTRIP_SQL = "SELECT id, name, datetime, department_id, job_id FROM hired_employees"
+
+INCREMENTAL_BACKUP_SQL = """
+WITH b AS (SELECT *, CASE WHEN datetime = 'NaT' THEN NULL ELSE TRY_CAST(datetime AS TIMESTAMP) END AS time FROM hire_backup)
+SELECT coalesce(l.id, b.id) AS id, CASE WHEN l.id IS NULL THEN 'deleted' WHEN b.id IS NULL THEN 'added' ELSE 'changed' END AS change,
+       l.name, l.datetime, l.department_id, l.job_id
+FROM b FULL JOIN hired_employees l ON b.id = l.id
+WHERE l.id IS NULL OR b.id IS NULL OR b.name IS DISTINCT FROM l.name OR b.time IS DISTINCT FROM l.datetime
+   OR (b.time IS NULL AND b.datetime <> 'NaT')
+   OR b.department_id IS DISTINCT FROM l.department_id OR b.job_id IS DISTINCT FROM l.job_id
+"""

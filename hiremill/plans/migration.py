@@ -1,6 +1,7 @@
 """Jobs around the migration as a whole: run it, check it, clean up after it, recover from a loss.
 
 * ``migrate``: the historic files, line by line, and then all insert batches, into empty tables;
+* ``sync_files``: a newer export of the historic files into the live tables;
 * ``reconcile``: historic rows that are not stored, or not unchanged;
 * ``merge_duplicates``: one department, and one job, for all names that differ only in case and blanks;
 * ``recover_hires``: a lost hires table from its backup and the batches since.
@@ -20,7 +21,7 @@ from hiremill.contracts import CSV_FILES, DATA_TABLES, HIRED_EMPLOYEES
 from hiremill.functions.text import name_normal_form
 from hiremill.operators.joins import within_key_range
 from hiremill.plans.backup import backup_rows, check_restore
-from hiremill.plans.imports import HIRES_FILE, dimension_line_reasons, load_quarantine, quarantine_hires
+from hiremill.plans.imports import HIRES_FILE, dimension_line_reasons, hire_line_reasons, load_quarantine
 from hiremill.plans.ingest import apply_ingest, new_rows, plan_ingest
 from hiremill.session import fresh_folder, materialize
 from hiremill.sources.store import SqlTableStore, TableStore, read_table
@@ -54,31 +55,70 @@ def all_rows(store: TableStore) -> DataFrame:
         for name, c in DATA_TABLES.items()))
 
 
+def file_rows(lines: DataFrame) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """The acceptable rows of the historic files by table, with their ``line_no``, and the refused lines by file."""
+    judged = materialize(dimension_line_reasons(lines), "file-dimensions")
+    hires = materialize(hire_line_reasons(lines), "file-hires")
+    good, refused = F.col("reason").isNull(), F.col("reason").isNotNull()
+    rows = {c.name: judged.where(good & (F.col("file_name") == file)).withColumnRenamed("name", c.text_column)
+            for file, c in DIMENSION_FILES.items()}
+    return (rows | {HIRED_EMPLOYEES.name: hires.where(good)},
+            {"dimensions": judged.where(refused), HIRES_FILE: hires.where(refused).select("line_no", "line", "reason")})
+
+
 def reconcile(lines: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """Acceptable file rows that are not stored unchanged: table_name, id, line_no, status, differing.
 
     status is 'missing' or 'different'; ``differing`` lists the columns whose values differ, NULL
     for a missing row. Values compare null-safely and text exactly.
     """
-    dimensions = materialize(dimension_line_reasons(lines).where(F.col("reason").isNull()), "reconcile-dimensions")
-    rows = {c.name: dimensions.where(F.col("file_name") == file).withColumnRenamed("name", c.text_column)
-            for file, c in DIMENSION_FILES.items()}
-    rows[HIRED_EMPLOYEES.name] = materialize(quarantine_hires(lines)[0], "reconcile-hires")
+    return compare_rows(file_rows(lines)[0], tables).drop("given")
+
+
+def compare_rows(rows: dict[str, DataFrame], tables: dict[str, DataFrame]) -> DataFrame:
+    """``reconcile`` for acceptable file rows, with their values in ``given``: name, datetime, department_id, job_id."""
     found = []
     for name, c in DATA_TABLES.items():
         values = [n for n in c.names if n != "id"]
-        file_rows = rows[name].select(F.col("id").cast("long").alias("id"), "line_no", F.struct(*values).alias("given"))
-        stored = within_key_range(tables[name], file_rows).select("id", F.struct(*values).alias("stored"))
+        wanted = rows[name].select(F.col("id").cast("long").alias("id"), "line_no", F.struct(*values).alias("given"))
+        stored = within_key_range(tables[name], wanted).select("id", F.struct(*values).alias("stored"))
         differing = F.array_compact(F.array(*(
             F.when(~F.col(f"given.{n}").eqNullSafe(F.col(f"stored.{n}")), F.lit(n)) for n in values)))
         missing = F.col("stored").isNull()
-        found.append(file_rows.join(stored, "id", "left").where(missing | (F.size(differing) > 0)).select(
+        found.append(wanted.join(stored, "id", "left").where(missing | (F.size(differing) > 0)).select(
             F.lit(name).alias("table_name"), "id", "line_no",
             F.when(missing, F.lit("missing")).otherwise("different").alias("status"),
-            F.when(~missing, differing).alias("differing")))
+            F.when(~missing, differing).alias("differing"), F.struct(F.col(f"given.{c.text_column}").alias("name"), *(
+                (F.col(f"given.{n}") if n in values else F.lit(None)).cast(kind).alias(n) for n, kind in (
+                    ("datetime", "timestamp_ntz"), ("department_id", "long"), ("job_id", "long")))).alias("given")))
     return reduce(DataFrame.union, found)
 
 
+def sync_files(store: TableStore, lines: DataFrame) -> DataFrame:
+    """Bring the tables in line with newer historic files: add their new rows, update those that differ, keep all others.
+
+    Refused lines go to ``<store root>/quarantine`` with their reason. Returns the rows added or updated:
+    table_name, id, action and the new values.
+    """
+    rows, refused = file_rows(lines)
+    found = compare_rows(rows, {name: store.read(name) for name in DATA_TABLES})
+    action = F.when(F.col("status") == "missing", F.lit("added")).otherwise("updated")
+    changed = materialize(found.select("table_name", "id", action.alias("action"), "given.*"), "synced-rows")
+    for file, bad in refused.items():
+        bad.write.parquet(f"{store.root}/quarantine/{file}")
+    touched = {r.table_name: r.updated for r in changed.groupBy("table_name").agg(
+        F.count_if(F.col("action") == "updated").alias("updated")).collect()}
+    appended, replaced = {}, {}
+    for name, updated in touched.items():
+        new = changed.where(F.col("table_name") == name).withColumnRenamed("name", DATA_TABLES[name].text_column)
+        if updated:  # stored files are never edited, so updates give the table a new content
+            new = store.read(name, traced=True).join(new.select("id"), "id", "left_anti").unionByName(
+                new.select(*DATA_TABLES[name].names), allowMissingColumns=True)
+        (replaced if updated else appended)[name] = new
+    store.change(appended, replaced)
+    return changed
+
+
 def duplicate_ids(dimension: DataFrame, name: str) -> DataFrame:
     """(id, kept_id) for every dimension row that an equal name with a lower id replaces."""
     named = dimension.where(F.col(name).isNotNull()).select("id", name_normal_form(name).alias("same"))
@@ -139,6 +179,11 @@ def run_reconcile_migration(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile(read_table(spark, folder, "import_lines"), {n: read_table(spark, folder, n) for n in DATA_TABLES})
 
 
+def run_sync_new_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the live tables in line with the historic files; the rows added or updated."""
+    return sync_files(TableStore.over_folder(spark, folder, fresh_folder(spark, "sync")), read_table(spark, folder, "import_lines"))
+
+
 def run_merge_duplicate_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     """Merge departments and jobs that share a name; the hires with their new ids."""
     store = TableStore.over_folder(spark, folder, fresh_folder(spark, "merge"))
