@@ -4,8 +4,10 @@ import os
 import pytest
 
 from hiremill.plans import backup as B
+from hiremill.plans.exports import export_lines
 from hiremill.sources.avro import read_avro
-from hiremill.sources.store import TableStore
+from hiremill.sources.csv_lines import scan_dimension_lines, scan_hire_lines
+from hiremill.sources.store import TableStore, read_table
 
 HIRE_SCHEMA = "id long, name string, datetime timestamp_ntz, department_id long, job_id long"
 # Made-up hires: blanks, non-ASCII text, fractional seconds and NULLs.
@@ -144,3 +146,31 @@ def test_restore_all_tables(spark, small, tmp_path):
     again = {r.table_name: r.status for r in B.restore_tables(target, root).collect()}
     assert set(again.values()) == {"refused"}
     assert {r.status for r in B.restore_tables(target, str(tmp_path / "none")).collect()} == {"missing"}
+
+
+def test_changes_restore_both_states(spark, small, tmp_path):
+    last, live = read_table(spark, small, "hire_backup"), read_table(spark, small, "hired_employees")
+    path = B.backup_changes(last, live, str(tmp_path / "changes.avro"))
+    changes = read_avro(spark, path)
+    assert sorted(B.with_changes(last, changes).collect(), key=str) == sorted(live.collect(), key=str)
+    assert B.with_changes(last).count() == last.count()
+    assert B.changes_since(live, live).count() == 0
+    with pytest.raises(B.Refused):
+        B.backup_changes(last, live.limit(0), str(tmp_path / "none.avro"))
+
+
+def test_backups_of_an_older_layout(spark):
+    old = spark.createDataFrame([("x", "2021-07-27 10:00:00", 4, 1)], "badge string, hired_at string, department_id long, id long")
+    row = B.in_present_layout(old, "hired_employees", {"datetime": "hired_at"}, {"job_id": 9}).first()
+    assert tuple(row) == (1, None, "2021-07-27 10:00:00", 4, 9)
+    with pytest.raises(B.Refused):
+        B.in_present_layout(old.drop("id"), "hired_employees")
+
+
+def test_exported_lines_read_back(spark, small):
+    tables = {t: read_table(spark, small, t) for t in ("departments", "jobs", "hired_employees")}
+    lines = export_lines(tables).withColumnRenamed("id", "line_no")
+    read = scan_hire_lines(lines.where("file_name = 'hired_employees.csv'")).select("id", "name", "datetime", "department_id", "job_id")
+    assert sorted(map(tuple, read.collect()), key=str) == sorted(map(tuple, tables["hired_employees"].collect()), key=str)
+    names = scan_dimension_lines(lines.where("file_name <> 'hired_employees.csv'")).select("id", "name")
+    assert sorted(map(tuple, names.collect())) == sorted(map(tuple, tables["departments"].union(tables["jobs"]).collect()))

@@ -95,3 +95,18 @@ def test_refused_recovery_keeps_the_old_table(spark, small, tmp_path):
     backup = read_table(spark, small, "hire_backup")
     assert not M.recover_hires(store, backup.union(backup), read_table(spark, small, "insert_batches"))
     assert store.paths("hired_employees") == [f"{small}/hired_employees.parquet"]
+
+
+def test_synced_tables_hold_what_the_files_say(spark, small, tmp_path):
+    store, lines = TableStore.over_folder(spark, small, str(tmp_path / "store")), read_table(spark, small, "import_lines")
+    before = {t: {r.id: tuple(r) for r in store.read(t).collect()} for t in NAMES}
+    files = {key: values for key, (_, *values) in _file_rows(spark, small).items()}
+    found = M.sync_files(store, lines).collect()
+    columns = {t: len(next(iter(before[t].values()))) - 1 for t in NAMES}
+    expected = {(t, i): ("updated" if i in before[t] else "added", *values) for (t, i), values in files.items()
+                if before[t].get(i) != (i, *values[:columns[t]])}
+    assert len(found) == len(expected) and {(r.table_name, r.id): tuple(r)[2:] for r in found} == expected
+    after = {t: {r.id: tuple(r) for r in store.read(t).collect()} for t in NAMES}
+    for t in NAMES:
+        assert after[t] == before[t] | {i: (i, *v[:columns[t]]) for (name, i), v in files.items() if name == t}
+    assert M.reconcile(lines, {t: store.read(t) for t in NAMES}).count() == 0
