@@ -42,10 +42,14 @@ def whole_document(payload: Column) -> Column:
     payload's own hash and so cannot stand in it.
     """
     mark = F.md5(payload)
+
+    def alone(parsed: Column) -> Column:
+        members, only = as_object(parsed), F.try_variant_get(parsed, "$.p", "array<variant>")
+        return F.when((F.size(members) == 2) & F.map_contains_key(members, mark) & (F.size(only) == 1), F.get(only, 0))
+
+    # As the element of a list, the parsed text is computed once however often it is looked at.
     parsed = F.try_parse_json(F.concat(F.lit('{"p":['), payload, F.lit('],"'), mark, F.lit('":0}')))
-    members = as_object(parsed)
-    only = F.try_variant_get(parsed, "$.p", "array<variant>")
-    return F.when((F.size(members) == 2) & F.map_contains_key(members, mark) & (F.size(only) == 1), F.get(only, 0))
+    return F.get(F.transform(F.array(parsed), alone), 0)
 
 
 def gate_batches(batches: DataFrame) -> DataFrame:
