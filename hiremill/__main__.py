@@ -16,7 +16,7 @@ import argparse
 import inspect
 import sys
 
-from hiremill.plans import audits, backup, exports, imports, ingest, migration, reports
+from hiremill.plans import audits, backup, exports, forecast, imports, ingest, migration, reports, resubmit
 from hiremill.session import build_session
 from hiremill.streaming import ingest_stream
 

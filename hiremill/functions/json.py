@@ -19,17 +19,17 @@ from pyspark.sql import functions as F
 
 # A JSON string, or a number whose whole part is too long for the variant parser to keep its kind.
 STRING_OR_LONG_NUMBER = (r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(?<![0-9.eE+]|[eE]-)'
-                         r"(?:([1-9][0-9]{24})[0-9]++(?![.eE])|[1-9][0-9]{17,}([0-9]\.[0-9]))")
+                         r"(?:([1-9][0-9]{24})[0-9]++(?![.eE])|([1-9][0-9]{10})[0-9]{7,}([0-9]\.[0-9]))")
 
 
 def with_short_numbers(text: Column) -> Column:
     """JSON ``text`` in which every number keeps its kind when parsed into a variant.
 
     The parser reads integers of over 38 digits as doubles, and drops the fraction of
-    ``12345678901234567890.0``. Neither value fits a column, so only the kind counts:
-    such an integer keeps its first 25 digits, such a float loses its leading ones.
+    ``12345678901234567890.0``. Neither value fits a column, so only the kind and that counts:
+    such an integer keeps its first 25 digits, such a float its first 11 and the fraction.
     """
-    return (F.when(text.rlike("[0-9]{19}"), F.regexp_replace(text, STRING_OR_LONG_NUMBER, "$1$2$3"))
+    return (F.when(text.rlike("[0-9]{19}"), F.regexp_replace(text, STRING_OR_LONG_NUMBER, "$1$2$3$4"))
             .otherwise(text))
 
 

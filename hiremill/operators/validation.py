@@ -74,27 +74,27 @@ def _constraint(contract: TableContract) -> Column:
     return rule
 
 
-def validate_records(records: DataFrame) -> DataFrame:
+def validate_records(records: DataFrame, fields: Column | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Validate exploded records (batch_id, table_name, row_index, record).
 
     Output per record: batch_id, table_name, row_index, valid, error_message,
     constraint (first column rule a valid record breaks, else NULL), and the
     typed values id (bigint), name (the table's text column), datetime,
-    department_id, job_id.
+    department_id, job_id. With ``fields`` (a map from key to variant), those are judged
+    instead of the record's own. Columns named in ``keep`` are passed on.
     """
-    rec = F.col("record")
-    df = records.select("batch_id", "table_name", F.col("row_index").cast("int").alias("row_index"),
-                        as_object(rec).alias("__obj"))
+    df = records.select("batch_id", "table_name", F.col("row_index").cast("int").alias("row_index"), *keep,
+                        (as_object(F.col("record")) if fields is None else fields).alias("__obj"))
     # Kinds of all of a record's fields, computed once per record.
     df = df.withColumn("__kinds", F.transform_values("__obj", lambda _, v: json_kind(v)))
-    fields = []
+    parsed = []
     for name in ALL_COLUMNS:
         v = F.try_element_at(F.col("__obj"), F.lit(name))
         kind = F.try_element_at(F.col("__kinds"), F.lit(name))
-        fields += [kind.alias(f"{name}__kind"),
+        parsed += [kind.alias(f"{name}__kind"),
                    F.when(kind == "int", F.try_variant_get(v, "$", "bigint")).alias(f"{name}__long"),
                    F.when(kind == "string", F.try_variant_get(v, "$", "string")).alias(f"{name}__text")]
-    df = df.select("batch_id", "table_name", "row_index", "__obj", *fields)
+    df = df.select("batch_id", "table_name", "row_index", *keep, "__obj", *parsed)
     df = df.withColumn("datetime__parsed", parse_hire_datetime(F.col("datetime__text")))
     df = df.withColumn("error_message", _per_table(_messages))
     valid = F.col("error_message").isNull()
@@ -106,4 +106,4 @@ def validate_records(records: DataFrame) -> DataFrame:
         text_value.alias("name"),
         F.when(F.col("table_name") == "hired_employees", F.col("datetime__parsed")).alias("datetime"),
         F.when(F.col("table_name") == "hired_employees", F.col("department_id__long")).alias("department_id"),
-        F.when(F.col("table_name") == "hired_employees", F.col("job_id__long")).alias("job_id"))
+        F.when(F.col("table_name") == "hired_employees", F.col("job_id__long")).alias("job_id"), *keep)

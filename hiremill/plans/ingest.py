@@ -88,7 +88,7 @@ def validated_records(batches: DataFrame, stage: bool = False) -> tuple[DataFram
     return gated.drop("data"), records
 
 
-def _mark_stored(clean: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+def mark_stored(clean: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """Add ``stored``: whether the record's (table, id) is already in the data tables.
 
     Only the distinct ids being inserted are looked up, and each stored table
@@ -119,7 +119,7 @@ def plan_ingest(batches: DataFrame, tables: dict[str, DataFrame], on_violation:
 
     clean = records.where(F.col("valid") & F.col("constraint").isNull()).select(
         "batch_id", "table_name", "row_index", "id")
-    clean = _mark_stored(clean, tables)
+    clean = mark_stored(clean, tables)
     clean = materialize(first_per_key(clean, ["batch_id", "id"], "row_index", "first_in_batch"), "ingest-clean")
 
     if on_violation == "quarantine":

@@ -247,6 +247,39 @@ def constraint(table, rec):
     return None
 
 
+def whole_number(v):
+    """The 32-bit integer that a text or a number with a fraction stands for, else None."""
+    if isinstance(v, str):
+        return parse_int(v)[0]
+    if isinstance(v, float) and v == v // 1 and INT32[0] <= v <= INT32[1]:
+        return int(v)
+    return None
+
+
+def resubmit(batches, stored, statuses, rows):
+    """What is loaded of the records that an ingest left out; rows as ``ingest`` gives them, plus mended."""
+    taken = {t: set(ids) for t, ids in stored.items()}
+    for table, ident in rows:
+        taken[table].add(ident)
+    done = {(b, i) for b, i, *_ in rows.values()}
+    payloads, out = {b: p for b, _, p in batches}, {}
+    for batch_id in sorted(payloads):
+        table = statuses[batch_id][0]
+        if gate(table, payloads[batch_id])[0] != "passed":
+            continue
+        for i, rec in enumerate(parse_payload(payloads[batch_id])["data"]):
+            if (batch_id, i) in done or not isinstance(rec, dict):
+                continue
+            whole = {c: whole_number(rec.get(c)) for c, t in TABLE_COLUMNS[table] if t == "int"}
+            whole = {c: n for c, n in whole.items() if n is not None}
+            rec = {**rec, **whole}
+            if check_record(table, rec)[0] and not constraint(table, rec) and rec["id"] not in taken[table]:
+                taken[table].add(rec["id"])
+                out[(table, rec["id"])] = (batch_id, i, rec[TEXT_COLUMN[table]], parse_iso(rec.get("datetime")),
+                                           rec.get("department_id"), rec.get("job_id"), bool(whole))
+    return out
+
+
 def ingest(batches, stored, quarantine=False):
     """Apply batches one by one. ``batches``: (batch_id, table_name, payload); ``stored``: table -> ids.
 
