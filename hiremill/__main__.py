@@ -20,7 +20,7 @@ from hiremill.plans import audits, backup, exports, forecast, imports, ingest, m
 from hiremill.session import build_session
 from hiremill.streaming import ingest_stream
 
-MODULES = (reports, audits, imports, exports, ingest, backup, migration, ingest_stream)
+MODULES = (reports, audits, imports, exports, ingest, backup, migration, resubmit, forecast, ingest_stream)
 
 
 def jobs() -> dict:
