@@ -16,11 +16,11 @@ import argparse
 import inspect
 import sys
 
-from hiremill.plans import audits, backup, exports, forecast, imports, ingest, migration, reports, resubmit
+from hiremill.plans import audits, backup, exports, forecast, imports, ingest, migration, reports, resubmit, yearly
 from hiremill.session import build_session
 from hiremill.streaming import ingest_stream
 
-MODULES = (reports, audits, imports, exports, ingest, backup, migration, resubmit, forecast, ingest_stream)
+MODULES = (reports, yearly, audits, imports, exports, ingest, backup, migration, resubmit, forecast, ingest_stream)
 
 
 def jobs() -> dict:

@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 
 from hiremill.contracts import DATA_TABLES
 from hiremill.operators.aggregates import first_per_key, running_total
-from hiremill.operators.joins import in_key_range
+from hiremill.operators.joins import are_scattered, in_key_range, with_keys
 from hiremill.operators.keys import resolve_batch_order
 from hiremill.operators.validation import validate_records
 from hiremill.session import fresh_folder, materialize
@@ -92,18 +92,24 @@ def mark_stored(clean: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """Add ``stored``: whether the record's (table, id) is already in the data tables.
 
     Only the distinct ids being inserted are looked up, and each stored table
-    is read only within the range of ids sent to it (pushed to the Parquet
-    reader). The ids are a written table, so Spark knows whether they are small enough
+    is read only within the range of ids sent to it, and only where it may have one of them
+    if they are few and far apart (pushed to the Parquet reader). The ids are a written table, so Spark knows whether they are small enough
     to broadcast.
     """
     wanted = materialize(clean.select("table_name", "id").distinct(), "ingest-wanted-ids")
     # One small aggregation gives every table's id range (at most one row per table).
-    ranges = {r.table_name: (r.lo, r.hi) for r in
-              wanted.groupBy("table_name").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).collect()}
+    ranges = {r.table_name: (r.lo, r.hi, r.n) for r in wanted.groupBy("table_name").agg(
+        F.min("id").alias("lo"), F.max("id").alias("hi"), F.count("id").alias("n")).collect()}
+    scattered = {name: [] for name, found in ranges.items() if are_scattered(*found)}
+    if scattered:
+        for r in wanted.where(F.col("table_name").isin(list(scattered))).collect():
+            scattered[r.table_name].append(r.id)
     parts = []
     for name in DATA_TABLES:
-        lo, hi = ranges.get(name, (None, None))
+        lo, hi, _ = ranges.get(name, (None, None, 0))
         ids = in_key_range(tables[name].select(F.col("id").cast("long").alias("id")), lo, hi)
+        if name in scattered:
+            ids = with_keys(ids, scattered[name])
         parts.append(ids.select(F.lit(name).alias("table_name"), "id"))
     stored = reduce(DataFrame.unionByName, parts)
     hits = (stored.join(wanted, ["table_name", "id"], "left_semi")

@@ -27,13 +27,22 @@ from hiremill.sources.store import read_table
 
 DEFAULT_YEAR = 2021
 HIRE_COLUMNS = ["id", "name", "datetime", "department_id", "job_id"]
+# Tables laid out by year (see ``plans.yearly``) are partitioned by this column.
+YEAR_COLUMN = "hire_year"
 
 
 # --- building blocks -------------------------------------------------------
 
+def of_year(hires: DataFrame, year: int) -> DataFrame:
+    """The rows of one calendar year. Of a table laid out by year, only that year's files are read."""
+    if YEAR_COLUMN in hires.columns:
+        hires = hires.where(F.col(YEAR_COLUMN) == year)
+    return hires.where(year_window("datetime", year))
+
+
 def hires_in_year(hires: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Hires whose wall-clock time lies in ``year``; NULL times drop out."""
-    return hires.where(year_window("datetime", year)).select(*HIRE_COLUMNS)
+    return of_year(hires, year).select(*HIRE_COLUMNS)
 
 
 def hire_year_quarter(hires: DataFrame) -> DataFrame:
@@ -64,7 +73,7 @@ def quarterly_report(hires: DataFrame, departments: DataFrame, jobs: DataFrame,
     ``ordered=False`` skips the final sort (and its range-partitioning pass)
     for consumers that reshape or aggregate the report further.
     """
-    in_year = hires.where(year_window("datetime", year)).select("datetime", "department_id", "job_id")
+    in_year = of_year(hires, year).select("datetime", "department_id", "job_id")
     named = star_join(in_year, departments, jobs)
     report = quarter_counts(named, ["department", "job"])
     if not ordered:
@@ -96,7 +105,7 @@ def quarterly_report_all_years(hires: DataFrame, departments: DataFrame, jobs: D
 
 def hires_per_department(hires: DataFrame, departments: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """department_id, department, hires in ``year``; jobs play no part; shared names stay apart."""
-    in_year = hires.where(year_window("datetime", year)).select("department_id")
+    in_year = of_year(hires, year).select("department_id")
     named = join_dimension(in_year, departments.select("id", "department"), "department_id")
     return named.groupBy("department_id", "department").agg(F.count(F.lit(1)).alias("hires"))
 

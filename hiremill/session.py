@@ -29,7 +29,8 @@ def build_session(master: str | None = None, app_name: str = "hiremill",
     run time, and splits skewed join partitions (department 7 alone holds about a
     tenth of all hires). Timestamps are wall-clock ``timestamp_ntz`` values, so
     the session time zone never shifts them; it is pinned to UTC for any
-    zone-aware value a user brings.
+    zone-aware value a user brings. Up to a request's number of ids reach the Parquet
+    reader one by one, so that it can look for each in the files' Bloom filters.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -37,6 +38,7 @@ def build_session(master: str | None = None, app_name: str = "hiremill",
     builder = (builder
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.sql.parquet.pushdown.inFilterThreshold", "1000")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true"))

@@ -59,6 +59,11 @@ HIRE_COUNTS_SCHEMA = T.StructType([
     *(T.StructField(q, T.LongType()) for q in ("q1", "q2", "q3", "q4"))])
 STREAM_SCHEMAS = {"batch_status": BATCH_STATUS_SCHEMA, "batch_payloads": BATCH_PAYLOADS_SCHEMA, "hire_counts": HIRE_COUNTS_SCHEMA}
 
+# Data tables are written with Bloom filters on their ids, so that a few ids far apart are found
+# without reading every row group between them. The size fits up to about three million ids a row group.
+ID_FILTER = {"parquet.bloom.filter.enabled#id": "true", "parquet.bloom.filter.fpp#id": "0.0001",
+             "parquet.bloom.filter.adaptive.enabled": "true", "parquet.bloom.filter.max.bytes": str(8 << 20)}
+
 # Streamed tables are partitioned by the first batch id of a range of so many.
 RANGE = 100
 RANGE_COLUMN = "first_batch"
@@ -142,7 +147,8 @@ class TableStore:
     def stage(self, name: str, df: DataFrame) -> str:
         """Write rows that are not part of the table yet; returns their folder for ``adopt``."""
         path = f"{self.root}/{name}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        self._conform(name, df).write.mode("errorifexists").parquet(path)
+        options = ID_FILTER if name in DATA_TABLES else {}
+        self._conform(name, df).write.mode("errorifexists").options(**options).parquet(path)
         return path
 
     def adopt(self, name: str, staged: str, instead: bool = False) -> str:
@@ -192,8 +198,9 @@ class TableStore:
         so every range gets a row of NULLs beside its own, which reads leave out.
         """
         fields = table_schema(name, traced=True).fields
+        options = ID_FILTER if name in DATA_TABLES else {}
         rows = self._conform_streamed(df, fields).unionByName(self._conform_streamed(ranges, fields))
-        (rows.repartition(RANGE_COLUMN).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (rows.repartition(RANGE_COLUMN).write.mode("overwrite").options(**options, partitionOverwriteMode="dynamic")
          .partitionBy(RANGE_COLUMN).parquet(self._range_folder(name)))
         self._streamed.add(name)
 
