@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from hiremill.llm.batches import expand, flat_text, slices
 from hiremill.session import materialize
 
-GRAM, PLACE_BITS = 32, 28
+GRAM, PLACE_BITS = 32, 31
 NO_KEY = -(1 << 63)
 # Bytes of text and surroundings compared at once.
 BLOCK_BYTES, BLOCK_ROWS = 1_500_000, 20_000
