@@ -17,7 +17,6 @@ from hiremill.functions.text import parse_int_field
 from hiremill.operators.validation import validate_records
 from hiremill.plans.ingest import ROW_COLUMNS, IngestPlan, apply_ingest, mark_stored
 from hiremill.session import fresh_folder, materialize
-from hiremill.sources.json_batches import distinct_batches, explode_records, gate_batches
 from hiremill.sources.store import TableStore, read_table
 
 # No table has a column of one of these names that holds anything else.
@@ -44,17 +43,28 @@ def mended_records(records: DataFrame) -> DataFrame:
     return validate_records(found, fields, keep=("mended",))
 
 
+def invalid_records(plan: IngestPlan, batches: DataFrame) -> DataFrame:
+    """The records of ``batches`` that ``plan`` found invalid, as they were sent."""
+    found = plan.records.where(~F.col("valid")).join(batches, "batch_id", "left_semi")
+    positions = found.groupBy("batch_id").agg(F.collect_list("row_index").alias("positions"))  # a batch has at most 1000 records
+    sent = F.transform("positions", lambda i: F.struct(i.alias("row_index"), F.get("data", i).alias("record")))
+    return (plan.gated.select("batch_id", "table_name", "data").join(positions, "batch_id")
+            .select("batch_id", "table_name", F.inline(sent)))
+
+
 def resubmit_refused(store: TableStore, batches: DataFrame, plan: IngestPlan) -> DataFrame:
     """Load what can be saved of the records that ``plan``, already applied to ``store``, left out of ``batches``.
 
     Returns the loaded rows with their batch and position, and ``mended``. A second run loads nothing.
     """
-    passed = plan.gated.where(F.col("gate") == "passed").select("batch_id")
-    refused = plan.statuses.where(F.col("inserted") < F.col("received")).join(passed, "batch_id", "left_semi")
-    again = gate_batches(distinct_batches(batches.join(refused, "batch_id", "left_semi")))
-    # Records that the ingest did insert are read again too, but their ids are stored by now.
-    sound = materialize(mended_records(explode_records(again)).where(F.col("valid") & F.col("constraint").isNull()),
-                        "resubmit-records")
+    batches = batches.select("batch_id")
+    # A valid record has nothing to mend, so its verdict stands. It was left out, though neither inserted nor
+    # rejected itself, where others in its batch broke a rule.
+    left_out = plan.statuses.where(F.col("inserted") + F.col("rejected") < F.col("received")).join(batches, "batch_id", "left_semi")
+    sound = plan.records.join(left_out, "batch_id", "left_semi").withColumn("mended", F.lit(False))
+    # Written before they are filtered: a filter on the verdicts would work all of them out a second time.
+    mended = materialize(mended_records(invalid_records(plan, batches)), "resubmit-records")
+    sound = sound.unionByName(mended).where(F.col("valid") & F.col("constraint").isNull())
     fresh = mark_stored(sound, {name: store.read(name) for name in DATA_TABLES}).where(~F.col("stored"))
     values = [c for c in (*ROW_COLUMNS, "mended") if c not in ("table_name", "id")]  # starts with the position
     first = fresh.groupBy("table_name", "id").agg(F.min(F.struct(*values)).alias("first")).select("table_name", "id", "first.*")

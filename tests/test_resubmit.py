@@ -45,3 +45,13 @@ def test_integers_are_mended_and_nothing_else(spark, tmp_path):
     assert {k[1]: (v[0], v[1], v[-1]) for k, v in loaded.items()} == {
         13: (1, 1, True), 14: (1, 2, True), 15: (1, 3, True), 16: (1, 4, True), 19: (1, 15, True), 30: (2, 0, False)}
     assert sorted(r.id for r in store.read("jobs").collect()) == [1, 12, 13, 14, 15, 16, 19, 30]
+
+
+def test_payloads_are_not_parsed_again(spark, tmp_path):
+    """Made-up requests. What the ingest parsed is enough: only the numbers of the batches are read again."""
+    batches = _batch_df(spark, [("jobs", '{"data": [{"id": "5", "job": "A"}, {"id": 6, "job": "B"}, {"id": 7, "job": "C", "x": 1}]}'),
+                                ("jobs", '{"data": [{"id": "8", "job": "D"}]}')])
+    store = _jobs_store(spark, tmp_path)
+    plan = apply_ingest(store, batches)
+    loaded = _loaded(resubmit_refused(store, batches.select("batch_id"), plan))
+    assert {k[1]: (v[0], v[1], v[-1]) for k, v in loaded.items()} == {5: (1, 0, True), 6: (1, 1, False), 8: (2, 0, True)}
