@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hiremill.session import materialize
+
 # Consecutive line numbers that one task puts in order.
 BLOCK = 1_000_000
 # Text up to the next undoubled quote.
@@ -60,19 +62,28 @@ def join_records(lines: DataFrame, block: int = BLOCK) -> DataFrame:
 
     goes_on = F.when(F.col("closes").isNull(), F.lit(True)).otherwise(F.col("closes") & F.col("opens_again") & F.col("closed"))
     lines = state_after(lines.withColumns({"from_false": F.col("opens") & F.col("closed"), "from_true": goes_on}), group, "line_no")
-    ends = lines.groupBy(*group).agg(*(F.max_by(c, "line_no").alias(c) for c in ("from_false", "from_true")))
-    ends = state_after(ends, file, "block").select(*group, F.lag("from_false", 1, False).over(
-        Window.partitionBy(*file).orderBy("block")).alias("entered"))
+
+    # The record of a line is the last one that starts by then. Which lines start one depends on how the block is entered.
     previous = Window.partitionBy(*group).orderBy("line_no")
-    inside = F.when(F.col("entered"), F.lag("from_true", 1, True).over(previous)).otherwise(
-        F.lag("from_false", 1, False).over(previous))
-    lines = lines.join(ends, group).withColumn("starts", F.when(~inside, F.col("line_no")))
-
-    # A line inside a record belongs to the last line before it that starts one.
-    before = lines.groupBy(*group).agg(F.max("starts").alias("starts"))
-    before = before.select(*group, F.max("starts").over(
-        Window.partitionBy(*file).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)).alias("carried"))
-    record = F.coalesce(F.max("starts").over(previous), "carried").alias("record")
-    lines = lines.join(before, group).select("file_name", record, "line_no", "line")
+    cases = {"false": False, "true": True}
+    lines = lines.withColumns({f"inside_{c}": F.lag(f"from_{c}", 1, state).over(previous) for c, state in cases.items()})
+    lines = lines.withColumns({f"record_{c}": F.max(F.when(~F.col(f"inside_{c}"), F.col("line_no"))).over(previous) for c in cases})
+    copied = F.count("*").over(previous.rangeBetween(Window.currentRow, Window.currentRow)) > 1
+    # Written, as both the blocks and their lines are read from here on.
+    lines = materialize(lines.withColumn("copied", copied).select(
+        *group, "line_no", "line", "copied", *(f"{what}_{c}" for what in ("from", "record") for c in cases)), "csv-lines")
+
+    as_entered = lambda what: F.when(F.col("entered"), F.col(f"{what}_true")).otherwise(F.col(f"{what}_false"))
+    in_order = Window.partitionBy(*file).orderBy("block")
+    blocks = state_after(lines.groupBy(*group).agg(*(F.max_by(f"from_{c}", "line_no").alias(f"from_{c}") for c in cases),
+                                                   *(F.max(f"record_{c}").alias(f"record_{c}") for c in cases)), file, "block")
+    blocks = blocks.withColumn("entered", F.lag("from_false", 1, False).over(in_order)).select(*group, "entered", F.max(
+        as_entered("record")).over(in_order.rowsBetween(Window.unboundedPreceding, -1)).alias("carried"))
+    lines = lines.join(blocks, group).select("file_name", F.coalesce(as_entered("record"), "carried").alias("record"), "line_no", "line",
+                                             as_entered("from").alias("goes_on"), "copied")
+
+    # Only records of several lines have to be gathered.
+    whole = F.coalesce((F.col("record") == F.col("line_no")) & ~F.col("goes_on") & ~F.col("copied"), F.lit(False))
     text = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line_no", "line"))), lambda x: x["line"]), "\n")
-    return lines.groupBy("file_name", "record").agg(text.alias("line")).withColumnRenamed("record", "line_no")
+    gathered = lines.where(~whole).groupBy("file_name", "record").agg(text.alias("line")).withColumnRenamed("record", "line_no")
+    return lines.where(whole).select("file_name", "line_no", "line").unionByName(gathered)
