@@ -36,8 +36,8 @@ def parse_hire_datetime(text: Column | str) -> Column:
     text = _col(text)
     date = F.regexp_extract(text, HIRE_TIME_PATTERN, 1)
     time = F.regexp_extract(text, HIRE_TIME_PATTERN, 2)
-    wall = F.concat(date, F.lit(" "), F.when(time == "", F.lit("00:00:00")).otherwise(time))
-    return F.when(text.rlike(HIRE_TIME_PATTERN), wall.try_cast("timestamp_ntz"))
+    # Both parts are empty when the text has another form, and the time alone for a date at midnight.
+    return F.concat(date, F.lit(" "), time).try_cast("timestamp_ntz")
 
 
 def parse_backup_datetime(text: Column | str) -> Column:

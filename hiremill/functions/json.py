@@ -38,9 +38,12 @@ def value_type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def json_kind(v: Column) -> Column:
-    """JSON kind of a variant value, or NULL when the value is absent."""
-    t = value_type(v)
+def json_kind(v: Column, type_name: Column | None = None) -> Column:
+    """JSON kind of a variant value, or NULL when the value is absent.
+
+    The value's ``value_type`` is looked at several times; given as the column ``type_name``, it is computed once.
+    """
+    t = value_type(v) if type_name is None else type_name
     as_long = F.try_variant_get(v, "$", "bigint")
     return (F.when(t.isNull(), F.lit(None).cast("string"))
             .when(t == "VOID", F.lit("null"))

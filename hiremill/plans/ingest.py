@@ -72,17 +72,19 @@ def scan_records(batches: DataFrame) -> DataFrame:
     return describe_records(explode_records(gated))
 
 
-def validated_records(batches: DataFrame, stage: bool = False) -> tuple[DataFrame, DataFrame]:
+def validated_records(batches: DataFrame, stage: bool = False, columns: tuple[str, ...] = ("*",)) -> tuple[DataFrame, DataFrame]:
     """(gated batches with their parsed payload, validated records of batches past the gates).
 
     With ``stage`` the gated batches, parsed payload included, and the validated
     records are written to the shared folder, so each payload is parsed once
-    and later steps read the verdicts instead of recomputing them.
+    and later steps read the verdicts instead of recomputing them. Any filter on
+    a verdict needs this: Spark would move it before the steps that give the verdict, and
+    work these out anew wherever the filter looks at one. ``columns`` are those of the records that are wanted.
     """
     gated = gate_batches(distinct_batches(batches))
     if stage:
         gated = materialize(gated, "ingest-gates")
-    records = validate_records(explode_records(gated.where(F.col("gate") == "passed")))
+    records = validate_records(explode_records(gated.where(F.col("gate") == "passed"))).select(*columns)
     if stage:
         records = materialize(records, "ingest-records")
     return gated, records
@@ -313,9 +315,9 @@ def run_record_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_column_constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Valid records the stored table would still refuse, with the rule broken."""
-    _, records = validated_records(read_table(spark, folder, "insert_batches"))
-    return records.where(F.col("constraint").isNotNull()).select(
-        "batch_id", "row_index", F.col("constraint").alias("reason"))
+    _, records = validated_records(read_table(spark, folder, "insert_batches"), stage=True,
+                                   columns=("batch_id", "row_index", "constraint"))
+    return records.where(F.col("constraint").isNotNull()).withColumnRenamed("constraint", "reason")
 
 
 def run_key_violations(spark: SparkSession, folder: str) -> DataFrame:

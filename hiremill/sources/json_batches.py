@@ -54,8 +54,9 @@ def whole_document(payload: Column) -> Column:
 
 def gate_batches(batches: DataFrame) -> DataFrame:
     """Add ``data`` (array<variant>), ``received`` and ``gate`` to distinct batches."""
-    doc = whole_document(with_short_numbers(F.col("payload")))
-    data = F.try_variant_get(doc, "$.data", "array<variant>")
+    # A column of its own, as the text is looked at several times.
+    batches = batches.withColumn("payload", with_short_numbers(F.col("payload")))
+    data = F.try_variant_get(whole_document(F.col("payload")), "$.data", "array<variant>")
     df = batches.select("batch_id", "table_name", "received_at", data.alias("data"))
     received = F.size("data")
     gate = (F.when(F.col("data").isNull(), F.lit("bad_envelope"))

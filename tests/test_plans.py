@@ -4,13 +4,15 @@ import re
 
 import pytest
 
+from hiremill.operators.validation import validate_records
 from hiremill.plans import audits, imports, ingest, reports as R
+from hiremill.sources.json_batches import explode_records
 
 
-def plan_text(df):
+def plan_text(df, mode="formatted"):
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
-        df.explain("formatted")
+        df.explain(mode)
     return buf.getvalue()
 
 
@@ -61,3 +63,15 @@ def test_key_probe_range_reaches_the_scan(spark, small):
     assert "GreaterThanOrEqual(id,500)" in text and "LessThanOrEqual(id,900)" in text
     empty = spark.createDataFrame([], "id long")
     assert within_key_range(hires, empty).count() == 0
+
+
+def test_column_rules_are_not_judged_again_by_the_filter(spark, small):
+    text = plan_text(ingest.run_column_constraint_violations(spark, small))
+    assert "variant" not in text.lower() and "PushedFilters: [IsNotNull(constraint)]" in text
+
+
+def test_validation_is_short_enough_for_the_jvm_to_compile(spark, small):
+    gated, _ = ingest.validated_records(spark.read.parquet(f"{small}/insert_batches.parquet"), stage=True)
+    text = plan_text(validate_records(explode_records(gated)), "codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", text)]
+    assert sizes and max(sizes) < 8000
