Mark repeated ids without writing all imported lines again

Symptom: import_multiline_csv wrote its parsed records to the shared folder twice and read 13.3 million rows for 1.2 million lines.
Evidence: To mark the few records with a repeated id, the import joined all records to a table as long as they are, and wrote the result as a second copy (1,209,486 rows, 84 MB).
Fix: Only the records with a repeated id are written and joined, so that Spark can send them to all tasks. The loaded and the quarantined records both read the first copy. Lines without a quote are split at their commas, and integers are matched once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1372 -> 1143 s, shuffle 3.77 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 2.92 GB, longest task 45 -> 34 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 6083 -> 4655 s, shuffle 22.75 -> 13.22 GB, spill 0.00 -> 0.00 GB, read 22.56 -> 17.57 GB, longest task 138 -> 137 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1377 -> 1085 s, shuffle 3.77 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 2.92 GB, longest task 49 -> 32 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -29,8 +29,8 @@ def null_if_token(field: Column | str) -> Column:
 def parse_int_field(field: Column | str) -> Column:
     """A CSV integer field as a 32-bit int; NULL when missing, fractional or out of range."""
     field = _col(field)
-    digits = F.regexp_extract(field, INTEGRAL_PATTERN, 1)
-    return F.when(field.rlike(INTEGRAL_PATTERN), digits.try_cast("int"))
+    # Empty, and so NULL, when the field has another form.
+    return F.regexp_extract(field, INTEGRAL_PATTERN, 1).try_cast("int")
 
 
 def int_field_ok(field: Column | str, parsed: Column | str) -> Column:

@@ -66,15 +66,16 @@ def hire_line_reasons(lines: DataFrame) -> DataFrame:
               .when(bad_fk, F.lit("bad_integer"))
               .when(over_length("name"), F.lit("too_long"))
               .when(F.col("datetime_text").isNotNull() & F.col("datetime").isNull(), F.lit("bad_datetime")))
-    # Parsed once into a written table: both the repeated-id check and the
-    # output read it, instead of splitting every line twice.
+    # Parsed once into a written table: the repeated-id check and all users of the
+    # result read it, instead of splitting every line again.
     checked = materialize(parsed.withColumn("reason", reason), "import-checked-lines")
     passing = checked.where(F.col("reason").isNull())
     flagged = first_per_key(passing.select("line_no", "id"), ["id"], "line_no")
-    return (checked.join(flagged.select("line_no", "is_first"), "line_no", "left")
-            .withColumn("reason", F.coalesce(
-                F.col("reason"), F.when(~F.col("is_first"), F.lit("repeated_id"))))
-            .drop("is_first"))
+    # Written too: Spark then knows how few these lines are and need not shuffle all others to join them.
+    repeated = materialize(flagged.where(~F.col("is_first")).select("line_no", F.lit("repeated_id").alias("repeated")),
+                           "import-repeated-ids")
+    return (checked.join(repeated, "line_no", "left")
+            .withColumn("reason", F.coalesce("reason", "repeated")).drop("repeated"))
 
 
 def quarantine_hires(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -167,8 +168,8 @@ def import_files(spark: SparkSession, lines: DataFrame, store: TableStore, appen
 
 
 def _accepted_and_quarantined(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Accepted and quarantined lines from one evaluation, cut from their lineage."""
-    reasons = materialize(hire_line_reasons(lines), "import-lines")
+    """Accepted and quarantined lines; both read the lines as parsed once."""
+    reasons = hire_line_reasons(lines)
     accepted = reasons.where(F.col("reason").isNull()).select(
         "line_no", "id", "name", "datetime", "department_id", "job_id")
     quarantined = reasons.where(F.col("reason").isNotNull()).select("line_no", "line", "reason")
@@ -178,7 +179,7 @@ def _accepted_and_quarantined(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def load_quarantine(spark: SparkSession, lines: DataFrame, store: TableStore) -> tuple[DataFrame, str]:
     """Write accepted hires to the store and offending lines to a quarantine folder.
 
-    Returns the accepted rows (as written) and the quarantine path.
+    Returns the accepted rows and the quarantine path.
     """
     accepted, quarantined = _accepted_and_quarantined(lines)
     quarantine_path = f"{store.root}/quarantine/{HIRES_FILE}"

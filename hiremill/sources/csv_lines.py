@@ -56,7 +56,8 @@ def split_fields(line: Column | str) -> Column:
     """The fields of one CSV line, unquoted, as ``array<string>``."""
     line = F.col(line) if isinstance(line, str) else line
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
-    return F.transform(raw, lambda t: F.regexp_replace(F.regexp_replace(t, QUOTED_SECTION, "$1"), '""', '"'))
+    unquoted = F.transform(raw, lambda t: F.regexp_replace(F.regexp_replace(t, QUOTED_SECTION, "$1"), '""', '"'))
+    return F.when(F.contains(line, F.lit('"')), unquoted).otherwise(F.split(line, ","))
 
 
 def scan_hire_lines(lines: DataFrame, keep_text: bool = False) -> DataFrame:
