Read records and SQL table rows fewer times in a migration

Symptom: migrate_to_sql_tables read 23.9 million rows to load 1.5 million, and shuffled 243 MB.
Evidence: Rows appended to one SQL table were written to a folder first, read again and written to the table. The ingest counted each batch's records three times, and looked the new ids up in the stored tables by a join that Spark split by table, reading the ids each time.
Fix: An append to one SQL table is a single insert. Counts per batch are written once and shared, and one join looks the ids up in all tables.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1592 -> 1382 s, shuffle 2.56 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 2.22 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 353 -> 319 MB; at 6 GB of input CPU 5637 -> 4508 s, shuffle 15.73 -> 6.36 GB, spill 0.00 -> 0.00 GB, read 20.05 -> 13.29 GB, longest task 73 -> 44 s, peak JVM execution memory of a task 944 -> 909 MB; with hot keys, at 1 GB of input CPU 1764 -> 1370 s, shuffle 2.56 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 2.22 GB, longest task 27 -> 19 s, peak JVM execution memory of a task 353 -> 319 MB.

@@ -114,7 +114,8 @@ def mark_stored(clean: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
             ids = with_keys(ids, scattered[name])
         parts.append(ids.select(F.lit(name).alias("table_name"), "id"))
     stored = reduce(DataFrame.unionByName, parts)
-    hits = (stored.join(wanted, ["table_name", "id"], "left_semi")
+    # An inner join, as Spark would do a semi-join for each table on its own and read the ids each time.
+    hits = (stored.join(wanted, ["table_name", "id"])
             .distinct().withColumn("stored", F.lit(True)))
     return clean.join(hits, ["table_name", "id"], "left").withColumn("stored", F.coalesce("stored", F.lit(False)))
 
@@ -129,6 +130,10 @@ def plan_ingest(batches: DataFrame, tables: dict[str, DataFrame], on_violation:
         "batch_id", "table_name", "row_index", "id")
     clean = mark_stored(clean, tables)
     clean = materialize(first_per_key(clean, ["batch_id", "id"], "row_index", "first_in_batch"), "ingest-clean")
+    # One row per batch, written as the choice of batches and the statuses both need it.
+    judged = materialize(records.groupBy("batch_id").agg(
+        F.count_if("valid").alias("valid"), F.count_if(~F.col("valid")).alias("invalid"),
+        F.count_if(F.col("valid") & F.col("constraint").isNotNull()).alias("col_bad")), "ingest-judged")
 
     if on_violation == "quarantine":
         # The first clean occurrence of an id is inserted unless the id is
@@ -143,11 +148,8 @@ def plan_ingest(batches: DataFrame, tables: dict[str, DataFrame], on_violation:
     else:
         per_batch = clean.groupBy("batch_id").agg(
             F.max(F.col("stored") | ~F.col("first_in_batch")).alias("__key_bad"))
-        valid_stats = records.groupBy("batch_id").agg(
-            F.count_if("valid").alias("__valid"),
-            F.count_if(F.col("valid") & F.col("constraint").isNotNull()).alias("__col_bad"))
-        candidates = (valid_stats.join(per_batch, "batch_id", "left")
-                      .where((F.col("__valid") > 0) & (F.col("__col_bad") == 0)
+        candidates = (judged.join(per_batch, "batch_id", "left")
+                      .where((F.col("valid") > 0) & (F.col("col_bad") == 0)
                              & ~F.coalesce("__key_bad", F.lit(False)))
                       .select("batch_id"))
         members = clean.join(candidates, "batch_id", "left_semi").select("table_name", "id", "batch_id")
@@ -165,10 +167,10 @@ def plan_ingest(batches: DataFrame, tables: dict[str, DataFrame], on_violation:
               .withColumn("offending", F.col("valid") & (F.col("constraint").isNotNull()
                                                          | F.col("key_reason").isNotNull())))
     # Statuses, rows and log read the written records and the few written key violations, not a third copy of both.
-    counts = checked.groupBy("batch_id").agg(
-        F.count_if("valid").alias("valid"),
-        F.count_if(~F.col("valid")).alias("invalid"),
-        F.count_if("offending").alias("offending"))
+    # A record breaks a column rule or a key rule, never both: only those that keep the column rules are looked up.
+    key_bad = key_violations.groupBy("batch_id").agg(F.count("*").alias("key_bad"))
+    counts = judged.join(key_bad, "batch_id", "left").select(
+        "batch_id", "valid", "invalid", (F.col("col_bad") + F.coalesce("key_bad", F.lit(0))).alias("offending"))
     st = gated.join(counts, "batch_id", "left")
     if on_violation == "quarantine":
         inserted = F.col("valid") - F.col("offending")

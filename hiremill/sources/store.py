@@ -243,6 +243,12 @@ class SqlTableStore(TableStore):
         return table.select([(F.col(f.name) if f.name in table.columns else F.lit(None)).cast(f.dataType).alias(f.name)
                              for f in table_schema(name, traced)])
 
+    def append(self, name: str, df: DataFrame) -> str:
+        """Append rows to one table; returns its SQL name. No other table changes with it, so they are written only once."""
+        columns = table_schema(name).names
+        self._conform(name, df).select(*columns).write.insertInto(self.sql_name(name))
+        return self.sql_name(name)
+
     def adopt(self, name: str, staged: str, instead: bool = False) -> str:
         rows = self.spark.read.schema(table_schema(name)).parquet(staged)
         rows.write.insertInto(self.sql_name(name), overwrite=instead)

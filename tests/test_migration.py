@@ -110,3 +110,13 @@ def test_synced_tables_hold_what_the_files_say(spark, small, tmp_path):
     for t in NAMES:
         assert after[t] == before[t] | {i: (i, *v[:columns[t]]) for (name, i), v in files.items() if name == t}
     assert M.reconcile(lines, {t: store.read(t) for t in NAMES}).count() == 0
+
+
+def test_sql_tables_get_appended_rows_in_one_write(spark, tmp_path):
+    root = tmp_path / "store"
+    store = SqlTableStore(spark, str(root), "append_test")
+    store.append("jobs", spark.createDataFrame([("Cook", 1), (None, 2)], "job string, id int"))
+    store.append("jobs", store.read("jobs").where("id = 1"))
+    assert sorted((r.id, r.job) for r in spark.table("append_test.jobs").collect()) == [(1, "Cook"), (1, "Cook"), (2, None)]
+    assert not (root / "jobs").exists()
+    spark.sql("DROP DATABASE append_test CASCADE")
